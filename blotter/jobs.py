@@ -98,3 +98,163 @@ def weapon_usage_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_vs_occurrence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reporting_vs_occurrence_patterns(star_build(spark, data_dir).loaded)
+
+
+# ---- analyses of the wide table ------------------------------------------
+
+from blotter.plans import analyses as _an  # noqa: E402
+from blotter.plans import quality as _qa  # noqa: E402
+
+
+def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star_build(spark, data_dir).wide
+
+
+def _wide_cat(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star_build(spark, data_dir).wide_with_category()
+
+
+def area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.area_counts(_wide(spark, data_dir))
+
+
+def frequent_types(spark: SparkSession, data_dir: str, threshold: int = 1000) -> DataFrame:
+    return _an.frequent_types(_wide(spark, data_dir), threshold)
+
+
+def infrequent_types(spark: SparkSession, data_dir: str, threshold: int = 1000) -> DataFrame:
+    return _an.infrequent_types(_wide(spark, data_dir), threshold)
+
+
+def top_types_by_top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.top_types_by_top_areas(_wide(spark, data_dir))
+
+
+def common_type_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.common_type_hotspots(_wide(spark, data_dir))
+
+
+def hour_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.hour_by_type(_wide(spark, data_dir))
+
+
+def mean_age_by_type_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.mean_age_by_type_sex(_wide(spark, data_dir))
+
+
+def mean_age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.mean_age_distribution(_wide(spark, data_dir))
+
+
+def sex_by_top_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.sex_by_top_types(_wide(spark, data_dir))
+
+
+def unarmed_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.unarmed_by_year(_wide(spark, data_dir))
+
+
+def weapon_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.weapon_catalog(_wide(spark, data_dir))
+
+
+def top_weapons_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.top_weapons_per_year(_wide(spark, data_dir))
+
+
+def weapon_type_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.weapon_type_trends(_wide(spark, data_dir))
+
+
+def top_weapons_by_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.top_weapons_by_year_pivot(_wide(spark, data_dir))
+
+
+def delay_band_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.delay_band_leaders(_wide(spark, data_dir))
+
+
+def delay_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.delay_by_year_month(_wide(spark, data_dir))
+
+
+def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.delay_distribution(_wide(spark, data_dir))
+
+
+def delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.delay_density(_wide(spark, data_dir))
+
+
+def delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.delay_summary(_wide(spark, data_dir))
+
+
+def monthly_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.monthly_counts_by_area(_wide(spark, data_dir))
+
+
+def top_categories_by_top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.top_categories_by_top_areas(_wide_cat(spark, data_dir))
+
+
+def hour_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.hour_by_category(_wide_cat(spark, data_dir))
+
+
+def age_box_by_category_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.age_box_by_category_sex(_wide_cat(spark, data_dir))
+
+
+def weapon_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.weapon_category_trends(_wide_cat(spark, data_dir))
+
+
+def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _an.category_counts(_wide_cat(spark, data_dir))
+
+
+def classify_offences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category of every distinct offence description in the raw extract."""
+    from blotter.functions.classify import classify_values
+
+    b = star_build(spark, data_dir)
+    descs = b.raw.where(F.col("crm_cd_desc").isNotNull()).select(F.col("crm_cd_desc").alias("description"))
+    return classify_values(descs, "description", b.rules)
+
+
+# ---- raw-data quality -------------------------------------------------------
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star_build(spark, data_dir).raw.drop(ORD)
+
+
+def duplicate_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _qa.duplicate_case_conflicts(_raw(spark, data_dir))
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _qa.label_conflicts(_raw(spark, data_dir))
+
+
+def location_coordinate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _qa.location_coordinate_conflicts(_raw(spark, data_dir))
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _qa.raw_column_profile(_raw(spark, data_dir))
+
+
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _qa.validation_summary(_raw(spark, data_dir))
+
+
+def star_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row, distinct and null counts per column of each staged star table."""
+    from functools import reduce
+
+    staged = star_build(spark, data_dir).staged
+    parts = [_qa.column_profile(drop_internal(staged[name]), name, lengths=False)
+             for name in ["crime", "victim", "location", "crime_code", "premise", "weapon", "status", "area"]]
+    return reduce(DataFrame.unionByName, parts).select(
+        "table_name", "column_name", "column_position", "row_count", "distinct_count", "null_count")
