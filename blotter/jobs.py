@@ -258,3 +258,41 @@ def star_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
              for name in ["crime", "victim", "location", "crime_code", "premise", "weapon", "status", "area"]]
     return reduce(DataFrame.unionByName, parts).select(
         "table_name", "column_name", "column_position", "row_count", "distinct_count", "null_count")
+
+
+# ---- delivery feed ------------------------------------------------------------
+
+from blotter.plans import feed as _feed  # noqa: E402
+from blotter.sources.tables import read_report_feed, table_path  # noqa: E402
+
+
+def _feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_report_feed(spark, table_path(data_dir, "report_feed"))
+
+
+def feed_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day: lines, new cases, exact repeats and amendments."""
+    return _feed.feed_day_summary(_feed_rows(spark, data_dir), _raw(spark, data_dir))
+
+
+def current_case_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest raw version of every case across the extract and the feed."""
+    return _feed.current_case_snapshot(star_build(spark, data_dir).raw, _feed_rows(spark, data_dir))
+
+
+def incremental_feed_load(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                          days_per_batch: int | None = None) -> DataFrame:
+    """Load the full extract, then apply the delivery days in order; the final crime table.
+
+    The store lives under ``store_root`` (a new work folder by default).  With
+    ``days_per_batch`` None all pending days are applied as one batch, which
+    gives the same rows as loading them one day at a time.
+    """
+    from blotter.plans.store import StarStore
+    from blotter.session import work_path
+
+    store = StarStore(spark, store_root or work_path(spark, "store"))
+    if not store.exists():
+        store.initialize(star_build(spark, data_dir).loaded)
+    store.load_feed(_feed_rows(spark, data_dir), days_per_batch)
+    return store.table("crime").select(*FACT_COLUMNS)

@@ -71,8 +71,11 @@ def impute_group_mode(df: DataFrame, column: str, by: str) -> DataFrame:
     return out.withColumn(column, F.coalesce(F.col(column), F.col("_mode"))).drop("_mode")
 
 
-def clean_before_imputation(raw: DataFrame) -> DataFrame:
-    """Kept raw rows, converted and renamed, with non-positive ages nulled but not yet filled."""
+def clean_before_imputation(raw: DataFrame, keep: tuple[str, ...] = (ORD,)) -> DataFrame:
+    """Kept raw rows, converted and renamed, with non-positive ages nulled but not yet filled.
+
+    Columns named in ``keep`` that the input has are passed through.
+    """
     kept = raw.where(has_required() & has_valid_dates())
     converted = {
         "date_rptd": parse_report_date("date_rptd"),
@@ -86,7 +89,7 @@ def clean_before_imputation(raw: DataFrame) -> DataFrame:
     }
     return kept.select(
         *[converted.get(src, F.col(src)).alias(dst) for src, dst in CLEAN_RENAMES],
-        *([ORD] if ORD in raw.columns else []),
+        *[c for c in keep if c in raw.columns],
     )
 
 
