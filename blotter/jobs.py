@@ -296,3 +296,56 @@ def incremental_feed_load(spark: SparkSession, data_dir: str, store_root: str |
         store.initialize(star_build(spark, data_dir).loaded)
     store.load_feed(_feed_rows(spark, data_dir), days_per_batch)
     return store.table("crime").select(*FACT_COLUMNS)
+
+
+# ---- streaming over the delivery feed -------------------------------------------
+
+from blotter import streaming as _st  # noqa: E402
+from blotter.streaming import feed_streams as _fs  # noqa: E402
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    from blotter.session import work_path
+
+    root = work_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_quarantine_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows cleaning would drop, written by a streaming job and read back."""
+    out, ck = _stream_dirs(spark, "stream_quarantine")
+    stream = _st.read_feed_stream(spark, table_path(data_dir, "report_feed"))
+    _fs.run_available(_st.quarantine_feed_stream(stream, out, ck))
+    return spark.read.parquet(out).select("feed_date", "line_no", "dr_no", "reason")
+
+
+def stream_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered reports with their lag, split into a timely and a late table; both read back."""
+    out, ck = _stream_dirs(spark, "stream_late")
+    stream = _st.read_feed_stream(spark, table_path(data_dir, "report_feed"))
+    _fs.run_available(_st.late_reports_stream(stream, f"{out}/timely", f"{out}/late", ck))
+    cols = ["feed_date", "line_no", "dr_no", "date_occurred", "lag_days", "late"]
+    parts = [spark.read.parquet(f"{out}/{p}").select(*cols) for p in ("timely", "late")
+             if _fs._read_batches(spark, f"{out}/{p}") is not None]
+    from functools import reduce
+
+    if not parts:
+        return spark.createDataFrame([], "feed_date date, line_no long, dr_no long, date_occurred date, "
+                                         "lag_days int, late boolean")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First feed row of every case absent from the extract, ingested by a streaming job."""
+    out, ck = _stream_dirs(spark, "stream_ingest")
+    stream = _st.read_feed_stream(spark, table_path(data_dir, "report_feed"))
+    _fs.run_available(_st.feed_ingest_stream(stream, _raw(spark, data_dir), out, ck))
+    return _fs.ingested_cases(spark, out)
+
+
+def stream_daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and distinct cases per arrival day and area, kept by a stateful streaming job."""
+    out, ck = _stream_dirs(spark, "stream_area_counts")
+    stream = _st.read_feed_stream(spark, table_path(data_dir, "report_feed"))
+    _fs.run_available(_st.daily_area_counts_stream(stream, out, ck))
+    return _fs.daily_area_counts(spark, out)

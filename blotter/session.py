@@ -60,6 +60,10 @@ def checkpoint_location(spark: SparkSession) -> str | None:
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder for one intermediate table of this run."""
     root = checkpoint_location(spark)
+    if root is None and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own temporary folder is shared storage.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
+        root = checkpoint_location(spark)
     if root is None:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir (or call "
