@@ -349,3 +349,44 @@ def stream_daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _st.read_feed_stream(spark, table_path(data_dir, "report_feed"))
     _fs.run_available(_st.daily_area_counts_stream(stream, out, ck))
     return _fs.daily_area_counts(spark, out)
+
+
+# ---- approximate answers, patterns and models ------------------------------------
+
+from blotter.plans import approx as _ap  # noqa: E402
+from blotter.plans import models as _md  # noqa: E402
+from blotter.plans import patterns as _pt  # noqa: E402
+
+
+def approx_distinct_locations_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ap.approx_distinct_locations_by_area(_wide(spark, data_dir))
+
+
+def approx_delay_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ap.approx_delay_quantiles_by_type(_wide(spark, data_dir))
+
+
+def approx_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ap.approx_top_locations(_wide(spark, data_dir))
+
+
+def sampled_category_shares(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return _ap.sampled_category_shares(_wide_cat(spark, data_dir), 0.01, seed)
+
+
+def offence_code_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pt.offence_code_components(_raw(spark, data_dir))
+
+
+def location_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _pt.location_hotspot_clusters(star_build(spark, data_dir).clean)
+
+
+def weapon_use_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _md.weapon_use_model(star_build(spark, data_dir).clean)
+
+
+def age_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from blotter.plans.cleaning import clean_before_imputation
+
+    return _md.age_imputation_model(clean_before_imputation(star_build(spark, data_dir).raw))
