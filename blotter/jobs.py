@@ -390,3 +390,67 @@ def age_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from blotter.plans.cleaning import clean_before_imputation
 
     return _md.age_imputation_model(clean_before_imputation(star_build(spark, data_dir).raw))
+
+
+# ---- files, databases and the daily run ---------------------------------------------
+
+from blotter.plans import pipeline as _pl  # noqa: E402
+from blotter.sources import csv_files as _csv  # noqa: E402
+from blotter.sources import lines as _lines  # noqa: E402
+
+
+def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed raw rows parsed from CSV export lines; unreadable lines are written to quarantine."""
+    from blotter.session import work_path
+    from blotter.sources.tables import read_report_lines
+
+    good, bad = _lines.parse_report_lines(read_report_lines(spark, table_path(data_dir, "report_lines")))
+    root = work_path(spark, "parsed_lines")
+    bad.write.parquet(f"{root}/quarantine")
+    good.write.parquet(f"{root}/parsed")
+    return spark.read.parquet(f"{root}/parsed")
+
+
+def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The five reports on the loaded store, written as header CSV folders; row counts read back."""
+    from blotter.session import work_path
+
+    return _pl.export_reports(star_build(spark, data_dir).loaded, out_dir or work_path(spark, "reports"))
+
+
+def star_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension written as header CSV and read back with its schema."""
+    from blotter.session import work_path
+
+    loc = dim_location(spark, data_dir)
+    path = work_path(spark, "location_csv")
+    _csv.write_csv(loc, path)
+    return _csv.read_csv(spark, path, loc.schema)
+
+
+def relational_store_load(spark: SparkSession, data_dir: str, url: str | None = None,
+                          properties: dict[str, str] | None = None) -> DataFrame:
+    """Load the star into a relational database and read the crime table back.
+
+    Without ``url`` an embedded Derby database is created in the work folder;
+    it is only reachable from this process, so it suits single-machine runs.
+    """
+    from blotter.session import work_path
+    from blotter.sources.jdbc import load_star_jdbc, read_table
+
+    if url is None:
+        root = work_path(spark, "derby").replace("file:", "")
+        url = f"jdbc:derby:{root};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    props = properties or {}
+    text_type = "CLOB" if url.startswith("jdbc:derby:") else None
+    load_star_jdbc(spark, star_build(spark, data_dir).loaded, url, props, nullable_text_type=text_type)
+    crime = read_table(spark, url, "crime", props)
+    return crime.select(*[F.col(c.upper()).alias(c) for c in FACT_COLUMNS])
+
+
+def daily_etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole daily job on the raw extract; one row per written output with its row count."""
+    from blotter.session import work_path
+
+    return _pl.run_daily(spark, table_path(data_dir, "crime_reports"), out_dir or work_path(spark, "daily"))
