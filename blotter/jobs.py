@@ -404,7 +404,9 @@ def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from blotter.session import work_path
     from blotter.sources.tables import read_report_lines
 
-    good, bad = _lines.parse_report_lines(read_report_lines(spark, table_path(data_dir, "report_lines")))
+    from blotter.sources.tables import spread
+
+    good, bad = _lines.parse_report_lines(spread(read_report_lines(spark, table_path(data_dir, "report_lines"))))
     root = work_path(spark, "parsed_lines")
     bad.write.parquet(f"{root}/quarantine")
     good.write.parquet(f"{root}/parsed")

@@ -24,11 +24,17 @@ def kmeans(points: DataFrame, x: str, y: str, weight: str,
            start: list[tuple[int, float, float]], max_rounds: int = 50) -> tuple[list, DataFrame]:
     """Run k-means from ``start`` (id, x, y); returns (final centres, points with ``cluster``).
 
+    The points are cached for the rounds; the caller unpersists the returned
+    frame once it has used the final assignment.
+
     A round assigns every point with the current centres and moves each centre
     to the weighted mean of its points; a centre without points stays.  It
     stops when a round assigns every point as the previous round did, or after
     ``max_rounds`` rounds.
     """
+    from pyspark import StorageLevel
+
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     centres = list(start)
     previous: list | None = None
     px, py = F.col(x), F.col(y)

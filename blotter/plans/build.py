@@ -8,7 +8,7 @@ job reuses it.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from blotter.plans.star import (
     dim_victim,
     keyed_incidents,
     load_star,
-    lookup_table,
+    lookups_long,
+    split_lookups,
     staged_fact,
     staged_fact_natural,
 )
@@ -62,8 +63,8 @@ class StarBuild:
 
     @cached_property
     def lookups(self) -> dict[str, DataFrame]:
-        return {name: materialize(lookup_table(self.clean, code, label), name)
-                for name, code, label in LOOKUPS}
+        long = materialize(lookups_long(self.clean), "lookups")
+        return split_lookups(long, dict(self.clean.dtypes))
 
     @cached_property
     def fact_natural(self) -> DataFrame:
@@ -80,8 +81,19 @@ class StarBuild:
 
     @cached_property
     def _loaded(self) -> tuple[dict[str, DataFrame], DataFrame]:
-        tables, rejects = load_star(self.staged)
-        stored = {name: materialize(df, f"loaded_{name}") for name, df in tables.items()}
+        tables, rejects = load_star(self.staged, keep=materialize)
+        stored = dict(tables)
+        # Victim and location load as staged and are already written; the
+        # loaded fact is a filter of the written flagged facts.
+        long = materialize(reduce(DataFrame.unionByName, [
+            tables[name].select(F.lit(name).alias("dimension"),
+                                (F.col(code).cast("int") if dict(tables[name].dtypes)[code] != "string"
+                                 else F.lit(None).cast("int")).alias("code_int"),
+                                (F.col(code) if dict(tables[name].dtypes)[code] == "string"
+                                 else F.lit(None).cast("string")).alias("code_text"),
+                                F.col(label).alias("label"), ORD)
+            for name, code, label in LOOKUPS]), "loaded_lookups")
+        stored.update(split_lookups(long, dict(self.clean.dtypes)))
         return stored, materialize(rejects, "rejects")
 
     @property

@@ -60,7 +60,11 @@ def location_hotspot_clusters(clean: DataFrame, k: int = 20, max_rounds: int = 5
     stats = (assigned.join(F.broadcast(centre_df), assigned["cluster"] == centre_df["cluster_id"])
              .groupBy("cluster_id").agg(F.sum("w").cast("long").alias("incident_count"),
                                         (F.sum(sq * F.col("w")) / F.sum("w")).alias("mean_sq_distance")))
-    out = F.broadcast(centre_df).join(stats, "cluster_id", "left")
-    return out.select("cluster_id", "center_lat", "center_lon",
-                      F.coalesce("incident_count", F.lit(0)).cast("long").alias("incident_count"),
-                      "mean_sq_distance")
+    # One row per cluster: k rows, gathered so the cached points can be released.
+    per_cluster = {r["cluster_id"]: r for r in stats.collect()}
+    points.unpersist()
+    rows = [(cid, cx, cy, per_cluster[cid]["incident_count"] if cid in per_cluster else 0,
+             per_cluster[cid]["mean_sq_distance"] if cid in per_cluster else None)
+            for cid, cx, cy in centres]
+    return spark.createDataFrame(rows, "cluster_id int, center_lat double, center_lon double, "
+                                       "incident_count long, mean_sq_distance double")

@@ -54,6 +54,36 @@ def lookup_table(clean: DataFrame, code: str, label: str) -> DataFrame:
     return first_seen(clean, [code, label]).select(code, label, ORD)
 
 
+def lookups_long(clean: DataFrame) -> DataFrame:
+    """All five lookups in one pass: (dimension, code_int, code_text, label, _ord).
+
+    Each clean row is expanded into its five (code, label) pairs and reduced
+    with one partial aggregate; integer codes fill ``code_int`` and the status
+    code fills ``code_text``.
+    """
+    types = dict(clean.dtypes)
+    entries = []
+    for name, code, label in LOOKUPS:
+        is_text = types[code] == "string"
+        entries.append(F.struct(
+            F.lit(name).alias("dimension"),
+            (F.lit(None).cast("int") if is_text else F.col(code).cast("int")).alias("code_int"),
+            (F.col(code) if is_text else F.lit(None).cast("string")).alias("code_text"),
+            F.col(label).alias("label")))
+    pairs = clean.select(F.explode(F.array(*entries)).alias("e"), ORD).select("e.*", ORD)
+    return first_seen(pairs, ["dimension", "code_int", "code_text", "label"])
+
+
+def split_lookups(long: DataFrame, dtypes: dict[str, str]) -> dict[str, DataFrame]:
+    """The five lookups as (code, label, _ord) tables, from their long form."""
+    out = {}
+    for name, code, label in LOOKUPS:
+        src = "code_text" if dtypes[code] == "string" else "code_int"
+        out[name] = long.where(F.col("dimension") == name).select(
+            F.col(src).alias(code), F.col("label").alias(label), ORD)
+    return out
+
+
 def lookup_dimensions_long(lookups: dict[str, DataFrame]) -> DataFrame:
     """All five lookups stacked as (dimension, code text, label, first_seen 1-based)."""
     parts = []
@@ -137,12 +167,24 @@ def load_lookup(staged: DataFrame, code: str) -> tuple[DataFrame, DataFrame]:
     return stored, dup.drop("_is_first").unionByName(nulls)
 
 
-def load_star(staged: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+def flag_facts(fact: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Staged facts with ``_orphan`` and ``_is_first`` (the first non-orphan row of its case)."""
+    flagged = _flag_orphans(fact, parents)
+    firsts = (flagged.where(~F.col("_orphan")).groupBy(F.col("case_number").alias("_fkey"))
+              .agg(F.min(ORD).alias("_first")))
+    out = flagged.join(firsts, F.col("case_number") == F.col("_fkey"), "left").drop("_fkey")
+    return out.withColumn("_is_first", ~F.col("_orphan") & (F.col(ORD) == F.col("_first"))).drop("_first")
+
+
+def load_star(staged: dict[str, DataFrame],
+              keep=lambda df, label: df) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load the staged star into an empty keyed store.
 
     Dimensions load first; a fact with an orphan key is skipped; then the first
     staged row per case number is stored.  Returns the stored tables (each with
-    ``_ord``) and the reject log (table_name, row_key, reason).
+    ``_ord``) and the reject log (table_name, row_key, reason).  ``keep`` may
+    write the flagged facts once, so the stored facts and their rejects are
+    read from the same table.
     """
     loaded: dict[str, DataFrame] = {}
     rejects: list[DataFrame] = []
@@ -157,16 +199,11 @@ def load_star(staged: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataF
     loaded["victim"] = staged["victim"]
     loaded["location"] = staged["location"]
 
-    fact = _flag_orphans(staged["crime"], loaded)
-    orphans = fact.where("_orphan")
-    candidates = _flag_first(fact.where(~F.col("_orphan")), "case_number")
-    loaded["crime"] = candidates.where("_is_first").select(*FACT_COLUMNS, ORD)
-    rejects.append(orphans.select(F.lit("crime").alias("table_name"),
-                                  F.col("case_number").cast("string").alias("row_key"),
-                                  F.lit(ORPHAN_KEY).alias("reason")))
-    rejects.append(candidates.where(~F.col("_is_first")).select(
+    fact = keep(flag_facts(staged["crime"], loaded), "flagged_facts")
+    loaded["crime"] = fact.where("_is_first").select(*FACT_COLUMNS, ORD)
+    rejects.append(fact.where(~F.col("_is_first")).select(
         F.lit("crime").alias("table_name"), F.col("case_number").cast("string").alias("row_key"),
-        F.lit(DUPLICATE_KEY).alias("reason")))
+        F.when(F.col("_orphan"), F.lit(ORPHAN_KEY)).otherwise(F.lit(DUPLICATE_KEY)).alias("reason")))
     for table, column, limit in TEXT_LIMITS:
         t = loaded[table]
         rejects.append(t.where(F.char_length(F.col(column)) > limit).select(

@@ -64,10 +64,25 @@ def _parse(data: DataFrame) -> DataFrame:
                          reason.alias("reason"), "line")
 
 
-def parse_report_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed rows, quarantined lines).  Parsed rows carry file_name, line_no and the 28 typed columns."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its 28 typed columns and ``reason`` (null when it parses).
+
+    Write this once before splitting it: a filter on ``reason`` placed directly
+    on top would be pushed below the parse and repeat it per referenced field.
+    """
     classified = classify_lines(lines)
-    parsed = _parse(classified.where(F.col("kind") == "data"))
+    return _parse(classified.where(F.col("kind") == "data"))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(parsed rows, quarantined lines with file, line number, reason and text)."""
     good = parsed.where(F.col("reason").isNull()).drop("reason", "line")
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
     return good, bad
+
+
+def parse_report_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(parsed rows, quarantined lines), parsing once through a written table."""
+    from blotter.session import materialize
+
+    return split_parsed(materialize(parse_lines(lines), "parsed_lines"))

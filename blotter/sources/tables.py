@@ -48,12 +48,25 @@ def with_file_order(spark: SparkSession, df: DataFrame, paths: list[str] | None
     ).drop("_fkey", "_frank", "_ridx")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans into fewer tasks than the cluster has cores.
+
+    A small file can hold a single row group and so scan as one task, leaving
+    the row-wise parsing that follows on one core.  Inputs large enough to
+    scan into at least as many tasks as there are cores are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_crime_reports(spark: SparkSession, path: str, with_order: bool = True) -> DataFrame:
     """The raw 28-column extract, bound by name, with its file-order position."""
     df = spark.read.schema(RAW_SCHEMA).parquet(path)
     if not with_order:
         return df.select(*RAW_COLUMNS)
-    return with_file_order(spark, df).select(*RAW_COLUMNS, ORD)
+    return spread(with_file_order(spark, df).select(*RAW_COLUMNS, ORD))
 
 
 def read_report_feed(spark: SparkSession, path: str) -> DataFrame:
