@@ -79,18 +79,37 @@ def positions_among(rows: DataFrame, targets: DataFrame, order: str = ORD,
 
     ``targets`` holds positions that occur in ``rows``.  The rank is the row
     count of all earlier buckets (a small table of bucket sizes) plus the rows
-    of the target's own bucket at or before it.  Rows are only scanned and
-    matched to the targets of their own bucket, never shuffled or sorted.
+    of the target's own bucket up to it, found by a running count over that
+    bucket alone.  Only the buckets that hold a target are shuffled, and each
+    is at most 2**bucket_bits positions wide.
     """
     bucket = "_bucket"
     pos = rows.select(F.col(order).alias("_p")).withColumn(bucket, F.shiftright("_p", bucket_bits))
     sizes = pos.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
     before = sizes.select(
         bucket, (F.sum("_n").over(Window.orderBy(bucket)) - F.col("_n")).alias("_before"))
-    tgt = (targets.select(F.col(order).alias("_t")).distinct()
-           .withColumn(bucket, F.shiftright("_t", bucket_bits)))
-    inside = (pos.join(tgt, bucket).where(F.col("_p") <= F.col("_t"))
-              .groupBy("_t", bucket).agg(F.count(F.lit(1)).alias("_k")))
+    tgt = (targets.select(F.col(order).alias("_p")).distinct()
+           .withColumn(bucket, F.shiftright("_p", bucket_bits)))
+    # The set of target buckets is bounded by the number of buckets.
+    wanted = F.broadcast(tgt.select(bucket).distinct())
+    merged = (pos.join(wanted, bucket, "left_semi").withColumn("_t", F.lit(0))
+              .unionByName(tgt.withColumn("_t", F.lit(1))))
+    running = F.sum(1 - F.col("_t")).over(
+        Window.partitionBy(bucket).orderBy("_p", "_t").rowsBetween(Window.unboundedPreceding, 0))
+    inside = merged.withColumn("_k", running).where(F.col("_t") == 1)
     ranked = inside.join(F.broadcast(before), bucket).select(
-        F.col("_t").alias(order), (F.col("_before") + F.col("_k")).alias(out))
+        F.col("_p").alias(order), (F.col("_before") + F.col("_k")).alias(out))
     return targets.join(ranked, order, "left")
+
+
+def keys_present(table: DataFrame, probe: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct key tuples of ``probe`` that also occur in ``table`` (nulls equal).
+
+    ``table`` is large and ``probe`` small (a day's delivery, a batch): the
+    large side is only scanned and probed against the probe keys, which Spark
+    broadcasts when their measured size allows, instead of shuffling the
+    large side.
+    """
+    small = probe.select(*keys).distinct()
+    cond = reduce(lambda a, b: a & b, [F.col(f"_t.{k}").eqNullSafe(F.col(f"_s.{k}")) for k in keys])
+    return table.select(*keys).alias("_t").join(small.alias("_s"), cond, "left_semi").distinct()

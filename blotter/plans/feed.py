@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import ORD, attach_keys, dense_ids, first_seen
+from blotter.operators.ordering import ORD, attach_keys, dense_ids, first_seen, keys_present
 from blotter.plans.cleaning import clean_before_imputation
 from blotter.plans.star import _flag_first, _flag_orphans
 from blotter.schemas import (
@@ -54,7 +54,7 @@ def flag_first_copy(df: DataFrame, cols: list[str], pos: str, out: str = "_first
 def feed_day_summary(feed: DataFrame, extract: DataFrame) -> DataFrame:
     """Per delivery day: lines, new cases, exact repeats and amendments of known cases."""
     rows = feed.withColumn("_pos", feed_position())
-    known_ids = extract.select("dr_no").distinct().withColumn("_in_extract", F.lit(True))
+    known_ids = keys_present(extract, feed, ["dr_no"]).withColumn("_in_extract", F.lit(True))
     firsts = rows.groupBy("dr_no").agg(F.min("_pos").alias("_first_pos"))
     rows = (rows.join(known_ids, "dr_no", "left").join(firsts, "dr_no", "left")
             .withColumn("_in_extract", F.coalesce(F.col("_in_extract"), F.lit(False))))
@@ -119,7 +119,8 @@ def _new_profiles(clean: DataFrame, stored: DataFrame, keys: list[str], id_col:
     """Profiles of ``clean`` absent from ``stored`` (null-safe), numbered from max_id + 1."""
     firsts = first_seen(clean, keys)
     cond = _null_safe_on(keys, "_n", "_s")
-    fresh = firsts.alias("_n").join(stored.select(*keys).alias("_s"), cond, "left_anti")
+    known = keys_present(stored, firsts, keys)
+    fresh = firsts.alias("_n").join(known.alias("_s"), cond, "left_anti")
     numbered = dense_ids(fresh, id_col)
     return numbered.select((F.col(id_col) + F.lit(max_id)).alias(id_col), *keys, ORD)
 
@@ -144,7 +145,8 @@ def apply_feed(store: dict[str, DataFrame], feed: DataFrame) -> dict[str, DataFr
     for name, code, label in LOOKUPS:
         pairs = first_seen(clean.where(F.col(code).isNotNull()), [code, label])
         firsts = _flag_first(pairs, code).where("_is_first").drop("_is_first")
-        new[name] = firsts.join(store[name].select(code), code, "left_anti").select(code, label, ORD)
+        known = keys_present(store[name], firsts, [code])
+        new[name] = firsts.join(known, code, "left_anti").select(code, label, ORD)
     parents = dict(dims)
     for name, code, label in LOOKUPS:
         parents[name] = store[name].select(code, label).unionByName(new[name].select(code, label))
@@ -153,6 +155,6 @@ def apply_feed(store: dict[str, DataFrame], feed: DataFrame) -> dict[str, DataFr
     facts = first_seen(keyed, FACT_COLUMNS)
     checked = _flag_orphans(facts, parents).where(~F.col("_orphan")).drop("_orphan")
     firsts = _flag_first(checked, "case_number").where("_is_first").drop("_is_first")
-    new["crime"] = firsts.join(store["crime"].select("case_number"), "case_number", "left_anti").select(
-        *FACT_COLUMNS, ORD)
+    stored_cases = keys_present(store["crime"], firsts, ["case_number"])
+    new["crime"] = firsts.join(stored_cases, "case_number", "left_anti").select(*FACT_COLUMNS, ORD)
     return new

@@ -114,12 +114,13 @@ VALIDATION_RULES = [
 
 
 def validation_summary(raw: DataFrame) -> DataFrame:
-    """Rows breaking each raw-data rule, with the smallest offending case number."""
+    """Rows breaking each raw-data rule, with the smallest offending case number.
+
+    Nine rules are row flags summed in one pass; repeated case numbers come
+    from the per-case row counts (a partial aggregate), with no join back.
+    """
     rptd, occ = parse_report_date("date_rptd"), parse_report_date("date_occ")
     t = F.col("time_occ")
-    repeated = (raw.groupBy("dr_no").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("dr_no", F.lit(True).alias("_repeat")))
-    rows = raw.join(repeated, "dr_no", "left")
     flags = {
         "missing_required": reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_RAW]),
         "bad_date": ((F.col("date_rptd").isNotNull() & rptd.isNull())
@@ -131,20 +132,20 @@ def validation_summary(raw: DataFrame) -> DataFrame:
         "weapon_without_description": F.col("weapon_used_cd").isNotNull() & F.col("weapon_desc").isNull(),
         "zero_coordinates": (F.col("lat") == 0) & (F.col("lon") == 0),
         "reported_before_occurred": rptd < occ,
-        "repeated_case_number": F.col("_repeat").isNotNull(),
     }
     aggs = []
-    for name in VALIDATION_RULES:
-        hit = F.coalesce(flags[name], F.lit(False))
-        aggs.append(F.sum(F.when(hit, 1).otherwise(0)).cast("long").alias(f"{name}__n"))
-        aggs.append(F.min(F.when(hit, F.col("dr_no"))).alias(f"{name}__ex"))
-    one = rows.agg(*aggs)
-    stacked = one.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(n).alias("rule"), F.col(f"{n}__n").alias("violations"),
-                 F.col(f"{n}__ex").alias("example_dr_no"))
-        for i, n in enumerate(VALIDATION_RULES)])).alias("r"))
-    return stacked.select("r.rule", F.coalesce("r.violations", F.lit(0)).cast("long").alias("violations"),
-                          "r.example_dr_no")
+    for name, flag in flags.items():
+        hit = F.coalesce(flag, F.lit(False))
+        aggs.append(F.struct(F.lit(name).alias("rule"),
+                             F.sum(F.when(hit, 1).otherwise(0)).cast("long").alias("violations"),
+                             F.min(F.when(hit, F.col("dr_no"))).alias("example_dr_no")))
+    row_rules = raw.agg(F.array(*aggs).alias("r")).select(F.explode("r").alias("r")).select("r.*")
+    per_case = raw.groupBy("dr_no").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    repeated = per_case.agg(
+        F.lit("repeated_case_number").alias("rule"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"),
+        F.min("dr_no").alias("example_dr_no"))
+    return row_rules.unionByName(repeated)
 
 
 __all__ = [

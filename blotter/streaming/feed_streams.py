@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import parse_report_date
-from blotter.operators.ordering import first_per_key
+from blotter.operators.ordering import first_per_key, keys_present
 from blotter.plans.cleaning import drop_reason
 from blotter.plans.feed import feed_position
 from blotter.schemas import FEED_SCHEMA, RAW_COLUMNS
@@ -106,14 +106,14 @@ def feed_ingest_stream(stream: DataFrame, known_cases: DataFrame, out_path: str,
     earliest row by (feed_date, line_no), drops cases of the extract and cases
     already written by earlier batches with an earlier position.
     """
-    known = known_cases.select("dr_no").distinct()
-
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("_ord", feed_position())
+        known = keys_present(known_cases, rows, ["dr_no"])
         fresh = first_per_key(rows.join(known, "dr_no", "left_anti"), "dr_no")
         earlier = _read_batches(spark, out_path, before=batch_id)
         if earlier is not None:
+            earlier = earlier.join(fresh.select("dr_no"), "dr_no", "left_semi")
             seen = earlier.groupBy("dr_no").agg(F.min("_ord").alias("_seen"))
             fresh = (fresh.join(seen, "dr_no", "left")
                      .where(F.col("_seen").isNull() | (F.col("_ord") < F.col("_seen"))).drop("_seen"))
