@@ -1,62 +1,88 @@
 """k-means over weighted points with a fixed start and exact, tie-stable assignment.
 
-Points are first reduced to distinct coordinates with weights.  Each round is
-one Spark job: every point is assigned to its nearest centre with an in-JVM
-expression over the k centres (ties to the lower id), and the per-cluster
-weighted sums give the new centres.  Only the k centres travel to the driver
-between rounds.
+Points are first reduced to distinct coordinates with weights and cached.
+Each round is one Spark job: every task assigns its points to the nearest
+centre (squared Euclidean distance, ties to the lower id) with NumPy and
+returns only k partial sums, which Spark adds up per cluster.  Only the k
+centres travel to the driver between rounds.  The centres are passed as
+data to the tasks, so the plan is the same every round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SUMS_SCHEMA = "cluster int, w double, sx double, sy double, moved double, sq double"
 
-def _nearest(centres: list[tuple[int, float, float]], x: Column, y: Column) -> Column:
-    """Id of the nearest centre by squared Euclidean distance; ties to the lower id."""
-    options = [F.struct(((x - F.lit(cx)) ** 2 + (y - F.lit(cy)) ** 2).alias("d"), F.lit(cid).alias("id"))
-               for cid, cx, cy in centres]
-    return F.array_min(F.array(*options))["id"]
 
+def _round_sums(points: DataFrame, x: str, y: str, weight: str,
+                centres: list[tuple[int, float, float]],
+                previous: list[tuple[int, float, float]] | None) -> DataFrame:
+    """Per-cluster weight, weighted coordinate sums, moved weight and weighted squared distance."""
+    ids = [c[0] for c in centres]
+    now = [(c[1], c[2]) for c in centres]
+    before = None if previous is None else [(c[1], c[2]) for c in previous]
 
-def kmeans(points: DataFrame, x: str, y: str, weight: str,
-           start: list[tuple[int, float, float]], max_rounds: int = 50) -> tuple[list, DataFrame]:
-    """Run k-means from ``start`` (id, x, y); returns (final centres, points with ``cluster``).
+    def summarize(batches):
+        # Self-contained so it ships to Python workers by value.
+        import numpy as np
+        import pandas as pd
+
+        cur = np.array(now, dtype="float64")
+        old = None if before is None else np.array(before, dtype="float64")
+        k = len(cur)
+        acc = np.zeros((k, 5))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            px = pdf[x].to_numpy("float64")
+            py = pdf[y].to_numpy("float64")
+            w = pdf[weight].to_numpy("float64")
+            d = (px[:, None] - cur[None, :, 0]) ** 2 + (py[:, None] - cur[None, :, 1]) ** 2
+            a = d.argmin(axis=1)
+            if old is None:
+                moved = np.ones(len(a))
+            else:
+                d0 = (px[:, None] - old[None, :, 0]) ** 2 + (py[:, None] - old[None, :, 1]) ** 2
+                moved = (d0.argmin(axis=1) != a).astype("float64")
+            best = d[np.arange(len(a)), a]
+            for col, vals in enumerate((w, w * px, w * py, moved, w * best)):
+                acc[:, col] += np.bincount(a, weights=vals, minlength=k)
+        yield pd.DataFrame({"cluster": np.array(ids, dtype="int32"), "w": acc[:, 0], "sx": acc[:, 1],
+                            "sy": acc[:, 2], "moved": acc[:, 3], "sq": acc[:, 4]})
+
+    sums = points.select(x, y, weight).mapInPandas(summarize, SUMS_SCHEMA)
+    return sums.groupBy("cluster").agg(*[F.sum(c).alias(c) for c in ("w", "sx", "sy", "moved", "sq")])
 
-    The points are cached for the rounds; the caller unpersists the returned
-    frame once it has used the final assignment.
+
+def kmeans(points: DataFrame, x: str, y: str, weight: str,
+           start: list[tuple[int, float, float]], max_rounds: int = 50) -> tuple[list, dict]:
+    """Run k-means from ``start`` (id, x, y).
 
     A round assigns every point with the current centres and moves each centre
     to the weighted mean of its points; a centre without points stays.  It
     stops when a round assigns every point as the previous round did, or after
-    ``max_rounds`` rounds.
+    ``max_rounds`` rounds.  Returns the final centres and, per cluster id, the
+    weight and weighted squared distance of the points nearest to them.
     """
     from pyspark import StorageLevel
 
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    centres = list(start)
-    previous: list | None = None
-    px, py = F.col(x), F.col(y)
-    for _ in range(max_rounds):
-        assign = _nearest(centres, px, py)
-        cols = [assign.alias("cluster")]
-        if previous is not None:
-            cols.append((assign != _nearest(previous, px, py)).alias("_moved"))
-        else:
-            cols.append(F.lit(True).alias("_moved"))
-        step = points.select(px, py, F.col(weight), *cols)
-        rows = step.groupBy("cluster").agg(
-            F.sum(weight).alias("w"), F.sum(px * F.col(weight)).alias("sx"),
-            F.sum(py * F.col(weight)).alias("sy"),
-            F.max(F.col("_moved").cast("int")).alias("moved")).collect()
-        if previous is not None and not any(r["moved"] for r in rows):
-            break
-        sums = {r["cluster"]: r for r in rows}
-        moved = []
-        for cid, cx, cy in centres:
-            r = sums.get(cid)
-            moved.append((cid, r["sx"] / r["w"], r["sy"] / r["w"]) if r and r["w"] else (cid, cx, cy))
-        previous, centres = centres, moved
-    final = points.withColumn("cluster", _nearest(centres, px, py))
+    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        centres = list(start)
+        previous: list | None = None
+        for _ in range(max_rounds):
+            rows = {r["cluster"]: r for r in _round_sums(cached, x, y, weight, centres, previous).collect()}
+            if previous is not None and not any(r["moved"] for r in rows.values()):
+                break
+            moved = []
+            for cid, cx, cy in centres:
+                r = rows.get(cid)
+                moved.append((cid, r["sx"] / r["w"], r["sy"] / r["w"]) if r and r["w"] else (cid, cx, cy))
+            previous, centres = centres, moved
+        final = {r["cluster"]: (r["w"], r["sq"])
+                 for r in _round_sums(cached, x, y, weight, centres, None).collect()}
+    finally:
+        cached.unpersist()
     return centres, final

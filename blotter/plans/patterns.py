@@ -53,18 +53,12 @@ def location_hotspot_clusters(clean: DataFrame, k: int = 20, max_rounds: int = 5
         return clean.sparkSession.createDataFrame(
             [], "cluster_id int, center_lat double, center_lon double, incident_count long, "
                 "mean_sq_distance double")
-    centres, assigned = kmeans(points, "latitude", "longitude", "w", start, max_rounds)
-    spark = clean.sparkSession
-    centre_df = spark.createDataFrame(centres, "cluster_id int, center_lat double, center_lon double")
-    sq = (F.col("latitude") - F.col("center_lat")) ** 2 + (F.col("longitude") - F.col("center_lon")) ** 2
-    stats = (assigned.join(F.broadcast(centre_df), assigned["cluster"] == centre_df["cluster_id"])
-             .groupBy("cluster_id").agg(F.sum("w").cast("long").alias("incident_count"),
-                                        (F.sum(sq * F.col("w")) / F.sum("w")).alias("mean_sq_distance")))
-    # One row per cluster: k rows, gathered so the cached points can be released.
-    per_cluster = {r["cluster_id"]: r for r in stats.collect()}
-    points.unpersist()
-    rows = [(cid, cx, cy, per_cluster[cid]["incident_count"] if cid in per_cluster else 0,
-             per_cluster[cid]["mean_sq_distance"] if cid in per_cluster else None)
-            for cid, cx, cy in centres]
-    return spark.createDataFrame(rows, "cluster_id int, center_lat double, center_lon double, "
-                                       "incident_count long, mean_sq_distance double")
+    centres, final = kmeans(points, "latitude", "longitude", "w", start, max_rounds)
+    # One row per cluster: k rows built from the k final sums.
+    rows = []
+    for cid, cx, cy in centres:
+        w, sq = final.get(cid, (0.0, 0.0))
+        rows.append((cid, cx, cy, int(round(w)), sq / w if w else None))
+    return clean.sparkSession.createDataFrame(
+        rows, "cluster_id int, center_lat double, center_lon double, incident_count long, "
+              "mean_sq_distance double")
