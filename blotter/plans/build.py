@@ -8,7 +8,7 @@ job reuses it.
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from blotter.plans.star import (
     load_star,
     lookups_long,
     split_lookups,
+    stack_lookups,
     staged_fact,
     staged_fact_natural,
 )
@@ -85,14 +86,8 @@ class StarBuild:
         stored = dict(tables)
         # Victim and location load as staged and are already written; the
         # loaded fact is a filter of the written flagged facts.
-        long = materialize(reduce(DataFrame.unionByName, [
-            tables[name].select(F.lit(name).alias("dimension"),
-                                (F.col(code).cast("int") if dict(tables[name].dtypes)[code] != "string"
-                                 else F.lit(None).cast("int")).alias("code_int"),
-                                (F.col(code) if dict(tables[name].dtypes)[code] == "string"
-                                 else F.lit(None).cast("string")).alias("code_text"),
-                                F.col(label).alias("label"), ORD)
-            for name, code, label in LOOKUPS]), "loaded_lookups")
+        long = materialize(stack_lookups({name: tables[name] for name, _, _ in LOOKUPS}),
+                           "loaded_lookups")
         stored.update(split_lookups(long, dict(self.clean.dtypes)))
         return stored, materialize(rejects, "rejects")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.ordering import ORD, attach_keys, dense_ids, first_seen, keys_present
 from blotter.plans.cleaning import clean_before_imputation
-from blotter.plans.star import _flag_first, _flag_orphans
+from blotter.plans.star import _flag_first, _flag_orphans, split_lookups, stack_lookups
 from blotter.schemas import (
     FACT_COLUMNS,
     LOCATION_KEYS,
@@ -21,6 +21,7 @@ from blotter.schemas import (
     RAW_COLUMNS,
     VICTIM_KEYS,
 )
+from blotter.session import materialize
 
 LINE_BITS = 32
 
@@ -135,18 +136,25 @@ def apply_feed(store: dict[str, DataFrame], feed: DataFrame) -> dict[str, DataFr
     a new case wins and orphan facts are skipped.  Loading several days at once
     gives the same rows as loading them one by one.
     """
-    clean = clean_feed_rows(feed)
+    # The cleaned rows and the new profiles feed all eight tables: write them
+    # once so each table's write starts from finished rows.
+    clean = materialize(clean_feed_rows(feed), "feed_clean")
     new: dict[str, DataFrame] = {}
     for name, keys, id_col in (("victim", VICTIM_KEYS, "victim_id"), ("location", LOCATION_KEYS, "location_id")):
         max_id = store[name].agg(F.max(id_col)).collect()[0][0] or 0
-        new[name] = _new_profiles(clean, store[name], keys, id_col, int(max_id))
+        new[name] = materialize(_new_profiles(clean, store[name], keys, id_col, int(max_id)),
+                                f"feed_{name}")
     dims = {name: store[name].select(*new[name].columns).unionByName(new[name])
             for name in ("victim", "location")}
+    fresh_codes = {}
     for name, code, label in LOOKUPS:
         pairs = first_seen(clean.where(F.col(code).isNotNull()), [code, label])
         firsts = _flag_first(pairs, code).where("_is_first").drop("_is_first")
         known = keys_present(store[name], firsts, [code])
-        new[name] = firsts.join(known, code, "left_anti").select(code, label, ORD)
+        fresh_codes[name] = firsts.join(known, code, "left_anti").select(code, label, ORD)
+    # The new codes of all five lookups are few: one written table, split again.
+    new.update(split_lookups(materialize(stack_lookups(fresh_codes), "feed_lookups"),
+                             dict(clean.dtypes)))
     parents = dict(dims)
     for name, code, label in LOOKUPS:
         parents[name] = store[name].select(code, label).unionByName(new[name].select(code, label))

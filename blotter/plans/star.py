@@ -74,6 +74,20 @@ def lookups_long(clean: DataFrame) -> DataFrame:
     return first_seen(pairs, ["dimension", "code_int", "code_text", "label"])
 
 
+def stack_lookups(lookups: dict[str, DataFrame]) -> DataFrame:
+    """The five (code, label, _ord) lookups in the long form ``split_lookups`` reads."""
+    parts = []
+    for name, code, label in LOOKUPS:
+        t = lookups[name]
+        is_text = dict(t.dtypes)[code] == "string"
+        parts.append(t.select(
+            F.lit(name).alias("dimension"),
+            (F.lit(None).cast("int") if is_text else F.col(code).cast("int")).alias("code_int"),
+            (F.col(code) if is_text else F.lit(None).cast("string")).alias("code_text"),
+            F.col(label).alias("label"), ORD))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def split_lookups(long: DataFrame, dtypes: dict[str, str]) -> dict[str, DataFrame]:
     """The five lookups as (code, label, _ord) tables, from their long form."""
     out = {}
