@@ -48,14 +48,20 @@ def frequent_items(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
 
     summaries = df.select(F.col(column)).mapInPandas(summarize, "value string, estimate long, rows long")
     merged = summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows"))
-    # The merged table has at most k entries per task plus one row of totals;
-    # one ordered pass over it finds the (k+1)-th largest estimate to subtract.
-    everything = Window.partitionBy()
-    items = (merged.withColumn("total_rows", F.sum("rows").over(everything))
-             .where(F.col("value").isNotNull()))
-    ranked = items.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("estimate"), F.asc("value"))))
-    ranked = ranked.withColumn("_cut", F.max(F.when(F.col("_r") == k + 1, F.col("estimate"))).over(everything))
-    reduced = (ranked.where(F.col("_r") <= k)
-               .withColumn("estimate", F.col("estimate") - F.coalesce(F.col("_cut"), F.lit(0)))
-               .where(F.col("estimate") > 0))
+    # Reducing the merged counters keeps those above the (k+1)-th largest
+    # estimate, lowered by it; at most k counters lie above it, so only the
+    # k+1 largest are needed.  Taking them is a per-partition top-(k+1) and a
+    # merge of those, and the row total is one more row: the window below
+    # sees at most k+2 rows however many tasks summarized.
+    top = (merged.where(F.col("value").isNotNull())
+           .orderBy(F.desc("estimate"), F.asc("value")).limit(k + 1))
+    totals = merged.where(F.col("value").isNull())
+    both = top.unionByName(totals)
+    few = Window.partitionBy()
+    is_item = F.col("value").isNotNull()
+    items = F.count(F.when(is_item, 1)).over(few)
+    cut = F.when(items == k + 1, F.min(F.when(is_item, F.col("estimate"))).over(few)).otherwise(F.lit(0))
+    flagged = both.withColumn("_cut", cut).withColumn("total_rows", F.sum("rows").over(few))
+    reduced = (flagged.where(is_item & (F.col("estimate") > F.col("_cut")))
+               .withColumn("estimate", F.col("estimate") - F.col("_cut")))
     return reduced.select("value", "estimate", F.col("total_rows").cast("long"))

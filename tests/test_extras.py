@@ -225,3 +225,23 @@ def test_exports_and_daily_run_counts(spark, sf001):
     assert outputs["crime"] == jobs.load_star_schema(spark, sf001).count()
     assert outputs["clean"] + outputs["quarantine"] == len(read_rows(f"{sf001}/crime_reports.parquet"))
     assert len(outputs) == 17
+
+
+def test_frequent_items_error_bound_over_many_tasks(spark):
+    from collections import Counter
+
+    from blotter.operators.sketches import frequent_items
+
+    # A skewed column over many tasks: one hot value, a tail of ties, nulls.
+    values = ["hot"] * 400 + [f"v{i % 60}" for i in range(900)] + [None] * 50 + ["warm"] * 120
+    df = spark.createDataFrame([(v,) for v in values], "x string").repartition(7)
+    exact = Counter(v for v in values if v is not None)
+    n = len(values)
+    for k in (1, 5, 20, 200):
+        got = {r.value: (r.estimate, r.total_rows) for r in frequent_items(df, "x", k).collect()}
+        assert len(got) <= k
+        assert all(total == n for _, total in got.values())
+        for v, c in exact.items():
+            est = got.get(v, (0, n))[0]
+            assert c - n / (k + 1) <= est <= c
+    assert frequent_items(df.where("x IS NULL"), "x", 5).count() == 0
