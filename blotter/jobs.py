@@ -214,6 +214,16 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _an.category_counts(_wide_cat(spark, data_dir))
 
 
+def clearance_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents and arrests per area, offence category and occurrence year."""
+    return _an.clearance_by_area(_wide_cat(spark, data_dir))
+
+
+def premise_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per premise and offence category, with the category's share of the premise."""
+    return _an.premise_category_counts(_wide_cat(spark, data_dir))
+
+
 def classify_offences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category of every distinct offence description in the raw extract."""
     from blotter.functions.classify import classify_values

@@ -9,7 +9,7 @@ once per analysis.  Null group keys are dropped.  "type" means
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import hour_of_day, report_delay
@@ -25,6 +25,9 @@ COUNT = "incident_count"
 # Offence-type prefixes of the common-type hotspot report.
 HOTSPOT_PREFIXES = ["AUTO THEFT - VEHICLE", "BURGLARY FROM AUTO", "SIMPLE ASSAULT - BATTERY"]
 
+# A case counts as closed by arrest when its status description names an arrest.
+ARREST_PATTERN = "(?i)arrest"
+
 # Upper edges of the reporting-delay bands 1..4 in days; band 5 is above the last.
 DELAY_BAND_EDGES = [1, 7, 30, 90]
 
@@ -272,4 +275,29 @@ def monthly_counts_by_area(wide: DataFrame) -> DataFrame:
                   .withColumn("month", F.month("date_occurred")), ["year", "month", "area_name"])
 
 
+def clearance_by_area(wide: DataFrame) -> DataFrame:
+    """Per (area, offence category, occurrence year): incidents, those closed by arrest, and their share.
+
+    One partial aggregate counts both, so a hot area or category is combined
+    map-side; a row with no status description counts as not closed by arrest.
+    """
+    rows = wide.where(_not_null("area_name", "date_occurred")).withColumn("year", F.year("date_occurred"))
+    arrested = F.coalesce(F.col("status_description").rlike(ARREST_PATTERN), F.lit(False))
+    counts = rows.groupBy("area_name", CATEGORY, "year").agg(
+        F.count(F.lit(1)).alias(COUNT),
+        F.count(F.when(arrested, 1)).alias("arrest_count"))
+    return counts.withColumn("arrest_share", F.col("arrest_count") / F.col(COUNT))
+
+
+def premise_category_counts(wide: DataFrame) -> DataFrame:
+    """Incidents per premise description and offence category, with the category's share of the premise.
+
+    The share is taken over the counted table (premises times categories), not
+    over incident rows.
+    """
+    counts = _count(wide.where(_not_null("premise_description")), ["premise_description", CATEGORY])
+    premise_total = F.sum(COUNT).over(Window.partitionBy("premise_description"))
+    return counts.withColumn("premise_share", F.col(COUNT) / premise_total)
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]
