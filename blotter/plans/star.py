@@ -152,10 +152,16 @@ def denormalize(fact_natural: DataFrame, lookups: dict[str, DataFrame]) -> DataF
 
 
 def _flag_first(df: DataFrame, key: str) -> DataFrame:
-    """Add ``_is_first``: the row holds the smallest position of its key."""
+    """Add ``_is_first``: the row holds the smallest position of its key.
+
+    The first positions come from a partial aggregate and are joined back on
+    (key, position), so the rows of a hot key are spread over tasks by their
+    positions instead of meeting in one.
+    """
     firsts = df.groupBy(F.col(key).alias("_fkey")).agg(F.min(ORD).alias("_first"))
-    out = df.join(firsts, F.col(key).eqNullSafe(F.col("_fkey")), "left").drop("_fkey")
-    return out.withColumn("_is_first", F.col(ORD) == F.col("_first")).drop("_first")
+    cond = F.col(key).eqNullSafe(F.col("_fkey")) & (F.col(ORD) == F.col("_first"))
+    out = df.join(firsts, cond, "left")
+    return out.withColumn("_is_first", F.col("_first").isNotNull()).drop("_fkey", "_first")
 
 
 def _flag_orphans(fact: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
@@ -186,8 +192,11 @@ def flag_facts(fact: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     flagged = _flag_orphans(fact, parents)
     firsts = (flagged.where(~F.col("_orphan")).groupBy(F.col("case_number").alias("_fkey"))
               .agg(F.min(ORD).alias("_first")))
-    out = flagged.join(firsts, F.col("case_number") == F.col("_fkey"), "left").drop("_fkey")
-    return out.withColumn("_is_first", ~F.col("_orphan") & (F.col(ORD) == F.col("_first"))).drop("_first")
+    # Joined on (case, position) so a case with many rows does not meet in one task.
+    cond = (F.col("case_number") == F.col("_fkey")) & (F.col(ORD) == F.col("_first"))
+    out = flagged.join(firsts, cond, "left")
+    return (out.withColumn("_is_first", ~F.col("_orphan") & F.col("_first").isNotNull())
+            .drop("_fkey", "_first"))
 
 
 def load_star(staged: dict[str, DataFrame],
