@@ -56,12 +56,17 @@ def feed_day_summary(feed: DataFrame, extract: DataFrame) -> DataFrame:
     """Per delivery day: lines, new cases, exact repeats and amendments of known cases."""
     rows = feed.withColumn("_pos", feed_position())
     known_ids = keys_present(extract, feed, ["dr_no"]).withColumn("_in_extract", F.lit(True))
-    firsts = rows.groupBy("dr_no").agg(F.min("_pos").alias("_first_pos"))
-    rows = (rows.join(known_ids, "dr_no", "left").join(firsts, "dr_no", "left")
-            .withColumn("_in_extract", F.coalesce(F.col("_in_extract"), F.lit(False))))
+    # A case's first feed line is found by joining its first position back on
+    # (case, position), so the lines of a busy case do not meet in one task.
+    firsts = rows.groupBy(F.col("dr_no").alias("_fdr")).agg(F.min("_pos").alias("_first_pos"))
+    at_first = (F.col("dr_no") == F.col("_fdr")) & (F.col("_pos") == F.col("_first_pos"))
+    rows = (rows.join(known_ids, "dr_no", "left").join(firsts, at_first, "left")
+            .withColumn("_in_extract", F.coalesce(F.col("_in_extract"), F.lit(False)))
+            .withColumn("_is_first_line", F.col("_first_pos").isNotNull())
+            .drop("_fdr", "_first_pos"))
     rows = flag_first_copy(rows, RAW_COLUMNS, "_pos")
-    known = F.col("_in_extract") | (F.col("_pos") > F.col("_first_pos"))
-    new_case = ~F.col("_in_extract") & (F.col("_pos") == F.col("_first_pos"))
+    known = F.col("_in_extract") | ~F.col("_is_first_line")
+    new_case = ~F.col("_in_extract") & F.col("_is_first_line")
     repeat = ~F.col("_first_copy")
     as_int = lambda c: F.sum(F.when(c, 1).otherwise(0)).cast("long")
     return rows.groupBy("feed_date").agg(
