@@ -10,11 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter import streaming as _st
 from blotter.operators.ordering import ORD, positions_among
+from blotter.plans import analyses as _an
+from blotter.plans import approx as _ap
+from blotter.plans import feed as _feed
+from blotter.plans import models as _md
+from blotter.plans import patterns as _pt
+from blotter.plans import pipeline as _pl
+from blotter.plans import quality as _qa
 from blotter.plans import reports
 from blotter.plans.build import star_build
 from blotter.plans.star import drop_internal, lookup_dimensions_long
 from blotter.schemas import CLEAN_COLUMNS, FACT_COLUMNS, WIDE_COLUMNS
+from blotter.sources import csv_files as _csv
+from blotter.sources import lines as _lines
+from blotter.sources.tables import read_report_feed, table_path
+from blotter.streaming import feed_streams as _fs
 
 
 # ---- cleaning -------------------------------------------------------------
@@ -102,9 +114,6 @@ def reporting_vs_occurrence_patterns(spark: SparkSession, data_dir: str) -> Data
 
 # ---- analyses of the wide table ------------------------------------------
 
-from blotter.plans import analyses as _an  # noqa: E402
-from blotter.plans import quality as _qa  # noqa: E402
-
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_build(spark, data_dir).wide
@@ -272,9 +281,6 @@ def star_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- delivery feed ------------------------------------------------------------
 
-from blotter.plans import feed as _feed  # noqa: E402
-from blotter.sources.tables import read_report_feed, table_path  # noqa: E402
-
 
 def _feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report_feed(spark, table_path(data_dir, "report_feed"))
@@ -310,9 +316,6 @@ def incremental_feed_load(spark: SparkSession, data_dir: str, store_root: str |
 
 # ---- streaming over the delivery feed -------------------------------------------
 
-from blotter import streaming as _st  # noqa: E402
-from blotter.streaming import feed_streams as _fs  # noqa: E402
-
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     from blotter.session import work_path
@@ -363,10 +366,6 @@ def stream_daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- approximate answers, patterns and models ------------------------------------
 
-from blotter.plans import approx as _ap  # noqa: E402
-from blotter.plans import models as _md  # noqa: E402
-from blotter.plans import patterns as _pt  # noqa: E402
-
 
 def approx_distinct_locations_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ap.approx_distinct_locations_by_area(_wide(spark, data_dir))
@@ -404,10 +403,6 @@ def age_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- files, databases and the daily run ---------------------------------------------
 
-from blotter.plans import pipeline as _pl  # noqa: E402
-from blotter.sources import csv_files as _csv  # noqa: E402
-from blotter.sources import lines as _lines  # noqa: E402
-
 
 def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed raw rows parsed from CSV export lines; unreadable lines are written to quarantine."""

@@ -4,7 +4,7 @@
 one-hot incident attributes.  ``age_imputation_model`` fills missing victim
 ages with the median age of the most specific group of similar incidents that
 has enough training rows, backing off to coarser groups; medians minimise the
-absolute error, which is what the per-code mode it replaces is judged on.
+absolute error, the measure the per-code mode it replaces is compared on.
 """
 
 from __future__ import annotations
