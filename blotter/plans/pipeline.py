@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from blotter.plans import reports
 from blotter.plans.build import StarBuild
 from blotter.plans.star import drop_internal
-from blotter.schemas import CLEAN_COLUMNS, FACT_COLUMNS, LOOKUPS
-from blotter.sources.csv_files import read_csv, write_csv
+from blotter.schemas import CLEAN_COLUMNS, FACT_COLUMNS, LOOKUPS, star_schema
+from blotter.sources.csv_files import read_csv, write_csv, write_star_csv
 
 
 def export_reports(star: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -41,12 +41,14 @@ def _write(df: DataFrame, path: str) -> int:
 
 
 def run_daily(spark: SparkSession, raw_path: str, out_dir: str,
-              jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+              jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None,
+              star_csv_dir: str | None = None) -> DataFrame:
     """Run clean, dimensions, lookups, stage, load, rejects and the five reports.
 
-    Every output is written under ``out_dir`` as Parquet; with ``jdbc_url`` the
-    loaded star is also loaded into that database.  Returns (output_name,
-    row_count) for every written output.
+    Every output is written under ``out_dir`` as Parquet; with ``star_csv_dir``
+    the eight staged tables are also written there as ``normalized_<table>``
+    header CSV folders; with ``jdbc_url`` the loaded star is also loaded into
+    that database.  Returns (output_name, row_count) for every written output.
     """
     out = out_dir.rstrip("/")
     build = StarBuild(spark, raw_path)
@@ -57,6 +59,10 @@ def run_daily(spark: SparkSession, raw_path: str, out_dir: str,
     for name in ["victim", "location"] + [n for n, _, _ in LOOKUPS]:
         written.append((name, _write(drop_internal(loaded[name]), f"{out}/{name}")))
     written.append(("staged_crime", _write(drop_internal(build.staged["crime"]), f"{out}/staged_crime")))
+    if star_csv_dir:
+        staged = {name: drop_internal(t) for name, t in build.staged.items()}
+        for name, path in write_star_csv(staged, star_csv_dir, prefix="normalized_").items():
+            written.append((f"normalized_{name}", read_csv(spark, path, star_schema(name)).count()))
     written.append(("crime", _write(loaded["crime"].select(*FACT_COLUMNS), f"{out}/crime")))
     written.append(("rejects", _write(build.rejects, f"{out}/rejects")))
     for name in reports.REPORT_NAMES:

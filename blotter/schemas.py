@@ -202,3 +202,15 @@ STAR_DDL = {
               ("weapon_code", "INT"), ("status", "VARCHAR(50)"), ("crime_code_alt", "INT"),
               ("location_id", "BIGINT")],
 }
+
+
+# Spark types of the relational column types above.
+_SPARK_TYPES = {"BIGINT": T.LongType(), "INT": T.IntegerType(), "DOUBLE": T.DoubleType(),
+                "DATE": T.DateType()}
+
+
+def star_schema(table: str) -> T.StructType:
+    """Spark schema of one star table, column for column as declared in ``STAR_DDL``."""
+    return T.StructType([
+        T.StructField(name, _SPARK_TYPES.get(sql, T.StringType()), True)
+        for name, sql in STAR_DDL[table]])

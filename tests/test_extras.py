@@ -14,6 +14,7 @@ from blotter.functions import report_delay
 from blotter.plans.build import star_build
 from blotter.plans.cleaning import clean_before_imputation
 from blotter.plans.models import mode_baseline_error
+from blotter.plans.pipeline import run_daily
 from blotter.schemas import EXPORT_HEADERS, RAW_COLUMNS
 from tests.brute_force import read_rows
 from tests.conftest import as_bag
@@ -196,7 +197,8 @@ def test_csv_round_trip_keeps_odd_text(spark, sf001):
     from blotter.sources.csv_files import read_csv, write_csv
 
     # Made-up locations for the test: commas, quotes, runs of spaces, non-ASCII, empty and null.
-    rows = [(1, 'A, "B"  ', 1.5, -0.1), (2, "  ÑANDÚ  ST ", None, 2.0), (3, "", 0.0, 0.0), (4, None, None, None)]
+    rows = [(1, 'A, "B"  ', 1.5, -0.1), (2, "  ÑANDÚ  ST ", None, 2.0), (3, "", 0.0, 0.0), (4, None, None, None),
+            (5, "FIRST LINE\nSECOND LINE", 3.0, 4.0)]
     df = spark.createDataFrame(rows, "location_id long, location string, latitude double, longitude double")
     path = tempfile.mkdtemp(prefix="csv-", dir="/tmp") + "/loc"
     write_csv(df, path)
@@ -225,6 +227,16 @@ def test_exports_and_daily_run_counts(spark, sf001):
     assert outputs["crime"] == jobs.load_star_schema(spark, sf001).count()
     assert outputs["clean"] + outputs["quarantine"] == len(read_rows(f"{sf001}/crime_reports.parquet"))
     assert len(outputs) == 17
+    from blotter.session import work_path
+
+    csv_dir = work_path(spark, "normalized")
+    with_csv = {r.output_name: r.row_count for r in
+                run_daily(spark, f"{sf001}/crime_reports.parquet", work_path(spark, "daily"),
+                          star_csv_dir=csv_dir).collect()}
+    assert len(with_csv) == 25
+    staged = star_build(spark, sf001).staged
+    for name, table in staged.items():
+        assert with_csv[f"normalized_{name}"] == table.count()
 
 
 def test_frequent_items_error_bound_over_many_tasks(spark):
@@ -245,3 +257,20 @@ def test_frequent_items_error_bound_over_many_tasks(spark):
             est = got.get(v, (0, n))[0]
             assert c - n / (k + 1) <= est <= c
     assert frequent_items(df.where("x IS NULL"), "x", 5).count() == 0
+
+
+def test_star_csv_round_trip_of_all_tables(spark, odd):
+    from blotter.schemas import STAR_TABLES, star_schema
+    from blotter.session import work_path
+    from blotter.sources.csv_files import read_star_csv, write_star_csv
+
+    loaded = star_build(spark, odd).loaded
+    folder = work_path(spark, "star_csv")
+    paths = write_star_csv(loaded, folder, prefix="normalized_")
+    assert sorted(paths) == sorted(STAR_TABLES)
+    back = read_star_csv(spark, folder, prefix="normalized_")
+    for name in STAR_TABLES:
+        schema = star_schema(name)
+        assert back[name].schema == schema
+        want = loaded[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        assert as_bag(tuple(r) for r in back[name].collect()) == as_bag(tuple(r) for r in want.collect())
