@@ -15,15 +15,22 @@ from pyspark.sql import functions as F
 from blotter.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, component, component_size); component is the smallest node of its set.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (either direction).
+    Rounds run until no label changes, which takes as many rounds as the
+    widest component's diameter; a caller-given ``max_rounds`` that is reached
+    first raises instead of returning unfinished labels.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "edges")
     labels = materialize(nodes.select("node").distinct().withColumn("component", F.col("node")), "labels")
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"components still changing after {max_rounds} rounds")
+        rounds += 1
         offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "component")
         nxt = (labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component")))

@@ -274,3 +274,34 @@ def test_star_csv_round_trip_of_all_tables(spark, odd):
         assert back[name].schema == schema
         want = loaded[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         assert as_bag(tuple(r) for r in back[name].collect()) == as_bag(tuple(r) for r in want.collect())
+
+
+def test_components_of_a_long_chain_match_union_find(spark):
+    from blotter.operators.graph import connected_components
+
+    # A made-up graph: a 12-node chain numbered against its order, a triangle
+    # with a repeated edge, a self loop, and a node with no edges.
+    chain = [(100 - i, 100 - i - 1) for i in range(11)]
+    edges = chain + [(5, 6), (6, 7), (7, 5), (6, 5), (40, 40)]
+    nodes = sorted({n for e in edges for n in e} | {99_999})
+    parent = {n: n for n in nodes}
+
+    def find(n):
+        while parent[n] != n:
+            n = parent[n]
+        return n
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for n in nodes:
+        members.setdefault(find(n), []).append(n)
+    want = {n: (min(members[find(n)]), len(members[find(n)])) for n in nodes}
+
+    node_df = spark.createDataFrame([(n,) for n in nodes], "node long")
+    edge_df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r.node: (r.component, r.component_size) for r in connected_components(node_df, edge_df).collect()}
+    assert got == want
+    with pytest.raises(RuntimeError):
+        connected_components(node_df, edge_df, max_rounds=2)
