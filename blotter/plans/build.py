@@ -24,11 +24,9 @@ from blotter.plans.star import (
     load_star,
     lookups_long,
     split_lookups,
-    stack_lookups,
     staged_fact,
     staged_fact_natural,
 )
-from blotter.schemas import LOOKUPS
 from blotter.session import materialize
 from blotter.sources.tables import read_crime_reports, read_offence_rules, table_path
 
@@ -83,13 +81,7 @@ class StarBuild:
     @cached_property
     def _loaded(self) -> tuple[dict[str, DataFrame], DataFrame]:
         tables, rejects = load_star(self.staged, keep=materialize)
-        stored = dict(tables)
-        # Victim and location load as staged and are already written; the
-        # loaded fact is a filter of the written flagged facts.
-        long = materialize(stack_lookups({name: tables[name] for name, _, _ in LOOKUPS}),
-                           "loaded_lookups")
-        stored.update(split_lookups(long, dict(self.clean.dtypes)))
-        return stored, materialize(rejects, "rejects")
+        return dict(tables), materialize(rejects, "rejects")
 
     @property
     def loaded(self) -> dict[str, DataFrame]:

@@ -219,6 +219,11 @@ def load_star(staged: dict[str, DataFrame],
         rejects.append(stored.where(F.col(label).isNull()).select(
             F.lit(name).alias("table_name"), F.col(code).cast("string").alias("row_key"),
             F.lit(NULL_LABEL).alias("reason")))
+    # The stored lookups are small and every fact is checked against them:
+    # ``keep`` may write them once (stacked) before the facts are flagged.
+    code_types = {code: dict(staged[name].dtypes)[code] for name, code, _ in LOOKUPS}
+    stacked = keep(stack_lookups({name: loaded[name] for name, _, _ in LOOKUPS}), "loaded_lookups")
+    loaded.update(split_lookups(stacked, code_types))
     loaded["victim"] = staged["victim"]
     loaded["location"] = staged["location"]
 
