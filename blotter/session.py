@@ -15,6 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "blotter",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None) -> SparkSession:
@@ -37,6 +42,12 @@ def build_session(master: str | None = None, app_name: str = "blotter",
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
+    # Streaming state (distinct cases per day and area, seen cases) grows with
+    # the data; RocksDB keeps it off the JVM heap.  Set only where the session
+    # names no provider, as a checkpoint stays with the provider that wrote it.
+    named = spark.sparkContext.getConf().contains(STATE_STORE_KEY)
+    if not named and spark.conf.get(STATE_STORE_KEY, None) in (None, "", DEFAULT_STATE_STORE):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     if checkpoint_location(spark) is None:
         target = checkpoint_dir
         if target is None and spark.sparkContext.master.startswith("local"):
