@@ -1,6 +1,8 @@
 """Scalar column expressions; all run inside Spark's generated code."""
 
 from blotter.functions.scalars import (
+    coerce_date,
+    coerce_time,
     hhmm_to_time,
     hour_of_day,
     keep_allowed,
@@ -12,6 +14,6 @@ from blotter.functions.scalars import (
 from blotter.functions.classify import category_expression, load_rules, classify_values
 
 __all__ = [
-    "hhmm_to_time", "hour_of_day", "keep_allowed", "letters_only", "null_nonpositive",
+    "coerce_date", "coerce_time", "hhmm_to_time", "hour_of_day", "keep_allowed", "letters_only", "null_nonpositive",
     "parse_report_date", "report_delay", "category_expression", "load_rules", "classify_values",
 ]

@@ -28,11 +28,29 @@ def parse_report_date(c: Column | str) -> Column:
     return F.try_to_date(_col(c), REPORT_DATE_FORMAT)
 
 
+# A valid clock time as text: two-digit hour 00-23, minute and second 00-59.
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
+
+def coerce_date(c: Column | str, strict: bool = False) -> Column:
+    """An ISO ``YYYY-MM-DD`` text (or a date) as a date.
+
+    Text that is not a date becomes null, or, with ``strict``, fails the
+    query under ANSI mode.
+    """
+    v = _col(c)
+    return F.to_date(v) if strict else v.try_cast("date")
+
+
+def coerce_time(c: Column | str) -> Column:
+    """An ``HH:MM:SS`` text kept as it is when it is a valid clock time, else null."""
+    t = _col(c)
+    return F.when(t.rlike(CLOCK_TIME), t)
+
+
 def hour_of_day(c: Column | str) -> Column:
     """Hour 0-23 of an ``HH:MM:SS`` text; null when the text is not a valid time."""
-    t = _col(c)
-    valid = t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
-    return F.when(valid, F.substring(t, 1, 2).cast("int"))
+    return F.substring(coerce_time(c), 1, 2).cast("int")
 
 
 def report_delay(reported: Column | str, occurred: Column | str) -> Column:

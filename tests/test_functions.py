@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions import (
     category_expression,
+    coerce_date,
+    coerce_time,
     hhmm_to_time,
     hour_of_day,
     keep_allowed,
@@ -48,6 +50,13 @@ def test_ages_sexes_descents(spark):
     assert descents == ["W", "w", None, None, None]
 
 
+def test_coerce_date_and_time(spark):
+    dates = _col(spark, ["2020-03-01", "2021-02-30", "03/01/2020", "", None], "string")
+    assert [r[0] for r in dates.select(coerce_date("v")).collect()] == [dt.date(2020, 3, 1)] + [None] * 4
+    times = _col(spark, ["09:30:00", "23:59:59", "24:00:00", "12:60:00", "9:30:00", "09:30", None], "string")
+    assert [r[0] for r in times.select(coerce_time("v")).collect()] == ["09:30:00", "23:59:59"] + [None] * 5
+
+
 def test_hours(spark):
     got = [r[0] for r in _col(spark, ["00:05:00", "23:59:00", "24:60:00", None, "9:30:00"], "string")
            .select(hour_of_day("v")).collect()]
