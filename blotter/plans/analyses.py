@@ -17,6 +17,7 @@ from blotter.operators.matrix import complete_matrix
 from blotter.operators.ranking import top_k, top_n_per_group
 from blotter.operators.stats import box_stats, density, describe, histogram
 from blotter.schemas import NO_WEAPON_CODE, NO_WEAPON_DESCRIPTION
+from blotter.session import materialize
 
 TYPE = "crime_code_description"
 CATEGORY = "category"
@@ -43,6 +44,17 @@ def _not_null(*cols: str) -> Column:
     return cond
 
 
+def _count_once(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts by ``keys`` written once, for analyses that read them more than once.
+
+    A top list is taken from the counts and the counts are then semi joined
+    with it; left lazy, the optimizer pushes that semi join below the
+    aggregate and the wide table is scanned again for every use.  Written,
+    the wide table is scanned once and the later steps read the small table.
+    """
+    return materialize(_count(df, keys), "counts")
+
+
 def _top_from_counts(counts: DataFrame, key: str, k: int, ascending_tie: bool = True) -> DataFrame:
     """The ``k`` keys with the largest summed counts in an aggregated table."""
     totals = counts.groupBy(key).agg(F.sum(COUNT).alias("_total"))
@@ -87,7 +99,7 @@ def top_types_by_top_areas(wide: DataFrame, types: int = 5, areas: int = 10) ->
 
     Cascaded: types are ranked over all rows, areas only over rows of the top types.
     """
-    counts = _count(wide.where(_not_null(TYPE, "area_name")), ["area_name", TYPE])
+    counts = _count_once(wide.where(_not_null(TYPE, "area_name")), ["area_name", TYPE])
     top_types = _top_from_counts(counts, TYPE, types)
     of_types = _semi(counts, top_types, TYPE)
     top_areas = _top_from_counts(of_types, "area_name", areas)
@@ -106,8 +118,8 @@ def common_type_hotspots(wide: DataFrame, prefixes: list[str] = HOTSPOT_PREFIXES
 
 def hour_by_type(wide: DataFrame, k: int = 10) -> DataFrame:
     """Hour-by-type counts for the top ``k`` types, zero cells included (long form)."""
-    counts = _count(wide.where(_not_null(TYPE)).withColumn("hour", hour_of_day("time_occurred")),
-                    [TYPE, "hour"])
+    counts = _count_once(wide.where(_not_null(TYPE)).withColumn("hour", hour_of_day("time_occurred")),
+                         [TYPE, "hour"])
     top = _top_from_counts(counts, TYPE, k)
     cells = _semi(counts, top, TYPE).where(_not_null("hour"))
     return complete_matrix(cells, "hour", TYPE, COUNT, F.lit(0).cast("long"))
@@ -139,7 +151,7 @@ def sex_by_top_types(wide: DataFrame, k: int = 10) -> DataFrame:
     """Victim-sex counts for the top ``k`` types, ranked before incomplete rows are dropped."""
     flagged = wide.where(_not_null(TYPE)).withColumn(
         "_complete", _not_null("victim_age", "victim_sex"))
-    counts = _count(flagged, [TYPE, "victim_sex", "_complete"])
+    counts = _count_once(flagged, [TYPE, "victim_sex", "_complete"])
     top = _top_from_counts(counts, TYPE, k)
     kept = _semi(counts, top, TYPE).where("_complete")
     return kept.select(TYPE, "victim_sex", COUNT)
@@ -182,8 +194,8 @@ def top_weapons_per_year(wide: DataFrame, n: int = 10) -> DataFrame:
 
 def _weapon_trends(wide: DataFrame, group: str, weapons: int, groups: int) -> DataFrame:
     rows = wide.where(_not_null(group, "weapon_description", "date_occurred"))
-    counts = _count(rows.withColumn("year", F.year("date_occurred")),
-                    ["year", "weapon_description", group])
+    counts = _count_once(rows.withColumn("year", F.year("date_occurred")),
+                         ["year", "weapon_description", group])
     top_w = _top_from_counts(counts, "weapon_description", weapons)
     top_g = _top_from_counts(counts, group, groups)
     return _semi(_semi(counts, top_w, "weapon_description"), top_g, group).select(
@@ -203,8 +215,8 @@ def weapon_category_trends(wide: DataFrame, weapons: int = 5, categories: int =
 def top_weapons_by_year_pivot(wide: DataFrame, k: int = 3) -> DataFrame:
     """Year-by-weapon counts for the ``k`` most used weapon codes (code 0 included), zero cells filled."""
     rows = wide.where(_not_null("weapon_code", "weapon_description", "date_occurred"))
-    counts = _count(rows.withColumn("year", F.year("date_occurred")),
-                    ["weapon_code", "year", "weapon_description"])
+    counts = _count_once(rows.withColumn("year", F.year("date_occurred")),
+                         ["weapon_code", "year", "weapon_description"])
     top = _top_from_counts(counts, "weapon_code", k)
     cells = _semi(counts, top, "weapon_code").groupBy("year", "weapon_description").agg(
         F.sum(COUNT).alias(COUNT))
@@ -262,7 +274,7 @@ def category_counts(wide: DataFrame) -> DataFrame:
 
 def top_categories_by_top_areas(wide: DataFrame, k: int = 10) -> DataFrame:
     """Counts for the top areas crossed with the top categories, each ranked on its own."""
-    counts = _count(wide.where(_not_null("area_name")), ["area_name", CATEGORY])
+    counts = _count_once(wide.where(_not_null("area_name")), ["area_name", CATEGORY])
     top_a = _top_from_counts(counts, "area_name", k)
     top_c = _top_from_counts(counts, CATEGORY, k)
     return _semi(_semi(counts, top_a, "area_name"), top_c, CATEGORY).select("area_name", CATEGORY, COUNT)
