@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import materialize
+
 # Same bound Spark applies to the values of a pivot.
 MAX_MATRIX_COLUMNS = 10_000
 
@@ -16,8 +18,11 @@ def complete_matrix(cells: DataFrame, row: str, col: str, value: str,
     This is a pivot kept in long form.  As with ``pivot``, the distinct column
     labels are gathered first (a bounded list: more than ``MAX_MATRIX_COLUMNS``
     is refused), then each row label is expanded over them and the observed
-    cells are joined on.  Missing cells get ``fill`` (null by default).
+    cells are joined on.  Missing cells get ``fill`` (null by default).  The
+    cells are read three times (labels, row values, observed cells), so they
+    are written once first and none of the three repeats the work behind them.
     """
+    cells = materialize(cells.select(row, col, value), "matrix_cells")
     col_type = cells.schema[col].dataType
     labels = [r[0] for r in cells.select(col).distinct().limit(MAX_MATRIX_COLUMNS + 1).collect()]
     if len(labels) > MAX_MATRIX_COLUMNS:
