@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import hour_of_day
+from blotter.session import materialize
 
 # Token standing for a missing categorical value.
 MISSING = "(missing)"
@@ -91,8 +92,10 @@ def age_imputation_model(clean_unfilled: DataFrame, min_support: int = 20,
     targets = base.where(held | ~known).select(
         "case_number", held.alias("held_out"), F.col("victim_age").alias("true_age"),
         *sorted({c for lvl in AGE_LEVELS for c in lvl}))
-    counts = train.groupBy(*sorted({c for lvl in AGE_LEVELS for c in lvl}), "victim_age").agg(
-        F.count(F.lit(1)).alias("_n"))
+    # Every grouping level's medians come from these age counts: written once,
+    # so the clean table is scanned once for all levels.
+    counts = materialize(train.groupBy(*sorted({c for lvl in AGE_LEVELS for c in lvl}), "victim_age").agg(
+        F.count(F.lit(1)).alias("_n")), "age_counts")
     out = targets
     picks = []
     for i, level in enumerate(AGE_LEVELS):

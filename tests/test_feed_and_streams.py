@@ -16,10 +16,12 @@ from blotter.schemas import RAW_COLUMNS
 from blotter.sources.tables import read_report_feed, table_path
 from blotter.streaming import feed_streams as fs
 from tests.brute_force import read_rows
-from tests.conftest import as_bag, duck
+from tests.conftest import as_bag, data_root, duck
 
 
-def test_snapshot_keeps_last_version(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_snapshot_keeps_last_version(spark, folder):
+    sf001 = str(data_root() / folder)
     extract = read_rows(f"{sf001}/crime_reports.parquet")
     feed = sorted(read_rows(f"{sf001}/report_feed.parquet"), key=lambda r: (r["feed_date"], r["line_no"]))
     last, counts = {}, {}
