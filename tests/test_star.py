@@ -6,7 +6,13 @@ import pytest
 
 from blotter import jobs
 from tests.brute_force import FACT, LOOKUPS, Star, read_rows
-from tests.conftest import as_bag
+from tests.conftest import as_bag, data_root
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf01(request):
+    """Each test here runs on the sf0.01 tables and on the odd tables (nulls, repeats)."""
+    return str(data_root() / request.param)
 
 
 @pytest.fixture(scope="module")
