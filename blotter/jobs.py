@@ -7,10 +7,13 @@ or the star reuse one staged build per session (see ``plans.build``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import streaming as _st
+from blotter.functions.classify import classify_values
 from blotter.operators.ordering import ORD, positions_among
 from blotter.plans import analyses as _an
 from blotter.plans import approx as _ap
@@ -21,11 +24,14 @@ from blotter.plans import pipeline as _pl
 from blotter.plans import quality as _qa
 from blotter.plans import reports
 from blotter.plans.build import star_build
+from blotter.plans.cleaning import clean_before_imputation
 from blotter.plans.star import drop_internal, lookup_dimensions_long
+from blotter.plans.store import StarStore
 from blotter.schemas import CLEAN_COLUMNS, FACT_COLUMNS, WIDE_COLUMNS
+from blotter.session import work_path
 from blotter.sources import csv_files as _csv
 from blotter.sources import lines as _lines
-from blotter.sources.tables import read_report_feed, table_path
+from blotter.sources.tables import read_report_feed, read_report_lines, spread, table_path
 from blotter.streaming import feed_streams as _fs
 
 
@@ -235,8 +241,6 @@ def premise_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_offences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category of every distinct offence description in the raw extract."""
-    from blotter.functions.classify import classify_values
-
     b = star_build(spark, data_dir)
     descs = b.raw.where(F.col("crm_cd_desc").isNotNull()).select(F.col("crm_cd_desc").alias("description"))
     return classify_values(descs, "description", b.rules)
@@ -270,8 +274,6 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, distinct and null counts per column of each staged star table."""
-    from functools import reduce
-
     staged = star_build(spark, data_dir).staged
     parts = [_qa.column_profile(drop_internal(staged[name]), name, lengths=False)
              for name in ["crime", "victim", "location", "crime_code", "premise", "weapon", "status", "area"]]
@@ -304,9 +306,6 @@ def incremental_feed_load(spark: SparkSession, data_dir: str, store_root: str |
     ``days_per_batch`` None all pending days are applied as one batch, which
     gives the same rows as loading them one day at a time.
     """
-    from blotter.plans.store import StarStore
-    from blotter.session import work_path
-
     store = StarStore(spark, store_root or work_path(spark, "store"))
     if not store.exists():
         store.initialize(star_build(spark, data_dir).loaded)
@@ -318,8 +317,6 @@ def incremental_feed_load(spark: SparkSession, data_dir: str, store_root: str |
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    from blotter.session import work_path
-
     root = work_path(spark, name)
     return f"{root}/out", f"{root}/checkpoint"
 
@@ -340,8 +337,6 @@ def stream_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["feed_date", "line_no", "dr_no", "date_occurred", "lag_days", "late"]
     parts = [spark.read.parquet(f"{out}/{p}").select(*cols) for p in ("timely", "late")
              if _fs._read_batches(spark, f"{out}/{p}") is not None]
-    from functools import reduce
-
     if not parts:
         return spark.createDataFrame([], "feed_date date, line_no long, dr_no long, date_occurred date, "
                                          "lag_days int, late boolean")
@@ -396,8 +391,6 @@ def weapon_use_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from blotter.plans.cleaning import clean_before_imputation
-
     return _md.age_imputation_model(clean_before_imputation(star_build(spark, data_dir).raw))
 
 
@@ -406,11 +399,6 @@ def age_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed raw rows parsed from CSV export lines; unreadable lines are written to quarantine."""
-    from blotter.session import work_path
-    from blotter.sources.tables import read_report_lines
-
-    from blotter.sources.tables import spread
-
     good, bad = _lines.parse_report_lines(spread(read_report_lines(spark, table_path(data_dir, "report_lines"))))
     root = work_path(spark, "parsed_lines")
     bad.write.parquet(f"{root}/quarantine")
@@ -420,15 +408,11 @@ def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The five reports on the loaded store, written as header CSV folders; row counts read back."""
-    from blotter.session import work_path
-
     return _pl.export_reports(star_build(spark, data_dir).loaded, out_dir or work_path(spark, "reports"))
 
 
 def star_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location dimension written as header CSV and read back with its schema."""
-    from blotter.session import work_path
-
     loc = dim_location(spark, data_dir)
     path = work_path(spark, "location_csv")
     _csv.write_csv(loc, path)
@@ -442,7 +426,6 @@ def relational_store_load(spark: SparkSession, data_dir: str, url: str | None =
     Without ``url`` an embedded Derby database is created in the work folder;
     it is only reachable from this process, so it suits single-machine runs.
     """
-    from blotter.session import work_path
     from blotter.sources.jdbc import load_star_jdbc, read_table
 
     if url is None:
@@ -458,6 +441,4 @@ def relational_store_load(spark: SparkSession, data_dir: str, url: str | None =
 
 def daily_etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole daily job on the raw extract; one row per written output with its row count."""
-    from blotter.session import work_path
-
     return _pl.run_daily(spark, table_path(data_dir, "crime_reports"), out_dir or work_path(spark, "daily"))

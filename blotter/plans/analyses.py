@@ -16,7 +16,7 @@ from blotter.functions import hour_of_day, report_delay
 from blotter.operators.matrix import complete_matrix
 from blotter.operators.ranking import top_k, top_n_per_group
 from blotter.operators.stats import box_stats, density, describe, histogram
-from blotter.schemas import NO_WEAPON_CODE, NO_WEAPON_DESCRIPTION
+from blotter.schemas import NO_WEAPON_DESCRIPTION
 from blotter.session import materialize
 
 TYPE = "crime_code_description"

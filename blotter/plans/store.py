@@ -11,6 +11,8 @@ run resumes from the first day not on that list.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from blotter.plans.feed import apply_feed
 from blotter.schemas import STAR_TABLES
 
 BATCH = "_batch"
+# A batch is numbered by the days from this date to its last delivery day.
+EPOCH = dt.date(1970, 1, 1)
 
 
 class StarStore:
@@ -82,7 +86,7 @@ class StarStore:
 
     def load_batch(self, feed: DataFrame, days: list) -> None:
         """Load the rows of ``days`` as one batch, dimensions before facts."""
-        batch = int((max(days) - __import__("datetime").date(1970, 1, 1)).days)
+        batch = (max(days) - EPOCH).days
         current = self.tables(before_batch=batch)
         new = apply_feed(current, feed)
         for name in [t for t in STAR_TABLES if t != "crime"] + ["crime"]:
