@@ -312,4 +312,22 @@ def premise_category_counts(wide: DataFrame) -> DataFrame:
     return counts.withColumn("premise_share", F.col(COUNT) / premise_total)
 
 
+def area_yearly_change(wide: DataFrame) -> DataFrame:
+    """Incidents per area and occurrence year, with the area's previous observed year and the change.
+
+    The previous year is the area's latest earlier year that has incidents
+    (null for its first year).  The window runs over the counted table, one
+    partition per area, whose size is areas times years.
+    """
+    rows = wide.where(_not_null("area_name", "date_occurred")).withColumn("year", F.year("date_occurred"))
+    counts = _count(rows, ["area_name", "year"])
+    w = Window.partitionBy("area_name").orderBy("year")
+    prev_n = F.lag(COUNT).over(w)
+    out = (counts.withColumn("previous_year", F.lag("year").over(w))
+           .withColumn("previous_count", prev_n)
+           .withColumn("change", F.col(COUNT) - F.col("previous_count"))
+           .withColumn("change_share", F.col("change") / F.col("previous_count")))
+    return out.select("area_name", "year", COUNT, "previous_year", "previous_count", "change", "change_share")
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]

@@ -469,6 +469,23 @@ GROUP BY 1, 2
 """
 
 
+AREA_YEARLY_CHANGE_SQL = WIDE_CTE + """,
+counts AS (
+  SELECT area_name, year(date_occurred) AS year, count(*) AS incident_count FROM wide
+  WHERE area_name IS NOT NULL AND date_occurred IS NOT NULL GROUP BY 1, 2
+),
+lagged AS (
+  SELECT *, lag(year) OVER (PARTITION BY area_name ORDER BY year) AS previous_year,
+    lag(incident_count) OVER (PARTITION BY area_name ORDER BY year) AS previous_count
+  FROM counts
+)
+SELECT area_name, year, incident_count, previous_year, previous_count,
+  incident_count - previous_count AS change,
+  (incident_count - previous_count) / previous_count AS change_share
+FROM lagged
+"""
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_incidents": CLEAN_INCIDENTS_SQL,
@@ -510,4 +527,5 @@ REFERENCE_SQL = {
     "stream_feed_ingest": STREAM_FEED_INGEST_SQL,
     "clearance_by_area": CLEARANCE_BY_AREA_SQL,
     "premise_category_counts": PREMISE_CATEGORY_COUNTS_SQL,
+    "area_yearly_change": AREA_YEARLY_CHANGE_SQL,
 }
