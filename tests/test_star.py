@@ -105,3 +105,19 @@ def test_second_load_of_same_input_is_identical(spark, sf01):
     a = StarBuild(spark, table_path(sf01, "crime_reports")).loaded["crime"].drop("_ord")
     b = jobs.load_star_schema(spark, sf01)
     assert as_bag(tuple(r) for r in a.collect()) == as_bag(tuple(r) for r in b.collect())
+
+
+def test_star_table_profile_matches_pandas(spark, sf01):
+    from blotter.plans.build import star_build
+    from blotter.plans.star import drop_internal
+
+    prof = {(r.table_name, r.column_name): r for r in jobs.star_table_profile(spark, sf01).collect()}
+    staged = star_build(spark, sf01).staged
+    assert {t for t, _ in prof} == set(staged)
+    for name, table in staged.items():
+        pdf = drop_internal(table).toPandas()
+        assert len([k for k in prof if k[0] == name]) == len(pdf.columns)
+        for pos, col in enumerate(pdf.columns, start=1):
+            r = prof[(name, col)]
+            assert (r.column_position, r.row_count, r.distinct_count, r.null_count) == \
+                (pos, len(pdf), int(pdf[col].dropna().nunique()), int(pdf[col].isna().sum()))
