@@ -15,6 +15,7 @@ from blotter.plans import reports
 from blotter.plans.build import StarBuild
 from blotter.plans.star import drop_internal
 from blotter.schemas import CLEAN_COLUMNS, FACT_COLUMNS, LOOKUPS, star_schema
+from blotter.session import release_work, work_mark
 from blotter.sources.csv_files import read_csv, write_csv, write_star_csv
 from blotter.sources.jdbc import load_star_jdbc
 
@@ -50,8 +51,11 @@ def run_daily(spark: SparkSession, raw_path: str, out_dir: str,
     the eight staged tables are also written there as ``normalized_<table>``
     header CSV folders; with ``jdbc_url`` the loaded star is also loaded into
     that database.  Returns (output_name, row_count) for every written output.
+    The intermediate tables the run writes to the work folder are removed once
+    every output is written.
     """
     out = out_dir.rstrip("/")
+    mark = work_mark(spark)
     build = StarBuild(spark, raw_path)
     written: list[tuple[str, int]] = []
     written.append(("clean", _write(build.clean.select(*CLEAN_COLUMNS), f"{out}/clean")))
@@ -70,6 +74,8 @@ def run_daily(spark: SparkSession, raw_path: str, out_dir: str,
         written.append((name, _write(reports.REPORTS[name](loaded), f"{out}/reports/{name}")))
     if jdbc_url:
         load_star_jdbc(spark, loaded, jdbc_url, jdbc_properties or {})
+    # The intermediate tables of this run are all written out by now.
+    release_work(spark, mark)
     return spark.createDataFrame(written, "output_name string, row_count long")
 
 

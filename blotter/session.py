@@ -10,6 +10,7 @@ whole chain.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,42 @@ def work_path(spark: SparkSession, label: str) -> str:
             "no shared work folder: set spark.checkpoint.dir (or call "
             "SparkContext.setCheckpointDir) to storage every executor can reach"
         )
-    return f"{root.rstrip('/')}/blotter/{label}-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/blotter/{label}-{uuid.uuid4().hex}"
+    _MADE.setdefault(_session_key(spark), []).append((threading.get_ident(), path))
+    return path
+
+
+# Work folders made by ``work_path`` in this process, per session, with the
+# thread that asked for each.
+_MADE: dict[int, list[tuple[int, str]]] = {}
+
+
+def _session_key(spark: SparkSession) -> int:
+    return id(spark._jsparkSession)
+
+
+def work_mark(spark: SparkSession) -> int:
+    """A mark for ``release_work``: how many work folders were made for ``spark`` so far."""
+    return len(_MADE.get(_session_key(spark), []))
+
+
+def release_work(spark: SparkSession, since: int) -> int:
+    """Delete the work folders the calling thread made for ``spark`` after mark ``since``.
+
+    Only folders made by ``work_path`` in this process and thread are touched;
+    DataFrames read from them must not be used afterwards.  Returns how many
+    were removed.
+    """
+    me = threading.get_ident()
+    made = _MADE.get(_session_key(spark), [])
+    doomed = [path for who, path in made[since:] if who == me]
+    made[since:] = [(who, path) for who, path in made[since:] if who != me]
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    for path in doomed:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+    return len(doomed)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

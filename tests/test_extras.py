@@ -234,6 +234,18 @@ def test_exports_and_daily_run_counts(spark, sf001):
                 run_daily(spark, f"{sf001}/crime_reports.parquet", work_path(spark, "daily"),
                           star_csv_dir=csv_dir).collect()}
     assert len(with_csv) == 25
+    import os
+    from pathlib import Path
+
+    from blotter.session import checkpoint_location
+
+    # A daily run keeps its outputs and removes the intermediate tables it wrote.
+    root = Path(checkpoint_location(spark).replace("file:", "")) / "blotter"
+    before = set(os.listdir(root))
+    out = work_path(spark, "daily")
+    run_daily(spark, f"{sf001}/crime_reports.parquet", out)
+    assert set(os.listdir(root)) - before == {Path(out).name}
+    assert (Path(out.replace("file:", "")) / "crime").is_dir()
     staged = star_build(spark, sf001).staged
     for name, table in staged.items():
         assert with_csv[f"normalized_{name}"] == table.count()
