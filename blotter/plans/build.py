@@ -17,6 +17,7 @@ from blotter.functions.classify import classify_values, load_rules
 from blotter.operators.ordering import ORD
 from blotter.plans.cleaning import clean_incidents, quarantine_bad_reports
 from blotter.plans.star import (
+    ATTACHED_KEYS,
     denormalize,
     dim_location,
     dim_victim,
@@ -80,7 +81,8 @@ class StarBuild:
 
     @cached_property
     def _loaded(self) -> tuple[dict[str, DataFrame], DataFrame]:
-        tables, rejects = load_star(self.staged, keep=materialize)
+        # The fact's victim and location ids were looked up in these same dimensions.
+        tables, rejects = load_star(self.staged, keep=materialize, attached=ATTACHED_KEYS)
         return dict(tables), materialize(rejects, "rejects")
 
     @property

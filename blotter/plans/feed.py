@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.ordering import ORD, attach_keys, dense_ids, first_seen, keys_present
 from blotter.plans.cleaning import clean_before_imputation
-from blotter.plans.star import _flag_first, _flag_orphans, split_lookups, stack_lookups
+from blotter.plans.star import ATTACHED_KEYS, _flag_first, _flag_orphans, split_lookups, stack_lookups
 from blotter.schemas import (
     FACT_COLUMNS,
     LOCATION_KEYS,
@@ -167,7 +167,8 @@ def apply_feed(store: dict[str, DataFrame], feed: DataFrame) -> dict[str, DataFr
     keyed = attach_keys(attach_keys(clean, dims["victim"], VICTIM_KEYS, "victim_id"),
                         dims["location"], LOCATION_KEYS, "location_id")
     facts = first_seen(keyed, FACT_COLUMNS)
-    checked = _flag_orphans(facts, parents).where(~F.col("_orphan")).drop("_orphan")
+    # Victim and location ids were just looked up in ``dims``, the parents given.
+    checked = _flag_orphans(facts, parents, ATTACHED_KEYS).where(~F.col("_orphan")).drop("_orphan")
     firsts = _flag_first(checked, "case_number").where("_is_first").drop("_is_first")
     stored_cases = keys_present(store["crime"], firsts, ["case_number"])
     new["crime"] = firsts.join(stored_cases, "case_number", "left_anti").select(*FACT_COLUMNS, ORD)

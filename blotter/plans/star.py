@@ -164,17 +164,30 @@ def _flag_first(df: DataFrame, key: str) -> DataFrame:
     return out.withColumn("_is_first", F.col("_first").isNotNull()).drop("_fkey", "_first")
 
 
-def _flag_orphans(fact: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Add ``_orphan``: some non-null foreign key has no parent row."""
+# Fact keys that staging attaches from the victim and location dimensions.
+ATTACHED_KEYS = ("victim_id", "location_id")
+
+
+def _flag_orphans(fact: DataFrame, parents: dict[str, DataFrame],
+                  attached: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``_orphan``: some non-null foreign key has no parent row.
+
+    Keys named in ``attached`` were looked up in the very parent tables
+    given, so each non-null one has a parent and is not checked; for the
+    location dimension, which grows with the data, that saves a shuffle of
+    the whole fact table.
+    """
     out = fact
-    flags: list[Column] = []
+    flags: list[Column] = [F.lit(False)]
     for fk, table, pk in FACT_FOREIGN_KEYS:
+        if fk in attached:
+            continue
         ok = f"_has_{fk}"
         keys = parents[table].select(F.col(pk).alias(f"_pk_{fk}")).distinct().withColumn(ok, F.lit(True))
         out = out.join(keys, F.col(fk) == F.col(f"_pk_{fk}"), "left").drop(f"_pk_{fk}")
         flags.append(F.col(fk).isNotNull() & F.col(ok).isNull())
     out = out.withColumn("_orphan", reduce(lambda a, b: a | b, flags))
-    return out.drop(*[f"_has_{fk}" for fk, _, _ in FACT_FOREIGN_KEYS])
+    return out.drop(*[f"_has_{fk}" for fk, _, _ in FACT_FOREIGN_KEYS if fk not in attached])
 
 
 def load_lookup(staged: DataFrame, code: str) -> tuple[DataFrame, DataFrame]:
@@ -187,9 +200,13 @@ def load_lookup(staged: DataFrame, code: str) -> tuple[DataFrame, DataFrame]:
     return stored, dup.drop("_is_first").unionByName(nulls)
 
 
-def flag_facts(fact: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Staged facts with ``_orphan`` and ``_is_first`` (the first non-orphan row of its case)."""
-    flagged = _flag_orphans(fact, parents)
+def flag_facts(fact: DataFrame, parents: dict[str, DataFrame],
+               attached: tuple[str, ...] = ()) -> DataFrame:
+    """Staged facts with ``_orphan`` and ``_is_first`` (the first non-orphan row of its case).
+
+    ``attached`` names keys looked up in the given parents (see ``_flag_orphans``).
+    """
+    flagged = _flag_orphans(fact, parents, attached)
     firsts = (flagged.where(~F.col("_orphan")).groupBy(F.col("case_number").alias("_fkey"))
               .agg(F.min(ORD).alias("_first")))
     # Joined on (case, position) so a case with many rows does not meet in one task.
@@ -200,14 +217,17 @@ def flag_facts(fact: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
 
 
 def load_star(staged: dict[str, DataFrame],
-              keep=lambda df, label: df) -> tuple[dict[str, DataFrame], DataFrame]:
+              keep=lambda df, label: df,
+              attached: tuple[str, ...] = ()) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load the staged star into an empty keyed store.
 
     Dimensions load first; a fact with an orphan key is skipped; then the first
     staged row per case number is stored.  Returns the stored tables (each with
     ``_ord``) and the reject log (table_name, row_key, reason).  ``keep`` may
     write the flagged facts once, so the stored facts and their rejects are
-    read from the same table.
+    read from the same table.  ``attached`` names fact keys that staging
+    looked up in the staged victim and location tables themselves (as
+    ``staged_fact`` does), which therefore need no parent check.
     """
     loaded: dict[str, DataFrame] = {}
     rejects: list[DataFrame] = []
@@ -227,7 +247,7 @@ def load_star(staged: dict[str, DataFrame],
     loaded["victim"] = staged["victim"]
     loaded["location"] = staged["location"]
 
-    fact = keep(flag_facts(staged["crime"], loaded), "flagged_facts")
+    fact = keep(flag_facts(staged["crime"], loaded, attached), "flagged_facts")
     loaded["crime"] = fact.where("_is_first").select(*FACT_COLUMNS, ORD)
     rejects.append(fact.where(~F.col("_is_first")).select(
         F.lit("crime").alias("table_name"), F.col("case_number").cast("string").alias("row_key"),
