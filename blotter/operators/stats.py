@@ -147,7 +147,12 @@ def box_stats(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     Whiskers are the most extreme values within 1.5 IQR of the quartiles, held
     at the quartile when they would fall inside the box.
     """
-    stats = with_group_stats(value_counts(df, value, by), value, by)
+    return box_stats_from_counts(value_counts(df, value, by), value, by)
+
+
+def box_stats_from_counts(counts: DataFrame, value: str, by: list[str]) -> DataFrame:
+    """``box_stats`` from value counts (by..., value, _count) of non-null values."""
+    stats = with_group_stats(counts, value, by)
     v = F.col(value).cast("double")
     stats = stats.select(*by, value, "_count", F.col("_total").alias("n"),
                          F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from blotter.functions import hour_of_day, report_delay
 from blotter.operators.matrix import complete_matrix
 from blotter.operators.ranking import top_k, top_n_per_group
-from blotter.operators.stats import box_stats, density, describe, histogram
+from blotter.operators.stats import box_stats_from_counts, density, describe, histogram
 from blotter.schemas import NO_WEAPON_DESCRIPTION
 from blotter.session import materialize
 
@@ -158,11 +158,17 @@ def sex_by_top_types(wide: DataFrame, k: int = 10) -> DataFrame:
 
 
 def age_box_by_category_sex(wide: DataFrame, k: int = 10) -> DataFrame:
-    """Box statistics of victim age per sex for the ``k`` largest categories."""
-    counts = _count(wide, [CATEGORY])
-    top = top_k(counts, COUNT, k, [CATEGORY]).select(CATEGORY)
-    rows = _semi(wide, top, CATEGORY).where(_not_null("victim_age", "victim_sex"))
-    return box_stats(rows, "victim_age", [CATEGORY, "victim_sex"])
+    """Box statistics of victim age per sex for the ``k`` largest categories.
+
+    One scan counts rows by (category, sex, age), nulls included; categories
+    are ranked on those counts and the box statistics use the age counts of
+    the top categories' complete rows.
+    """
+    counts = _count_once(wide, [CATEGORY, "victim_sex", "victim_age"])
+    top = _top_from_counts(counts, CATEGORY, k)
+    ages = (_semi(counts, top, CATEGORY).where(_not_null("victim_age", "victim_sex"))
+            .withColumnRenamed(COUNT, "_count"))
+    return box_stats_from_counts(ages, "victim_age", [CATEGORY, "victim_sex"])
 
 
 # ---- weapons -----------------------------------------------------------------

@@ -36,18 +36,22 @@ def duplicate_case_conflicts(raw: DataFrame) -> DataFrame:
 
 
 def label_conflicts(raw: DataFrame) -> DataFrame:
-    """Codes carrying two or more distinct label texts, per lookup."""
-    parts = []
-    for name, code, label in LABEL_PAIRS:
-        pairs = (raw.where(F.col(code).isNotNull() & F.col(label).isNotNull())
-                 .groupBy(code, label).agg(F.count(F.lit(1)).alias("_n")))
-        per_code = pairs.groupBy(code).agg(
-            F.array_sort(F.collect_list(label)).alias("labels"),
-            F.sum("_n").cast("long").alias("row_count"))
-        parts.append(per_code.where(F.size("labels") >= 2).select(
-            F.lit(name).alias("dimension"), F.col(code).cast("string").alias("code"),
-            "labels", "row_count"))
-    return reduce(DataFrame.unionByName, parts)
+    """Codes carrying two or more distinct label texts, per lookup.
+
+    Each raw row is unpivoted into its five (dimension, code, label) pairs in
+    one scan and reduced to distinct pairs with counts (a partial aggregate);
+    only that reduced table is grouped per code.
+    """
+    entries = [F.struct(F.lit(name).alias("dimension"), F.col(code).cast("string").alias("code"),
+                        F.col(label).alias("label"))
+               for name, code, label in LABEL_PAIRS]
+    pairs = (raw.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+             .where(F.col("code").isNotNull() & F.col("label").isNotNull())
+             .groupBy("dimension", "code", "label").agg(F.count(F.lit(1)).alias("_n")))
+    per_code = pairs.groupBy("dimension", "code").agg(
+        F.array_sort(F.collect_list("label")).alias("labels"),
+        F.sum("_n").cast("long").alias("row_count"))
+    return per_code.where(F.size("labels") >= 2).select("dimension", "code", "labels", "row_count")
 
 
 def location_coordinate_conflicts(raw: DataFrame) -> DataFrame:
