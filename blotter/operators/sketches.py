@@ -50,13 +50,12 @@ def frequent_items(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
     merged = summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows"))
     # Reducing the merged counters keeps those above the (k+1)-th largest
     # estimate, lowered by it; at most k counters lie above it, so only the
-    # k+1 largest are needed.  Taking them is a per-partition top-(k+1) and a
-    # merge of those, and the row total is one more row: the window below
-    # sees at most k+2 rows however many tasks summarized.
-    top = (merged.where(F.col("value").isNotNull())
-           .orderBy(F.desc("estimate"), F.asc("value")).limit(k + 1))
-    totals = merged.where(F.col("value").isNull())
-    both = top.unionByName(totals)
+    # k+1 largest are needed.  The row of totals (null value) is ordered first,
+    # so one per-partition top-(k+2) and a merge of those give it and the
+    # k+1 largest counters: the window below sees at most k+2 rows however
+    # many tasks summarized, and the input is summarized once.
+    both = (merged.orderBy(F.col("value").isNull().desc(), F.desc("estimate"), F.asc("value"))
+            .limit(k + 2))
     few = Window.partitionBy()
     is_item = F.col("value").isNotNull()
     items = F.count(F.when(is_item, 1)).over(few)

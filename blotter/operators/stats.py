@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import materialize
+
 
 def value_counts(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
     """(by..., value, _count) for non-null values."""
@@ -100,7 +102,10 @@ def histogram(df: DataFrame, value: str, bins: int | None = None,
     ceil(range / width), at least 1.
     """
     by = by or []
-    stats = with_group_stats(value_counts(df, value, by), value, by, (0.25, 0.75))
+    # The value counts are read twice below (bin counts and per-group edges);
+    # they are small, so they are written once.
+    counts = materialize(value_counts(df, value, by), "value_counts")
+    stats = with_group_stats(counts, value, by, (0.25, 0.75))
     same = F.col("_min") == F.col("_max")
     stats = (stats.withColumn("_lo", F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")))
              .withColumn("_hi", F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max"))))
