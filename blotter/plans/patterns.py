@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +21,16 @@ def offence_code_components(raw: DataFrame) -> DataFrame:
     (at most four) codes.  Reports are reduced to distinct code pairs before
     the iterative component search, which then runs on a table of pairs.
     """
-    nodes = reduce(DataFrame.unionByName,
-                   [raw.select(F.col(c).alias("node")) for c in CHARGE_COLUMNS]).where(
-        F.col("node").isNotNull()).distinct()
-    pairs = []
-    for i, a in enumerate(CHARGE_COLUMNS):
-        for b in CHARGE_COLUMNS[i + 1:]:
-            pairs.append(raw.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-                         .select(F.col(a).alias("src"), F.col(b).alias("dst")))
-    edges = reduce(DataFrame.unionByName, pairs).distinct()
+    # One scan: every report gives each of its codes paired with itself (the
+    # nodes) and each two of its codes (the links), at most ten pairs, reduced
+    # to distinct pairs by a partial aggregate and written once.
+    combos = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst"))
+              for i, a in enumerate(CHARGE_COLUMNS) for b in CHARGE_COLUMNS[i:]]
+    pairs = materialize(
+        raw.select(F.explode(F.array(*combos)).alias("p")).select("p.*")
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(), "code_pairs")
+    nodes = pairs.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"))
+    edges = pairs.where(F.col("src") != F.col("dst"))
     comps = connected_components(nodes, edges)
     return comps.select(F.col("node").cast("int").alias("code"), F.col("component").cast("int"),
                         "component_size")
