@@ -32,12 +32,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
             raise RuntimeError(f"components still changing after {max_rounds} rounds")
         rounds += 1
         offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component")
-        nxt = (labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component")))
-        nxt = materialize(nxt, "labels")
-        changed = (nxt.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.component") != F.col("o.component")).limit(1).count())
-        labels = nxt
+            F.col("dst").alias("node"), "component", F.lit(None).cast(labels.schema["component"].dataType)
+            .alias("_own"))
+        # Each node's previous label rides along in the same aggregate, so a
+        # change is seen without joining the new labels to the old ones.
+        current = labels.select("node", "component", F.col("component").alias("_own"))
+        nxt = materialize(current.unionByName(offered).groupBy("node").agg(
+            F.min("component").alias("component"),
+            F.coalesce(F.min("component") < F.max("_own"), F.lit(False)).alias("_moved")), "labels")
+        changed = nxt.where("_moved").limit(1).count()
+        labels = nxt.drop("_moved")
         if changed == 0:
             break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
