@@ -48,13 +48,15 @@ def weapon_use_model(clean: DataFrame, last_train_year: int = 2023, score_year:
     ).where(F.col("armed").isNotNull())
     feats = rows.select("case_number", "year", "armed", F.col("armed").cast("double").alias("label"),
                         *[_categorical(c) for c in WEAPON_FEATURES])
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in WEAPON_FEATURES]
+    # One indexer for all features: their label lists are found in one pass.
+    indexer = StringIndexer(inputCols=WEAPON_FEATURES, outputCols=[f"{c}_ix" for c in WEAPON_FEATURES],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in WEAPON_FEATURES],
                             outputCols=[f"{c}_oh" for c in WEAPON_FEATURES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in WEAPON_FEATURES], outputCol="features")
     lr = LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0)
     train = feats.where(F.col("year") <= last_train_year)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
     scored = model.transform(feats.where(F.col("year") == score_year))
     return scored.select("case_number", "armed",
                          vector_to_array("probability")[1].alias("probability"))
