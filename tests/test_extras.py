@@ -317,3 +317,38 @@ def test_components_of_a_long_chain_match_union_find(spark):
     assert got == want
     with pytest.raises(RuntimeError):
         connected_components(node_df, edge_df, max_rounds=2)
+
+
+def test_raw_csv_reads_export_files_in_file_and_row_order(spark, sf001):
+    import os
+
+    from blotter.schemas import NULL_TOKENS
+    from blotter.sources.csv_files import read_raw_csv
+
+    rows = read_rows(f"{sf001}/crime_reports.parquet")[:40]
+    # A made-up row for the test: quoted comma and quote in text, a missing-value
+    # token, and text in a numeric column (read as null).
+    odd = dict(rows[0])
+    odd.update(dr_no=1, location='1ST, "MAIN"  ST', cross_street="N/A", rpt_dist_no="12a")
+    rows = rows[:20] + [odd] + rows[20:]
+    folder = tempfile.mkdtemp(prefix="rawcsv-", dir="/tmp")
+    # Two files; the one whose name sorts first holds the first rows.
+    for name, part in (("b_later.csv", rows[25:]), ("a_first.csv", rows[:25])):
+        with open(os.path.join(folder, name), "w", newline="", encoding="utf-8") as fh:
+            w = csv.writer(fh)
+            w.writerow(EXPORT_HEADERS)
+            for r in part:
+                w.writerow(["" if r[c] is None else (repr(r[c]) if isinstance(r[c], float) else r[c])
+                            for c in RAW_COLUMNS])
+    got = read_raw_csv(spark, folder).orderBy("_ord").collect()
+
+    def expect(r, c):
+        v = r[c]
+        if isinstance(v, str) and v in NULL_TOKENS:
+            return None
+        if c == "rpt_dist_no" and isinstance(v, str):
+            return None
+        return v
+
+    assert [tuple(g[c] for c in RAW_COLUMNS) for g in got] == [tuple(expect(r, c) for c in RAW_COLUMNS) for r in rows]
+    assert len({g["_ord"] for g in got}) == len(rows)
