@@ -216,6 +216,15 @@ def test_relational_store_equals_loaded_and_reload_adds_nothing(spark, sf001):
     assert as_bag(tuple(r) for r in back.collect()) == as_bag(tuple(r) for r in jobs.load_star_schema(spark, sf001).collect())
     again = load_star_jdbc(spark, star_build(spark, sf001).loaded, url, props, nullable_text_type="CLOB")
     assert sum(again.values()) == 0
+    from blotter.schemas import STAR_DDL
+    from blotter.sources.jdbc import read_star_jdbc
+
+    stored = read_star_jdbc(spark, url, props)
+    for name, table in star_build(spark, sf001).loaded.items():
+        cols = [c for c, _ in STAR_DDL[name]]
+        assert stored[name].columns == cols
+        assert as_bag(tuple(r) for r in stored[name].collect()) == \
+            as_bag(tuple(r) for r in table.select(*cols).collect())
 
 
 def test_exports_and_daily_run_counts(spark, sf001):
