@@ -121,3 +121,27 @@ def test_star_table_profile_matches_pandas(spark, sf01):
             r = prof[(name, col)]
             assert (r.column_position, r.row_count, r.distinct_count, r.null_count) == \
                 (pos, len(pdf), int(pdf[col].dropna().nunique()), int(pdf[col].isna().sum()))
+
+
+def test_partitioning_changes_no_result(spark, sf01):
+    from blotter.plans.build import StarBuild
+    from blotter.plans.star import drop_internal
+    from blotter.schemas import FACT_COLUMNS
+
+    def build(partitions: int, split_bytes: str):
+        old = (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            b = StarBuild(spark, f"{sf01}/crime_reports.parquet")
+            return {
+                "victim": as_bag(tuple(r) for r in drop_internal(b.victim).collect()),
+                "location": as_bag(tuple(r) for r in drop_internal(b.location).collect()),
+                "staged": as_bag(tuple(r) for r in drop_internal(b.staged["crime"]).collect()),
+                "loaded": as_bag(tuple(r) for r in b.loaded["crime"].select(*FACT_COLUMNS).collect()),
+            }
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", old[0])
+            spark.conf.set("spark.sql.files.maxPartitionBytes", old[1])
+
+    assert build(3, "128m") == build(17, "64k")

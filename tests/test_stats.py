@@ -54,3 +54,15 @@ def test_density_empty_for_constant_values(spark):
     df = spark.createDataFrame([(3.0,), (3.0,)], "v double")
     assert density(df, "v").count() == 0
     assert histogram(df.where(F.lit(False)), "v", 3).count() == 0
+
+
+def test_histogram_counts_sum_to_non_null_count_per_group(spark):
+    rng = np.random.default_rng(7)
+    rows = [("a", int(v)) for v in rng.integers(-30, 400, 500)] + [("b", 5)] * 3 + [("a", None), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    for bins in (None, 1, 13, 150):
+        out = histogram(df, "v", bins, ["g"])
+        totals = {r.g: r.n for r in out.groupBy("g").agg(F.sum("value_count").alias("n")).collect()}
+        assert totals == {"a": 500, "b": 3}
+        if bins:
+            assert {r.g: r.k for r in out.groupBy("g").agg(F.count("*").alias("k")).collect()} == {"a": bins, "b": bins}
