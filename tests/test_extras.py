@@ -219,6 +219,10 @@ def test_relational_store_equals_loaded_and_reload_adds_nothing(spark, sf001):
     from blotter.schemas import STAR_DDL
     from blotter.sources.jdbc import read_star_jdbc
 
+    capped = f"jdbc:derby:{tempfile.mkdtemp(prefix='derby-', dir='/tmp')}/db;create=true"
+    first = load_star_jdbc(spark, star_build(spark, sf001).loaded, capped, props, nullable_text_type="CLOB",
+                           writers=2)
+    assert first["crime"] == jobs.load_star_schema(spark, sf001).count()
     stored = read_star_jdbc(spark, url, props)
     for name, table in star_build(spark, sf001).loaded.items():
         cols = [c for c, _ in STAR_DDL[name]]
