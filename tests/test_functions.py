@@ -57,6 +57,16 @@ def test_coerce_date_and_time(spark):
     assert [r[0] for r in times.select(coerce_time("v")).collect()] == ["09:30:00", "23:59:59"] + [None] * 5
 
 
+def test_strict_date_coercion_fails_on_bad_text(spark):
+    import pytest
+
+    good = _col(spark, ["2020-03-01", None], "string").select(coerce_date("v", strict=True))
+    assert [r[0] for r in good.collect()] == [dt.date(2020, 3, 1), None]
+    if spark.conf.get("spark.sql.ansi.enabled") == "true":
+        with pytest.raises(Exception):
+            _col(spark, ["not a date"], "string").select(coerce_date("v", strict=True)).collect()
+
+
 def test_hours(spark):
     got = [r[0] for r in _col(spark, ["00:05:00", "23:59:00", "24:60:00", None, "9:30:00"], "string")
            .select(hour_of_day("v")).collect()]
