@@ -235,6 +235,11 @@ def clearance_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return _an.clearance_by_area(_wide_cat(spark, data_dir))
 
 
+def victim_descent_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per victim descent and offence category, with the category's share of the descent."""
+    return _an.victim_descent_by_category(_wide_cat(spark, data_dir))
+
+
 def area_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per area and year, with the change from the area's previous year."""
     return _an.area_yearly_change(_wide(spark, data_dir))

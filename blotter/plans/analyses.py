@@ -318,6 +318,17 @@ def premise_category_counts(wide: DataFrame) -> DataFrame:
     return counts.withColumn("premise_share", F.col(COUNT) / premise_total)
 
 
+def victim_descent_by_category(wide: DataFrame) -> DataFrame:
+    """Incidents per victim descent code and offence category, with the category's share of the descent.
+
+    Rows without a descent code are left out; the share is taken over the
+    counted table (descents times categories).
+    """
+    counts = _count(wide.where(_not_null("victim_descent")), ["victim_descent", CATEGORY])
+    descent_total = F.sum(COUNT).over(Window.partitionBy("victim_descent"))
+    return counts.withColumn("descent_share", F.col(COUNT) / descent_total)
+
+
 def area_yearly_change(wide: DataFrame) -> DataFrame:
     """Incidents per area and occurrence year, with the area's previous observed year and the change.
 

@@ -469,6 +469,13 @@ GROUP BY 1, 2
 """
 
 
+VICTIM_DESCENT_BY_CATEGORY_SQL = WIDE_CTE + """
+SELECT victim_descent, category, count(*) AS incident_count,
+  count(*) / sum(count(*)) OVER (PARTITION BY victim_descent) AS descent_share
+FROM wide_cat WHERE victim_descent IS NOT NULL
+GROUP BY 1, 2
+"""
+
 AREA_YEARLY_CHANGE_SQL = WIDE_CTE + """,
 counts AS (
   SELECT area_name, year(date_occurred) AS year, count(*) AS incident_count FROM wide
@@ -528,4 +535,5 @@ REFERENCE_SQL = {
     "clearance_by_area": CLEARANCE_BY_AREA_SQL,
     "premise_category_counts": PREMISE_CATEGORY_COUNTS_SQL,
     "area_yearly_change": AREA_YEARLY_CHANGE_SQL,
+    "victim_descent_by_category": VICTIM_DESCENT_BY_CATEGORY_SQL,
 }

@@ -43,3 +43,15 @@ def test_premise_mix_shares_sum_to_one(spark):
         ("STREET", "Assault"): (1, round(1 / 7, 6)),
         ("PARKING LOT", "Theft"): (1, 1.0),
     }
+
+
+def test_descent_mix_leaves_out_missing_descent(spark):
+    from blotter.plans.analyses import victim_descent_by_category
+
+    rows = spark.createDataFrame(
+        [("H", "Theft"), ("H", "Theft"), ("H", "Assault"), ("W", "Theft"), (None, "Theft")],
+        "victim_descent string, category string")
+    got = {(r.victim_descent, r.category): (r.incident_count, round(r.descent_share, 6))
+           for r in victim_descent_by_category(rows).collect()}
+    assert got == {("H", "Theft"): (2, round(2 / 3, 6)), ("H", "Assault"): (1, round(1 / 3, 6)),
+                   ("W", "Theft"): (1, 1.0)}
