@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 # Space and the control characters from tab to carriage return.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # The same and all other ASCII characters but letters and digits.
