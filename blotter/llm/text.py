@@ -121,3 +121,12 @@ def hashed_words(texts: list[bytes], breaks: np.ndarray = SPACES) -> tuple[np.nd
     hashes = mix((total[ends - 1] - before) * inverse[starts])
     first = np.cumsum([0] + [len(t) + 1 for t in texts])
     return hashes, np.searchsorted(starts, first)
+
+
+def hashed_windows(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every run of ``length`` consecutive word hashes, by its first word."""
+    if len(words) < length:
+        return np.empty(0, np.uint64)
+    power, inverse = _powers(1 << max(SLICE_BYTES.bit_length(), len(words).bit_length()))
+    total = np.concatenate([[np.uint64(0)], np.cumsum(words * power[: len(words)])])
+    return mix((total[length:] - total[:-length]) * inverse[: len(words) - length + 1])
