@@ -4,8 +4,8 @@ Texts are split into pieces by the tokenizer's pattern.  The pieces a task has
 not met yet are encoded together: every neighbouring pair of symbols is mapped
 to all its positions, and the pairs' merges are applied in ascending rank, each
 at all its positions at once; only the lists of the pairs beside a merge change.
-Later occurrences of a piece read its ids from the task's memory, which is
-emptied when it holds ``REMEMBERED`` pieces.
+The first ``REMEMBERED`` pieces a worker meets, among them all frequent ones, keep
+their ids in its memory; later ones are forgotten after their slice of texts.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField
 from blotter.llm.text import fresh_name, map_texts
 from blotter.sources.tables import table_path
 
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 # Contractions, letters, numbers and other signs with one leading space, and runs of white space.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -106,14 +106,17 @@ class BytePairCoder:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         parts = [self.split.split(t) if self.split else [t] for t in texts]
         pieces = [[PIECES.findall(part) if i % 2 == 0 else [part] for i, part in enumerate(own)] for own in parts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         new = list({p for own in pieces for i, part in enumerate(own) if i % 2 == 0 for p in part} - self.known.keys())
+        full = len(self.known) >= REMEMBERED
         for piece, ids in zip(new, self.merge_pieces(new)):
             self.known[piece] = np.array(ids, "<u4").tobytes()
         added = {t: np.array([i], "<u4").tobytes() for t, i in self.added.items()}
-        return [b"".join([(self.known if i % 2 == 0 else added)[p] for i, part in enumerate(own) for p in part])
-                for own in pieces]
+        out = [b"".join([ids for i, part in enumerate(own) for ids in map((added if i % 2 else self.known).get, part)])
+               for own in pieces]
+        if full:
+            for piece in new:
+                del self.known[piece]
+        return out
 
     def decode(self, ids: bytes) -> str:
         """The text of ids in the form ``encode`` returns; bytes that are no UTF-8 become U+FFFD."""
