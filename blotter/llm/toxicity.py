@@ -53,7 +53,7 @@ def ftrl_weights(rows, epochs: int = 5, alpha: float = 2.0, beta: float = 1.0,
     """Weights and bias after FTRL-proximal passes over ``rows`` of (coordinates, label)."""
     size = (1 << HASH_BITS) + 1
     z, n = np.zeros(size), np.zeros(size)
-    rows = [(np.append(index, size - 1), label) for index, label in rows]
+    rows = [(np.append(index, np.int32(size - 1)), label) for index, label in rows]
     free = np.zeros(size)
     free[-1] = 1  # the bias has no L1 term
 
