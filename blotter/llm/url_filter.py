@@ -28,6 +28,7 @@ BLOCKED_URLS = (
     "https://adult-x.example.com/en/31", "http://adult-video.example.org/fr/7120/",
     "https://www.adult-chat.example.com/es/64", "http://xxx-adult.example.org/de/18.html",
     "https://poker-win.example.com/en/2251", "http://free-poker.example.org/es/90",
+    "https://lucky-casino.example.com/es/8", "http://online-casino.example.org/en/73", "http://bets-now.example.org/de/5",
     "https://slots-win.example.com/de/415/", "http://cheap-pills.example.org/en/630",
     "https://free-pills.example.com/fr/12.html", "http://xxx-cams.example.org/en/7708",
 )
@@ -93,7 +94,7 @@ def train_url_model(labelled: DataFrame) -> tuple[list[float], float]:
     rows = materialize(labelled.where("url is not null and blocked in (0, 1)").select(
         F.col("blocked").cast("double").alias("label"), found.alias("found")), "labelled-urls").select(
         "label", array_to_vector(dense).alias("features"))
-    model = LogisticRegression(maxIter=60, regParam=0.005, standardization=False).fit(rows)
+    model = LogisticRegression(maxIter=60, regParam=0.0005, standardization=False).fit(rows)
     return [float(w) for w in model.coefficients], float(model.intercept)
 
 
