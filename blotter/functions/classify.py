@@ -45,7 +45,7 @@ def category_expression(c: Column | str, rules: list[tuple[str, str]],
     text = F.col(c) if isinstance(c, str) else c
     expr = None
     for pattern, label in rules:
-        cond = text.rlike("(?iu)" + pattern)
+        cond = text.rlike("(?ius)" + pattern)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     if expr is None:
         return F.lit(default)

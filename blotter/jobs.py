@@ -232,22 +232,27 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clearance_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and arrests per area, offence category and occurrence year."""
-    return _an.clearance_by_area(_wide_cat(spark, data_dir))
+    return _an.clearance_by_area(star_build(spark, data_dir).incidents())
 
 
 def victim_descent_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per victim descent and offence category, with the category's share of the descent."""
-    return _an.victim_descent_by_category(_wide_cat(spark, data_dir))
+    return _an.victim_descent_by_category(star_build(spark, data_dir).incidents())
 
 
 def area_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per area and year, with the change from the area's previous year."""
-    return _an.area_yearly_change(_wide(spark, data_dir))
+    return _an.area_yearly_change(star_build(spark, data_dir).incidents())
 
 
 def premise_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per premise and offence category, with the category's share of the premise."""
-    return _an.premise_category_counts(_wide_cat(spark, data_dir))
+    return _an.premise_category_counts(star_build(spark, data_dir).incidents())
+
+
+def repeat_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly incidents of the street texts where incidents recur in at least three years."""
+    return _an.repeat_locations(star_build(spark, data_dir).loaded)
 
 
 def classify_offences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,8 +447,7 @@ def relational_store_load(spark: SparkSession, data_dir: str, url: str | None =
         url = f"jdbc:derby:{root};create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     props = properties or {}
-    text_type = "CLOB" if url.startswith("jdbc:derby:") else None
-    load_star_jdbc(spark, star_build(spark, data_dir).loaded, url, props, nullable_text_type=text_type)
+    load_star_jdbc(spark, star_build(spark, data_dir).loaded, url, props)
     crime = read_table(spark, url, "crime", props)
     return crime.select(*[F.col(c.upper()).alias(c) for c in FACT_COLUMNS])
 

@@ -47,12 +47,14 @@ def with_group_stats(counts: DataFrame, value: str, by: list[str],
 def describe(df: DataFrame, value: str) -> DataFrame:
     """One row: n, mean, std (sample; null when n < 2), min, q25, q50, q75, max."""
     stats = with_group_stats(value_counts(df, value), value, [])
-    return stats.select(
+    one = stats.select(
         F.col("_total").cast("long").alias("n"), F.col("_mean").alias("mean"),
         F.sqrt("_var").alias("std"), F.col("_min").alias("min"),
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
         F.col("_max").alias("max"),
     ).limit(1)
+    # An aggregate without keys has a row for an empty input too: zero values, all else null.
+    return one.agg(*[F.first(c).alias(c) for c in one.columns]).withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
 
 
 def _edges_index(x: Column, lo: Column, hi: Column, bins: Column) -> Column:

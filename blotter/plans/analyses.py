@@ -347,4 +347,18 @@ def area_yearly_change(wide: DataFrame) -> DataFrame:
     return out.select("area_name", "year", COUNT, "previous_year", "previous_count", "change", "change_share")
 
 
+def repeat_locations(star: dict[str, DataFrame], min_years: int = 3) -> DataFrame:
+    """Yearly incidents of each street text that has incidents in at least ``min_years`` years.
+
+    Incidents are counted per location id before the street texts are joined, so a
+    busy address is one row per year in that join.
+    """
+    dated = star["crime"].where(_not_null("date_occurred", "location_id")).groupBy(
+        "location_id", F.year("date_occurred").alias("year")).agg(F.count(F.lit(1)).alias("n"))
+    texts = star["location"].where(F.col("location").isNotNull()).select("location_id", "location")
+    yearly = dated.join(texts, "location_id").groupBy("location", "year").agg(F.sum("n").cast("long").alias(COUNT))
+    years = F.count(F.lit(1)).over(Window.partitionBy("location")).cast("int")
+    return yearly.withColumn("year_count", years).where(F.col("year_count") >= min_years)
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]

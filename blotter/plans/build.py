@@ -111,19 +111,45 @@ class StarBuild:
         out = wide.join(cats, "crime_code_description", "left")
         return out.withColumn("category", F.coalesce(F.col("category"), F.lit("Other")))
 
-
-_BUILDS: dict[tuple[int, str], StarBuild] = {}
+    def incidents(self) -> DataFrame:
+        """The loaded star as one row per stored case, with its labels, victim and ``category``."""
+        star = self.loaded
+        cats = classify_values(star["crime_code"], "crime_code_description", self.rules)
+        labels = star["crime_code"].join(cats, "crime_code_description", "left")
+        out = star["crime"].join(labels, "crime_code", "left")
+        for table, key in (("premise", "premise_code"), ("weapon", "weapon_code"), ("status", "status"),
+                           ("area", "area_id"), ("victim", "victim_id")):
+            out = out.join(star[table], key, "left")
+        return out.withColumn("category", F.coalesce("category", F.lit("Other")))
+
+
+_BUILDS: dict[tuple[int, str], tuple[int, StarBuild]] = {}
+
+
+def input_state(spark: SparkSession, paths: list[str]) -> int:
+    """A number that changes when a file under ``paths`` is added, removed or rewritten."""
+    conf, seen = spark._jsc.hadoopConfiguration(), []
+    for path in paths:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        system = place.getFileSystem(conf)
+        if not system.exists(place):
+            continue
+        files = system.listFiles(place, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(tuple(sorted(seen)))
 
 
 def star_build(spark: SparkSession, data_dir: str) -> StarBuild:
-    """The shared build for the tables in ``data_dir`` within this session."""
+    """The shared build for the tables in ``data_dir`` within this session, made anew when their files change."""
     key = (id(spark._jsparkSession), data_dir)
-    found = _BUILDS.get(key)
-    if found is None:
-        found = StarBuild(spark, table_path(data_dir, "crime_reports"),
-                          table_path(data_dir, "offence_rules"))
-        _BUILDS[key] = found
-    return found
+    paths = [table_path(data_dir, name) for name in ("crime_reports", "offence_rules")]
+    state = input_state(spark, paths)
+    known = _BUILDS.get(key)
+    if known is None or known[0] != state:
+        _BUILDS[key] = known = (state, StarBuild(spark, *paths))
+    return known[1]
 
 
 __all__ = ["StarBuild", "star_build", "ORD"]

@@ -141,7 +141,7 @@ def validation_summary(raw: DataFrame) -> DataFrame:
     for name, flag in flags.items():
         hit = F.coalesce(flag, F.lit(False))
         aggs.append(F.struct(F.lit(name).alias("rule"),
-                             F.sum(F.when(hit, 1).otherwise(0)).cast("long").alias("violations"),
+                             F.coalesce(F.sum(F.when(hit, 1).otherwise(0)), F.lit(0)).cast("long").alias("violations"),
                              F.min(F.when(hit, F.col("dr_no"))).alias("example_dr_no")))
     row_rules = raw.agg(F.array(*aggs).alias("r")).select(F.explode("r").alias("r")).select("r.*")
     per_case = raw.groupBy("dr_no").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)

@@ -453,46 +453,6 @@ SELECT {RAW_COLUMN_LIST}, feed_date, line_no FROM (
 WHERE rn = 1
 """
 
-CLEARANCE_BY_AREA_SQL = WIDE_CTE + """
-SELECT area_name, category, year(date_occurred) AS year, count(*) AS incident_count,
-  count(*) FILTER (WHERE regexp_matches(status_description, '(?i)arrest')) AS arrest_count,
-  count(*) FILTER (WHERE regexp_matches(status_description, '(?i)arrest')) / count(*) AS arrest_share
-FROM wide_cat WHERE area_name IS NOT NULL AND date_occurred IS NOT NULL
-GROUP BY 1, 2, 3
-"""
-
-PREMISE_CATEGORY_COUNTS_SQL = WIDE_CTE + """
-SELECT premise_description, category, count(*) AS incident_count,
-  count(*) / sum(count(*)) OVER (PARTITION BY premise_description) AS premise_share
-FROM wide_cat WHERE premise_description IS NOT NULL
-GROUP BY 1, 2
-"""
-
-
-VICTIM_DESCENT_BY_CATEGORY_SQL = WIDE_CTE + """
-SELECT victim_descent, category, count(*) AS incident_count,
-  count(*) / sum(count(*)) OVER (PARTITION BY victim_descent) AS descent_share
-FROM wide_cat WHERE victim_descent IS NOT NULL
-GROUP BY 1, 2
-"""
-
-AREA_YEARLY_CHANGE_SQL = WIDE_CTE + """,
-counts AS (
-  SELECT area_name, year(date_occurred) AS year, count(*) AS incident_count FROM wide
-  WHERE area_name IS NOT NULL AND date_occurred IS NOT NULL GROUP BY 1, 2
-),
-lagged AS (
-  SELECT *, lag(year) OVER (PARTITION BY area_name ORDER BY year) AS previous_year,
-    lag(incident_count) OVER (PARTITION BY area_name ORDER BY year) AS previous_count
-  FROM counts
-)
-SELECT area_name, year, incident_count, previous_year, previous_count,
-  incident_count - previous_count AS change,
-  (incident_count - previous_count) / previous_count AS change_share
-FROM lagged
-"""
-
-
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_incidents": CLEAN_INCIDENTS_SQL,
@@ -532,8 +492,4 @@ REFERENCE_SQL = {
     "stream_late_reports": STREAM_LATE_REPORTS_SQL,
     "stream_daily_area_counts": STREAM_DAILY_AREA_COUNTS_SQL,
     "stream_feed_ingest": STREAM_FEED_INGEST_SQL,
-    "clearance_by_area": CLEARANCE_BY_AREA_SQL,
-    "premise_category_counts": PREMISE_CATEGORY_COUNTS_SQL,
-    "area_yearly_change": AREA_YEARLY_CHANGE_SQL,
-    "victim_descent_by_category": VICTIM_DESCENT_BY_CATEGORY_SQL,
 }

@@ -214,13 +214,13 @@ def test_relational_store_equals_loaded_and_reload_adds_nothing(spark, sf001):
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     back = jobs.relational_store_load(spark, sf001, url, props)
     assert as_bag(tuple(r) for r in back.collect()) == as_bag(tuple(r) for r in jobs.load_star_schema(spark, sf001).collect())
-    again = load_star_jdbc(spark, star_build(spark, sf001).loaded, url, props, nullable_text_type="CLOB")
+    again = load_star_jdbc(spark, star_build(spark, sf001).loaded, url, props, text_type="CLOB")
     assert sum(again.values()) == 0
     from blotter.schemas import STAR_DDL
     from blotter.sources.jdbc import read_star_jdbc
 
     capped = f"jdbc:derby:{tempfile.mkdtemp(prefix='derby-', dir='/tmp')}/db;create=true"
-    first = load_star_jdbc(spark, star_build(spark, sf001).loaded, capped, props, nullable_text_type="CLOB",
+    first = load_star_jdbc(spark, star_build(spark, sf001).loaded, capped, props, text_type="CLOB",
                            writers=2)
     assert first["crime"] == jobs.load_star_schema(spark, sf001).count()
     stored = read_star_jdbc(spark, url, props)
