@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.text import hashed_windows, hashed_words, text_slices, utf8
@@ -27,10 +27,10 @@ from blotter.sources.tables import table_path
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 16
-CELL_BITS = 26
+CELL_BITS = 28
 BLOCK_BITS = 16
 ROWS = 2
-HELD_WINDOWS = 2_000_000
+HELD_WINDOWS = 500_000
 
 
 def _running(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -119,36 +119,57 @@ def _maybe_repeated(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return out
 
 
+def _dealt(parts: int, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[tuple]:
+    """Runs of windows packed by the partition of their row's key: (part, rows, starts, lengths)."""
+    part = rows % parts
+    order = np.argsort(part, kind="stable")
+    ends = np.cumsum(np.bincount(part, minlength=parts))
+    return [(k, rows[at].tobytes(), starts[at].astype("<u4").tobytes(), lengths[at].astype("<u4").tobytes())
+            for k, at in enumerate(np.split(order, ends[:-1])) if len(at)]
+
+
 def repeated_windows(df: DataFrame, text_col: str, row_col: str, window: int = WINDOW_WORDS) -> DataFrame:
-    """(row, start, length): runs of windows that occur again, by the row's key and the first window's first word."""
+    """(part, rows, starts, lengths): windows that occur again, packed by their row's partition.
+
+    A run has its row's key (64 bits), its first window's first word and the number
+    of windows that follow each other (32 bits each).  ``part`` is the key modulo
+    the session's shuffle partitions.
+    """
     spark = df.sparkSession
     sketch = spark.sparkContext.broadcast(repeated_cells(df, text_col, window))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = ["part", "hashes", "checks", "starts", "rows", "counts"]
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
 
         def flush():
-            hashes, second, rows, starts = (np.concatenate(c) for c in zip(*found))
-            order = np.argsort(hashes, kind="stable")
+            hashes, checks, rows, starts = (np.concatenate(c) for c in zip(*found))
+            order = np.lexsort((checks, hashes))
             same = np.zeros(len(order), bool)
-            same[1:] = (hashes[order[1:]] == hashes[order[:-1]]) & (second[order[1:]] == second[order[:-1]])
+            same[1:] = (hashes[order[1:]] == hashes[order[:-1]]) & (checks[order[1:]] == checks[order[:-1]])
             again = np.zeros(len(order), bool)
             again[order] = same | np.append(same[1:], False)
-            lone = order[~same]  # the first of each group of equal windows
-            yield batch_of(hashes[lone].view(np.int64), second[lone], rows[lone], starts[lone],
-                           np.ones(len(lone), np.int32), np.zeros(len(lone), bool))
+            lone = np.sort(order[~same])  # the first of each group of equal windows
+            part = (hashes[lone] % np.uint64(parts)).astype(np.int64)
+            lone = lone[np.argsort(part, kind="stable")]
+            ends = np.cumsum(np.bincount(part, minlength=parts))
+            out = []
+            for k, at in enumerate(np.split(lone, ends[:-1])):
+                if len(at):
+                    cut = np.flatnonzero(np.append(True, rows[at[1:]] != rows[at[:-1]]))
+                    out.append((k, hashes[at].tobytes(), checks[at].tobytes(), starts[at].astype("<u4").tobytes(),
+                                rows[at[cut]].tobytes(), np.diff(np.append(cut, len(at))).astype("<u4").tobytes()))
             own = np.flatnonzero(again)
             if len(own):
                 cut = np.flatnonzero(np.append(True, (np.diff(starts[own]) != 1) | (np.diff(rows[own]) != 0)))
-                length = np.diff(np.append(cut, len(own))).astype(np.int32)
-                at = own[cut]
-                # Known to be repeated: any key will do, so they spread evenly.
-                yield batch_of(hashes[at].view(np.int64), second[at], rows[at], starts[at], length,
-                               np.ones(len(at), bool))
-
-        def batch_of(*columns):
-            return pa.RecordBatch.from_arrays(list(map(pa.array, columns)),
-                                              names=["hash", "second", "row", "start", "length", "known"])
+                at, length = own[cut], np.diff(np.append(cut, len(own)))
+                # Known to be repeated already; they only pass through.
+                out += [(k, None, None, a, key, b) for k, key, a, b in _dealt(parts, rows[at], starts[at], length)]
+            for i in range(0, len(out), 1000):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, pa.int32() if j == 0 else pa.binary()) for j, c in enumerate(zip(*out[i:i + 1000]))],
+                    names=names)
 
         for batch in batches:
             texts, keys = utf8(batch.column(0)), batch.column(1).to_numpy()
@@ -159,10 +180,10 @@ def repeated_windows(df: DataFrame, text_col: str, row_col: str, window: int = W
                 starts = starts[_maybe_repeated(sketch.value, anchors)]
                 if len(starts):
                     text = owner[starts]
-                    # The second hash reads the same words otherwise mixed.
-                    other = hashed_windows(words ^ (words >> np.uint64(29)), window)[starts]
-                    found.append((hashed_windows(words, window)[starts], (other >> np.uint64(32)).astype(np.uint32)
-                                  .view(np.int32), keys[a:b][text], (starts - first[text]).astype(np.int32)))
+                    # The check reads the same words otherwise mixed.
+                    check = hashed_windows(words ^ (words >> np.uint64(29)), window)[starts] >> np.uint64(32)
+                    found.append((hashed_windows(words, window)[starts], check.astype("<u4"), keys[a:b][text],
+                                  starts - first[text]))
                     held += len(starts)
                 if held > HELD_WINDOWS:
                     yield from flush()
@@ -170,10 +191,38 @@ def repeated_windows(df: DataFrame, text_col: str, row_col: str, window: int = W
         if held:
             yield from flush()
 
-    rows = df.select(F.col(text_col).cast("string"), row_col).mapInArrow(
-        candidates, "hash long, second int, row long, start int, length int, known boolean")
-    lone = F.sum(F.when(F.col("known"), 0).otherwise(1)).over(Window.partitionBy("hash", "second"))
-    return rows.withColumn("tasks", lone).where("known or tasks > 1").select("row", "start", "length")
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A partition's share of the candidates, packed; equal windows of one task came as one.
+        found = []
+        for batch in batches:
+            passed = []
+            for part, hashes, checks, starts, rows, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if hashes is None:
+                    passed.append((part, rows, starts, counts))
+                else:
+                    found.append((np.frombuffer(hashes, np.uint64), np.frombuffer(checks, "<u4"),
+                                  np.frombuffer(starts, "<u4"),
+                                  np.repeat(np.frombuffer(rows, np.int64), np.frombuffer(counts, "<u4"))))
+            if passed:
+                yield batch_of(passed)
+        if not found:
+            return
+        hashes, checks, starts, rows = (np.concatenate(c) for c in zip(*found))
+        order = np.lexsort((checks, hashes))
+        same = (hashes[order[1:]] == hashes[order[:-1]]) & (checks[order[1:]] == checks[order[:-1]])
+        again = order[np.append(same, False) | np.append(False, same)]
+        if len(again):
+            yield batch_of(_dealt(parts, rows[again], starts[again], np.ones(len(again), np.int64)))
+
+    def batch_of(dealt):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*dealt))],
+            names=["part", "rows", "starts", "lengths"])
+
+    packed = df.select(F.col(text_col).cast("string"), row_col).mapInArrow(
+        candidates, "part int, hashes binary, checks binary, starts binary, rows binary, counts binary")
+    return packed.repartitionById(parts, "part").mapInArrow(
+        match, "part int, rows binary, starts binary, lengths binary")
 
 
 def remove_repeats(df: DataFrame, id_col: str, text_col: str, window: int = WINDOW_WORDS) -> DataFrame:
@@ -183,43 +232,45 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, window: int = WIND
     text; a text shorter than a window loses nothing; repeated rows are copies of
     each other and lose every window.
     """
-    docs = df.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    docs = df.select(F.col(id_col).cast("long").alias("id"),
+                     F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("id", "text"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     repeats = repeated_windows(docs, "text", "row", window)
     none = F.lit(None)
-    # A text follows its repeated windows in one sorted partition; no group is gathered.
-    together = docs.select("row", none.cast("int").alias("start"), none.cast("int").alias("length"), "id", "text").unionByName(
-        repeats.select("row", "start", "length", none.cast("long").alias("id"), none.cast("string").alias("text")))
-    ordered = together.repartition("row").sortWithinPartitions("row", F.col("start").asc_nulls_last())
+    # A partition gets the packed runs of its texts first, then the texts.
+    together = repeats.select("part", "rows", "starts", "lengths", none.cast("long").alias("row"),
+                              none.cast("long").alias("id"), none.cast("string").alias("text")).unionByName(
+        docs.select(F.pmod("row", F.lit(parts)).cast("int").alias("part"), "row", "id", "text"), allowMissingColumns=True)
+    ordered = together.repartitionById(parts, "part").sortWithinPartitions(F.col("text").isNotNull())
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = (None, np.empty((2, 0), np.int64))
+        found, runs = [], None
         for batch in batches:
-            rows = batch.column(0).to_numpy()
-            ends = np.flatnonzero(batch.column(1).is_null().to_numpy(zero_copy_only=False))
-            runs = np.array([batch.column(i).fill_null(0).to_numpy() for i in (1, 2)], np.int64)
-            texts, ids = batch.column(4).take(pa.array(ends)), batch.column(3).take(pa.array(ends))
-            out, begin = [], 0
-            for end, text in zip(ends.tolist(), utf8(texts)):
-                row, own = rows[end], runs[:, begin:end]
-                if waiting[0] == row:
-                    own = np.hstack([waiting[1], own])
-                waiting, begin = (row, own), end + 1  # an equal row may follow
+            out = []
+            packed, starts, lengths, keys, ids = (batch.column(i).to_pylist() for i in range(1, 6))
+            for rows, start, length, key, own, text in zip(packed, starts, lengths, keys, ids, utf8(batch.column(6))):
+                if rows is not None:
+                    found.append((np.frombuffer(rows, np.int64), np.frombuffer(start, "<u4"),
+                                  np.frombuffer(length, "<u4")))
+                    continue
+                if runs is None:
+                    runs = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
+                    order = np.argsort(runs[0], kind="stable")
+                    runs, found = [c[order] for c in runs], []
+                begin, end = np.searchsorted(runs[0], key), np.searchsorted(runs[0], key, side="right")
                 words = text.split()
                 total = len(words)
-                if own.shape[1]:
-                    change = np.zeros(total + 1, np.int64)
-                    np.add.at(change, own[0], 1)
-                    np.add.at(change, own[0] + own[1] + window - 1, -1)
+                if end > begin:
+                    first, many = (c[begin:end].astype(np.int64) for c in runs[1:])
+                    change = np.bincount(first, minlength=total + 1) - np.bincount(
+                        first + many + window - 1, minlength=total + 1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
-                out.append((total, total - len(words), b" ".join(words)))
-            if begin < len(rows):
-                rest = runs[:, begin:]
-                waiting = (rows[-1], np.hstack([waiting[1], rest]) if waiting[0] == rows[-1] else rest)
+                out.append((own, total, total - len(words), b" ".join(words)))
             if out:
-                total, removed, kept = zip(*out)
+                own, total, removed, kept = zip(*out)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
+                    [pa.array(own, pa.int64()), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                      pa.array(kept, pa.binary()).cast(pa.string())], names=["id", "n_words", "n_removed", "kept"])
 
     return ordered.mapInArrow(strip, "id long, n_words long, n_removed long, kept string")
