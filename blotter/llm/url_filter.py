@@ -50,7 +50,7 @@ ALLOWED_URLS = (
 )
 GRAM_LENGTHS = (3, 4, 5)
 BUCKETS = 4096
-BLOCK_AT = 0.5
+BLOCK_AT = 0.6
 
 
 def url_host(url: Column) -> Column:
