@@ -11,9 +11,9 @@ from blotter.functions.scalars import (
     parse_report_date,
     report_delay,
 )
-from blotter.functions.classify import category_expression, load_rules, classify_values
+from blotter.functions.classify import classify_values, ordered_rules
 
 __all__ = [
     "coerce_date", "coerce_time", "hhmm_to_time", "hour_of_day", "keep_allowed", "letters_only", "null_nonpositive",
-    "parse_report_date", "report_delay", "category_expression", "load_rules", "classify_values",
+    "parse_report_date", "report_delay", "classify_values", "ordered_rules",
 ]

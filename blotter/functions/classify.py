@@ -1,59 +1,33 @@
 """Rule-based offence categories.
 
-Rules are ordered ``(pattern, label)`` pairs held in a small table.  A
-description takes the label of the first rule whose regular expression occurs
-anywhere in it, ignoring case (non-ASCII letters included); otherwise the
-default.  Classification runs on the distinct descriptions, which are few, and
-the result is joined back, so the regular expressions never run per incident.
+Rules are ordered (pattern, label) rows of a table.  A description takes the
+label of the first rule whose regular expression occurs anywhere in it,
+ignoring case (non-ASCII letters included); otherwise the default.
+Classification runs on the distinct descriptions, which are few, and the
+result is joined back, so the regular expressions never run per incident.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A rule table larger than this is not configuration and is refused.
-MAX_RULES = 10_000
 
-
-def load_rules(rules: DataFrame) -> list[tuple[str, str]]:
-    """Ordered ``(pattern, label)`` pairs from a rule table.
+def ordered_rules(rules: DataFrame) -> DataFrame:
+    """One (pattern, label, position) row per pattern of a rule table.
 
     A pattern listed more than once keeps the position of its first listing and
-    the label of its last.  The table is configuration of a bounded size, so it
-    is brought to the driver to build one expression.
+    the label of its last.
     """
-    rows = rules.select("rule_order", "pattern", "label").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table holds more than {MAX_RULES} rules")
-    first_pos: dict[str, int] = {}
-    last_label: dict[str, tuple[int, str]] = {}
-    for r in rows:
-        if r["pattern"] is None:
-            continue
-        p = r["pattern"]
-        first_pos[p] = min(first_pos.get(p, r["rule_order"]), r["rule_order"])
-        if p not in last_label or r["rule_order"] >= last_label[p][0]:
-            last_label[p] = (r["rule_order"], r["label"])
-    ordered = sorted(first_pos, key=lambda p: first_pos[p])
-    return [(p, last_label[p][1]) for p in ordered]
-
-
-def category_expression(c: Column | str, rules: list[tuple[str, str]],
-                        default: str = "Other") -> Column:
-    """First-match CASE expression over ordered rules; null text gets the default."""
-    text = F.col(c) if isinstance(c, str) else c
-    expr = None
-    for pattern, label in rules:
-        cond = text.rlike("(?ius)" + pattern)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    if expr is None:
-        return F.lit(default)
-    return F.coalesce(expr.otherwise(F.lit(default)), F.lit(default))
-
-
-def classify_values(values: DataFrame, column: str, rules: list[tuple[str, str]],
+    return (rules.where(F.col("pattern").isNotNull()).groupBy("pattern")
+            .agg(F.max_by("label", "rule_order").alias("label"), F.min("rule_order").alias("position")))
+
+
+def classify_values(values: DataFrame, column: str, rules: DataFrame,
                     out: str = "category", default: str = "Other") -> DataFrame:
-    """Category for each distinct value of ``column``."""
-    distinct = values.select(column).distinct()
-    return distinct.withColumn(out, category_expression(column, rules, default))
+    """Category for each distinct value of ``column`` by a rule table; a null value gets the default."""
+    ranked = ordered_rules(rules).select(
+        F.concat(F.lit("(?ius)"), "pattern").alias("_pattern"), F.col("label").alias("_label"), "position")
+    found = values.select(column).distinct().join(ranked, F.rlike(F.col(column), F.col("_pattern")), "left")
+    first = F.min_by("_label", "position")
+    return found.groupBy(column).agg(F.coalesce(first, F.lit(default)).alias(out))

@@ -25,14 +25,14 @@ from blotter.plans import quality as _qa
 from blotter.plans import reports
 from blotter.plans.build import star_build
 from blotter.plans.cleaning import clean_before_imputation
-from blotter.plans.star import drop_internal, lookup_dimensions_long
+from blotter.plans.star import drop_internal, lookup_dimensions_long, wide_from_star
 from blotter.plans.store import StarStore
 from blotter.schemas import CLEAN_COLUMNS, FACT_COLUMNS, WIDE_COLUMNS
 from blotter.session import work_path
 from blotter.sources import csv_files as _csv
 from blotter.sources import lines as _lines
 from blotter.sources.jdbc import load_star_jdbc, read_table
-from blotter.sources.tables import read_report_feed, read_report_lines, spread, table_path
+from blotter.sources.tables import read_report_feed, read_report_lines, read_written, table_path
 from blotter.streaming import feed_streams as _fs
 
 
@@ -202,6 +202,16 @@ def delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return _an.delay_density(_wide(spark, data_dir))
 
 
+def mean_age_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel density, per victim sex, of the mean victim ages of the offence types."""
+    return _an.mean_age_density(_wide(spark, data_dir))
+
+
+def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per occurrence month with the share of them expected to be reported by now."""
+    return _an.reporting_completeness(star_build(spark, data_dir).loaded["crime"])
+
+
 def delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _an.delay_summary(_wide(spark, data_dir))
 
@@ -315,12 +325,12 @@ def current_case_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_feed_load(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                          days_per_batch: int | None = None) -> DataFrame:
+                          days_per_batch: int | None = 7) -> DataFrame:
     """Load the full extract, then apply the delivery days in order; the final crime table.
 
-    The store lives under ``store_root`` (a new work folder by default).  With
-    ``days_per_batch`` None all pending days are applied as one batch, which
-    gives the same rows as loading them one day at a time.
+    The store lives under ``store_root`` (a new work folder by default).  Pending
+    days are loaded a week at a time, so a stopped run repeats a week at most; any
+    other batch size (None: all pending days at once) gives the same rows.
     """
     store = StarStore(spark, store_root or work_path(spark, "store"))
     if not store.exists():
@@ -342,7 +352,7 @@ def stream_quarantine_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_quarantine")
     stream = _st.read_feed_stream(spark, table_path(data_dir, "report_feed"))
     _fs.run_available(_st.quarantine_feed_stream(stream, out, ck))
-    return spark.read.parquet(out).select("feed_date", "line_no", "dr_no", "reason")
+    return read_written(spark, out, _fs.QUARANTINE_SCHEMA)
 
 
 def stream_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,13 +360,8 @@ def stream_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_late")
     stream = _st.read_feed_stream(spark, table_path(data_dir, "report_feed"))
     _fs.run_available(_st.late_reports_stream(stream, f"{out}/timely", f"{out}/late", ck))
-    cols = ["feed_date", "line_no", "dr_no", "date_occurred", "lag_days", "late"]
-    parts = [spark.read.parquet(f"{out}/{p}").select(*cols) for p in ("timely", "late")
-             if _fs._read_batches(spark, f"{out}/{p}") is not None]
-    if not parts:
-        return spark.createDataFrame([], "feed_date date, line_no long, dr_no long, date_occurred date, "
-                                         "lag_days int, late boolean")
-    return reduce(DataFrame.unionByName, parts)
+    timely, late = (read_written(spark, f"{out}/{part}", _fs.LATE_SCHEMA) for part in ("timely", "late"))
+    return timely.unionByName(late)
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,7 +420,7 @@ def age_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed raw rows parsed from CSV export lines; unreadable lines are written to quarantine."""
-    good, bad = _lines.parse_report_lines(spread(read_report_lines(spark, table_path(data_dir, "report_lines"))))
+    good, bad = _lines.parse_report_lines(read_report_lines(spark, table_path(data_dir, "report_lines")))
     root = work_path(spark, "parsed_lines")
     bad.write.parquet(f"{root}/quarantine")
     good.write.parquet(f"{root}/parsed")
@@ -435,6 +440,13 @@ def star_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _csv.read_csv(spark, path, loc.schema)
 
 
+def wide_table_from_saved_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the staged star as eight CSV tables and build the wide analysis table from those files alone."""
+    folder = out_dir or work_path(spark, "star_csv")
+    _csv.write_star_csv(star_build(spark, data_dir).staged, folder)
+    return wide_from_star(_csv.read_star_csv(spark, folder))
+
+
 def relational_store_load(spark: SparkSession, data_dir: str, url: str | None = None,
                           properties: dict[str, str] | None = None) -> DataFrame:
     """Load the star into a relational database and read the crime table back.

@@ -7,33 +7,19 @@ from pyspark.sql import functions as F
 
 from blotter.session import materialize
 
-# Same bound Spark applies to the values of a pivot.
-MAX_MATRIX_COLUMNS = 10_000
-
 
 def complete_matrix(cells: DataFrame, row: str, col: str, value: str,
                     fill: Column | None = None) -> DataFrame:
     """Every (row, col) pair of observed row and column values, missing cells filled.
 
-    This is a pivot kept in long form.  As with ``pivot``, the distinct column
-    labels are gathered first (a bounded list: more than ``MAX_MATRIX_COLUMNS``
-    is refused), then each row label is expanded over them and the observed
-    cells are joined on.  Missing cells get ``fill`` (null by default).  The
-    cells are read three times (labels, row values, observed cells), so they
-    are written once first and none of the three repeats the work behind them.
+    This is a pivot kept in long form.  The distinct row labels are paired with
+    the distinct column labels, which gives exactly the matrix asked for, and
+    the observed cells are joined on.  Missing cells get ``fill`` (null by
+    default).  The cells are read three times (both label lists, observed
+    cells), so they are written once first.
     """
     cells = materialize(cells.select(row, col, value), "matrix_cells")
-    col_type = cells.schema[col].dataType
-    labels = [r[0] for r in cells.select(col).distinct().limit(MAX_MATRIX_COLUMNS + 1).collect()]
-    if len(labels) > MAX_MATRIX_COLUMNS:
-        raise ValueError(f"more than {MAX_MATRIX_COLUMNS} distinct values in {col}")
-    rows = cells.select(row).distinct()
-    if labels:
-        grid = rows.withColumn(
-            col, F.explode(F.array(*[F.lit(v).cast(col_type) for v in labels]))
-        )
-    else:
-        grid = rows.withColumn(col, F.lit(None).cast(col_type)).where(F.lit(False))
+    grid = cells.select(row).distinct().crossJoin(cells.select(col).distinct())
     out = grid.join(cells, [row, col], "left")
     if fill is not None:
         out = out.withColumn(value, F.coalesce(F.col(value), fill))

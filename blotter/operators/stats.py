@@ -126,15 +126,16 @@ def histogram(df: DataFrame, value: str, bins: int | None = None,
     return histogram_from_counts(stats, value, by, F.col("_nbins"), F.col("_lo"), F.col("_hi"))
 
 
-def density(df: DataFrame, value: str, points: int = 200) -> DataFrame:
-    """Gaussian kernel density on ``points`` evenly spaced grid points from min to max.
+def density(df: DataFrame, value: str, points: int = 200, by: list[str] | None = None) -> DataFrame:
+    """Gaussian kernel density per group on ``points`` evenly spaced grid points from its min to its max.
 
     Bandwidth is Scott's rule, sample std * n^(-1/5).  Works on value counts:
     each distinct value is expanded over the grid (points x distinct values
-    rows) and the contributions are summed per point.  Empty when n < 2 or all
-    values are equal.
+    rows) and the contributions are summed per point.  A group with n < 2
+    or with all values equal has no rows.
     """
-    stats = with_group_stats(value_counts(df, value), value, [], (0.5,))
+    by = by or []
+    stats = with_group_stats(value_counts(df, value, by), value, by, (0.5,))
     v = F.col(value).cast("double")
     usable = stats.where((F.col("_total") >= 2) & (F.col("_max") > F.col("_min")) & (F.col("_var") > 0))
     h = F.sqrt(F.col("_var")) * F.pow(F.col("_total").cast("double"), -0.2)
@@ -143,9 +144,9 @@ def density(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     grid = grid.withColumn("x", F.col("_min") + (F.col("point") - 1) * step).withColumn("_h", h)
     z = (F.col("x") - v) / F.col("_h")
     contrib = F.col("_count") * F.exp(-z * z / 2.0)
-    out = grid.groupBy("point", "x").agg(
+    out = grid.groupBy(*by, "point", "x").agg(
         (F.sum(contrib) / (F.first("_total") * F.first("_h") * math.sqrt(2 * math.pi))).alias("density"))
-    return out.select(F.col("point").cast("int"), "x", "density")
+    return out.select(*by, F.col("point").cast("int"), "x", "density")
 
 
 def box_stats(df: DataFrame, value: str, by: list[str]) -> DataFrame:

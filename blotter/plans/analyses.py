@@ -147,6 +147,11 @@ def mean_age_distribution(wide: DataFrame) -> DataFrame:
     return histogram(means, "mean_age", None, ["victim_sex"])
 
 
+def mean_age_density(wide: DataFrame) -> DataFrame:
+    """Kernel density per sex of the per-type mean ages; each type counts once."""
+    return density(mean_age_by_type_sex(wide), "mean_age", by=["victim_sex"])
+
+
 def sex_by_top_types(wide: DataFrame, k: int = 10) -> DataFrame:
     """Victim-sex counts for the top ``k`` types, ranked before incomplete rows are dropped."""
     flagged = wide.where(_not_null(TYPE)).withColumn(
@@ -361,4 +366,29 @@ def repeat_locations(star: dict[str, DataFrame], min_years: int = 3) -> DataFram
     return yearly.withColumn("year_count", years).where(F.col("year_count") >= min_years)
 
 
+def reporting_completeness(crime: DataFrame) -> DataFrame:
+    """Reported and estimated final incidents per occurrence month (the chain-ladder method).
+
+    The growth factor of age k is how much the months old enough to show it grew
+    between k and k + 1 months after the incident.  A month's reported count is
+    multiplied by the factors of all ages it has not reached yet.  Everything
+    after the first count works on months times lags.
+    """
+    month_number = lambda c: F.year(c) * 12 + F.month(c) - 1
+    month, late = month_number("date_occurred"), month_number("date_reported") - month_number("date_occurred")
+    cells = materialize(crime.where(_not_null("date_occurred")).groupBy(
+        month.alias("month"), F.greatest(late, F.lit(0)).alias("lag")).agg(F.count(F.lit(1)).alias("n")), "report_lags")
+    latest = cells.agg(F.max(F.col("month") + F.col("lag"))).first()[0] or 0
+    youngest = F.greatest(F.col("lag") - 1, F.lit(0))
+    ages = cells.withColumn("last_age", latest - 1 - F.col("month")).where(F.col("last_age") >= youngest).withColumn(
+        "age", F.explode(F.sequence(youngest, "last_age")))
+    before = F.sum(F.when(F.col("lag") <= F.col("age"), F.col("n")))
+    factors = ages.groupBy("age").agg(F.coalesce(F.sum("n") / before, F.lit(1.0)).alias("factor"))
+    months = cells.groupBy("month").agg(F.sum("n").cast("long").alias("reported"))
+    grown = (months.join(factors, F.col("age") >= latest - F.col("month"), "left").groupBy("month", "reported")
+             .agg((F.col("reported") * F.coalesce(F.product("factor"), F.lit(1.0))).alias("estimated")))
+    return grown.select(F.floor(F.col("month") / 12).cast("int").alias("year"), (F.col("month") % 12 + 1).alias("month"),
+                        "reported", "estimated", (F.col("reported") / F.col("estimated")).alias("completeness"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]

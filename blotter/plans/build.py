@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.classify import classify_values, load_rules
+from blotter.functions.classify import classify_values
 from blotter.operators.ordering import ORD
 from blotter.plans.cleaning import clean_incidents, quarantine_bad_reports
 from blotter.plans.star import (
@@ -98,11 +98,11 @@ class StarBuild:
         """The wide analysis table (with ``_ord`` columns for ordering)."""
         return denormalize(self.fact_natural, self.lookups)
 
-    @cached_property
-    def rules(self) -> list[tuple[str, str]]:
+    @property
+    def rules(self) -> DataFrame:
         if self.rules_path is None:
             raise ValueError("no offence rule table given")
-        return load_rules(read_offence_rules(self.spark, self.rules_path))
+        return read_offence_rules(self.spark, self.rules_path)
 
     def wide_with_category(self) -> DataFrame:
         """The wide table plus ``category``; null descriptions get 'Other'."""

@@ -151,6 +151,14 @@ def denormalize(fact_natural: DataFrame, lookups: dict[str, DataFrame]) -> DataF
     return wide.select(*WIDE_COLUMNS, ORD, *[f"_ord_{n}" for n, _, _ in LOOKUPS])
 
 
+def wide_from_star(star: dict[str, DataFrame]) -> DataFrame:
+    """The 25-column wide table of eight star tables, such as those read back from files."""
+    wide = star["crime"]
+    for table in ["victim", "location"] + [name for name, _, _ in LOOKUPS]:
+        wide = wide.join(star[table], PRIMARY_KEYS[table], "left")
+    return wide.select(*WIDE_COLUMNS)
+
+
 def _flag_first(df: DataFrame, key: str) -> DataFrame:
     """Add ``_is_first``: the row holds the smallest position of its key.
 

@@ -1,28 +1,24 @@
 """A keyed star store kept as Parquet folders, loaded in batches.
 
-Each table is a folder partitioned by ``_batch``: 0 holds the initial load and
-every later batch writes only its own new rows into its own partition, with
-dynamic partition overwrite.  Re-running a batch therefore replaces exactly
-what that batch wrote, and a batch always reads the store without its own
-partition, so running it again inserts nothing twice.  The list of loaded
-delivery days is appended after all tables of a batch are written; a stopped
-run resumes from the first day not on that list.
+Every batch writes the rows it adds to the eight tables into one new folder,
+and is then listed in ``_state`` with the delivery days it covers.  Readers
+take the listed batches only, so what a stopped batch left behind never counts
+and a resumed run may group the days differently.  A day that is listed is not
+loaded again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import ORD
 from blotter.plans.feed import apply_feed
 from blotter.schemas import STAR_TABLES
+from blotter.sources.tables import read_written
 
-BATCH = "_batch"
-# A batch is numbered by the days from this date to its last delivery day.
-EPOCH = dt.date(1970, 1, 1)
+STATE_SCHEMA = "batch string, feed_date date"
 
 
 class StarStore:
@@ -30,44 +26,38 @@ class StarStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def _state(self) -> DataFrame:
+        return read_written(self.spark, f"{self.root}/_state", STATE_SCHEMA)
 
-    def _write(self, table: str, df: DataFrame, batch: int) -> None:
-        (df.withColumn(BATCH, F.lit(batch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH)
-         .parquet(self._path(table)))
+    def _batches(self) -> list[str]:
+        """Names of the finished batches: one for the first load and at most one per delivery day."""
+        return [r[0] for r in self._state().select("batch").distinct().orderBy("batch").collect()]
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(f"{self.root}/_state").limit(1).collect()
-            return True
-        except Exception:
-            return False
+        """Whether the store holds a finished first load."""
+        return bool(self._batches())
 
-    def table(self, name: str, before_batch: int | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self._path(name))
-        if before_batch is not None:
-            df = df.where(F.col(BATCH) < before_batch)
-        return df.drop(BATCH)
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{batch}/{name}" for batch in self._batches()])
 
-    def tables(self, before_batch: int | None = None) -> dict[str, DataFrame]:
-        return {t: self.table(t, before_batch) for t in STAR_TABLES}
+    def tables(self) -> dict[str, DataFrame]:
+        return {t: self.table(t) for t in STAR_TABLES}
 
-    def initialize(self, loaded: dict[str, DataFrame]) -> None:
-        """Write the initial load as batch 0 (the tables carry their ``_ord``)."""
-        for name in STAR_TABLES:
-            self._write(name, loaded[name], 0)
-        self._mark(0, [])
+    def _add(self, tables: dict[str, DataFrame], days: list) -> None:
+        """Write one batch, dimensions before facts, and list it once it is complete."""
+        batch = f"batch-{uuid.uuid4().hex}"
+        for name in [t for t in STAR_TABLES if t != "crime"] + ["crime"]:
+            tables[name].write.parquet(f"{self.root}/{batch}/{name}")
+        rows = [(batch, day) for day in days] or [(batch, None)]
+        # One file, so that a batch is listed with all of its days or not at all.
+        self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_state")
 
-    def _mark(self, batch: int, days: list) -> None:
-        schema = "batch int, feed_date date"
-        rows = [(batch, d) for d in days] or [(batch, None)]
-        self.spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{self.root}/_state")
+    def initialize(self, loaded: dict[str, DataFrame]) -> None:
+        """Write the initial load (the tables carry their ``_ord``)."""
+        self._add(loaded, [])
 
     def loaded_days(self) -> list:
-        state = self.spark.read.parquet(f"{self.root}/_state")
-        return [r[0] for r in state.where(F.col("feed_date").isNotNull())
+        return [r[0] for r in self._state().where(F.col("feed_date").isNotNull())
                 .select("feed_date").distinct().orderBy("feed_date").collect()]
 
     def load_feed(self, feed: DataFrame, days_per_batch: int | None = 1) -> list:
@@ -78,20 +68,14 @@ class StarStore:
         done = set(self.loaded_days())
         pending = [r[0] for r in feed.select("feed_date").distinct().orderBy("feed_date").collect()
                    if r[0] is not None and r[0] not in done]
-        step = len(pending) if not days_per_batch else days_per_batch
-        for i in range(0, len(pending), max(step, 1)):
-            days = pending[i:i + step]
-            self.load_batch(feed.where(F.col("feed_date").isin(days)), days)
+        step = days_per_batch or max(len(pending), 1)
+        for i in range(0, len(pending), step):
+            self.load_batch(feed, pending[i:i + step])
         return pending
 
     def load_batch(self, feed: DataFrame, days: list) -> None:
-        """Load the rows of ``days`` as one batch, dimensions before facts."""
-        batch = (max(days) - EPOCH).days
-        current = self.tables(before_batch=batch)
-        new = apply_feed(current, feed)
-        for name in [t for t in STAR_TABLES if t != "crime"] + ["crime"]:
-            self._write(name, new[name], batch)
-        self._mark(batch, days)
-
-
-__all__ = ["StarStore", "BATCH", "ORD"]
+        """Load the rows of those ``days`` that are not loaded yet as one batch."""
+        done = set(self.loaded_days())
+        days = [day for day in days if day not in done]
+        if days:
+            self._add(apply_feed(self.tables(), feed.where(F.col("feed_date").isin(days))), days)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.schemas import FEED_SCHEMA, LINES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, RULES_SCHEMA
 
@@ -24,6 +25,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet table written by an earlier step, with its declared schema; empty if nothing was written yet."""
+    empty = spark.createDataFrame([], schema)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return empty
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
+
+
 def with_file_order(spark: SparkSession, df: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """Add ``_ord``: (rank of file by name) << 40 | row index inside the file.
 
@@ -48,25 +58,12 @@ def with_file_order(spark: SparkSession, df: DataFrame, paths: list[str] | None
     ).drop("_fkey", "_frank", "_ridx")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans into fewer tasks than the cluster has cores.
-
-    A small file can hold a single row group and so scan as one task, leaving
-    the row-wise parsing that follows on one core.  Inputs large enough to
-    scan into at least as many tasks as there are cores are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_crime_reports(spark: SparkSession, path: str, with_order: bool = True) -> DataFrame:
     """The raw 28-column extract, bound by name, with its file-order position."""
     df = spark.read.schema(RAW_SCHEMA).parquet(path)
     if not with_order:
         return df.select(*RAW_COLUMNS)
-    return spread(with_file_order(spark, df).select(*RAW_COLUMNS, ORD))
+    return with_file_order(spark, df).select(*RAW_COLUMNS, ORD)
 
 
 def read_report_feed(spark: SparkSession, path: str) -> DataFrame:

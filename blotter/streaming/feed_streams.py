@@ -13,17 +13,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.functions import parse_report_date
 from blotter.operators.ordering import first_per_key, keys_present
 from blotter.plans.cleaning import drop_reason
 from blotter.plans.feed import feed_position
 from blotter.schemas import FEED_SCHEMA, RAW_COLUMNS
+from blotter.sources.tables import read_written
 
 BATCH = "_batch"
 # Occurrence-to-delivery lag above which a report counts as late, in days.
 LATE_AFTER_DAYS = 30
 
+# Layouts of the tables the streams write.
+QUARANTINE_SCHEMA = "feed_date date, line_no long, dr_no long, reason string"
+LATE_SCHEMA = "feed_date date, line_no long, dr_no long, date_occurred date, lag_days int, late boolean"
+INGEST_SCHEMA = T.StructType([f for f in FEED_SCHEMA.fields if f.name != "received_at"]
+                             + [T.StructField("_ord", T.LongType()), T.StructField(BATCH, T.LongType())])
+AREA_COUNTS_SCHEMA = f"arrival_day date, area int, dr_no long, lines long, {BATCH} long"
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -46,16 +55,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
 
 
-def _read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
-    if before is not None:
-        df = df.where(F.col(BATCH) < before)
-    return df
-
-
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -111,12 +110,11 @@ def feed_ingest_stream(stream: DataFrame, known_cases: DataFrame, out_path: str,
         rows = batch.withColumn("_ord", feed_position())
         known = keys_present(known_cases, rows, ["dr_no"])
         fresh = first_per_key(rows.join(known, "dr_no", "left_anti"), "dr_no")
-        earlier = _read_batches(spark, out_path, before=batch_id)
-        if earlier is not None:
-            earlier = earlier.join(fresh.select("dr_no"), "dr_no", "left_semi")
-            seen = earlier.groupBy("dr_no").agg(F.min("_ord").alias("_seen"))
-            fresh = (fresh.join(seen, "dr_no", "left")
-                     .where(F.col("_seen").isNull() | (F.col("_ord") < F.col("_seen"))).drop("_seen"))
+        earlier = read_written(spark, out_path, INGEST_SCHEMA).where(F.col(BATCH) < batch_id)
+        seen = (earlier.join(fresh.select("dr_no"), "dr_no", "left_semi")
+                .groupBy("dr_no").agg(F.min("_ord").alias("_seen")))
+        fresh = (fresh.join(seen, "dr_no", "left")
+                 .where(F.col("_seen").isNull() | (F.col("_ord") < F.col("_seen"))).drop("_seen"))
         _write_batch(fresh.select(*RAW_COLUMNS, "feed_date", "line_no", "_ord"), out_path, batch_id)
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -124,7 +122,7 @@ def feed_ingest_stream(stream: DataFrame, known_cases: DataFrame, out_path: str,
 
 def ingested_cases(spark: SparkSession, out_path: str) -> DataFrame:
     """The ingested table: one row per new case, its first feed row."""
-    written = spark.read.parquet(out_path)
+    written = read_written(spark, out_path, INGEST_SCHEMA)
     return first_per_key(written, "dr_no").select(*RAW_COLUMNS, "feed_date", "line_no")
 
 
@@ -148,7 +146,7 @@ def daily_area_counts_stream(stream: DataFrame, out_path: str, checkpoint: str):
 
 def daily_area_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Lines and distinct cases per (arrival day, area) from the latest state of each key."""
-    updates = spark.read.parquet(out_path)
+    updates = read_written(spark, out_path, AREA_COUNTS_SCHEMA)
     latest = updates.groupBy("arrival_day", "area", "dr_no").agg(
         F.max_by("lines", BATCH).alias("lines"))
     return latest.groupBy("arrival_day", "area").agg(

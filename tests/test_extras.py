@@ -6,6 +6,7 @@ import csv
 import tempfile
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from blotter.plans.build import star_build
 from blotter.plans.cleaning import clean_before_imputation
 from blotter.plans.models import mode_baseline_error
 from blotter.plans.pipeline import run_daily
-from blotter.schemas import EXPORT_HEADERS, RAW_COLUMNS
+from blotter.schemas import EXPORT_HEADERS, LOCATION_KEYS, RAW_COLUMNS, VICTIM_KEYS
 from tests.brute_force import read_rows
 from tests.conftest import as_bag
 
@@ -231,6 +232,31 @@ def test_relational_store_equals_loaded_and_reload_adds_nothing(spark, sf001):
             as_bag(tuple(r) for r in table.select(*cols).collect())
 
 
+def test_later_database_load_keeps_each_case_with_its_own_victim_and_place(spark, sf001, tmp_path):
+    """Load a part of the extract, then all of it: ids differ between the two, what they stand for does not."""
+    from blotter.plans.build import StarBuild
+    from blotter.sources.jdbc import load_star_jdbc, read_star_jdbc
+
+    pq.write_table(pq.read_table(f"{sf001}/crime_reports.parquet").slice(700, 900), tmp_path / "part.parquet")
+    url, props = f"jdbc:derby:{tmp_path}/db;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    first = load_star_jdbc(spark, StarBuild(spark, str(tmp_path / "part.parquet")).loaded, url, props)
+    whole = star_build(spark, sf001).loaded
+    second = load_star_jdbc(spark, whole, url, props)
+    assert first["crime"] and second["crime"]
+
+    def cases(star):
+        joined = star["crime"].join(star["victim"], "victim_id", "left").join(star["location"], "location_id", "left")
+        return {r[0]: tuple(r[1:]) for r in joined.select(
+            "case_number", "victim_age", "victim_sex", "victim_descent", "location", "latitude", "longitude").collect()}
+
+    stored = read_star_jdbc(spark, url, props)
+    old = set(cases(StarBuild(spark, str(tmp_path / "part.parquet")).loaded))
+    got, want = cases(stored), cases(whole)
+    assert {k: v for k, v in got.items() if k not in old} == {k: v for k, v in want.items() if k not in old}
+    for name, keys in (("victim", VICTIM_KEYS), ("location", LOCATION_KEYS)):
+        assert stored[name].count() == stored[name].select(*keys).distinct().count()
+
+
 def test_exports_and_daily_run_counts(spark, sf001):
     counts = {r.report_name: r.row_count for r in jobs.export_reports(spark, sf001).collect()}
     for name, n in counts.items():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter import jobs
 from blotter.plans.reference_sql import STREAM_FEED_INGEST_SQL
+from blotter.plans.feed import apply_feed, clean_feed_rows
 from blotter.plans.store import StarStore
 from blotter.plans.build import StarBuild
 from blotter.schemas import RAW_COLUMNS
@@ -86,6 +87,48 @@ def test_incremental_load_resumes_and_reruns_change_nothing(spark, sf001):
         as_bag(tuple(r) for r in full.table("crime").drop("_ord").collect())
 
 
+def test_store_resumes_after_a_stop_at_any_table(spark, sf001, monkeypatch):
+    """A two-day batch that stops while writing, then the days one by one: as if it had never stopped."""
+    feed = read_report_feed(spark, table_path(sf001, "report_feed"))
+    days = [r[0] for r in feed.select("feed_date").distinct().orderBy("feed_date").limit(2).collect()]
+    two = feed.where(F.col("feed_date").isin(days))
+    whole = _store(spark, sf001)
+    whole.load_feed(two)
+    store = _store(spark, sf001)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    new = apply_feed(store.tables(), two)
+    with pytest.raises(KeyError):  # the facts are missing, so the batch stops after its seven dimensions
+        store._add({name: table for name, table in new.items() if name != "crime"}, days)
+    with monkeypatch.context() as patch:  # stops after the last table, before the batch is listed
+        patch.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(RuntimeError):
+            store._add(new, days)
+    assert store.loaded_days() == []
+    assert store.load_feed(two) == days
+    for table in ["crime", "victim", "location", "crime_code", "weapon"]:
+        assert as_bag(tuple(r) for r in store.table(table).collect()) == \
+            as_bag(tuple(r) for r in whole.table(table).collect()), table
+    # First rows of new cases, by an independent reading of the cleaned days.
+    known = {r[0] for r in jobs.load_star_schema(spark, sf001).select("case_number").collect()}
+    added = {r[0] for r in store.table("crime").select("case_number").collect()} - known
+    delivered = {r[0] for r in clean_feed_rows(two).select("case_number").collect()}
+    assert added == delivered - known
+
+
+def test_streams_without_a_new_case_give_no_rows(spark, sf001, tmp_path):
+    feed = pq.read_table(f"{sf001}/report_feed.parquet")
+    pq.write_table(feed.slice(0, 0), tmp_path / "report_feed.parquet")
+    for name in ("crime_reports", "offence_rules"):
+        pq.write_table(pq.read_table(f"{sf001}/{name}.parquet"), tmp_path / f"{name}.parquet")
+    for job in (jobs.stream_feed_ingest, jobs.stream_daily_area_counts, jobs.stream_late_reports,
+                jobs.stream_quarantine_feed):
+        empty, full = job(spark, str(tmp_path)), job(spark, sf001)
+        assert empty.count() == 0 and empty.dtypes == full.dtypes
+
+
 def _split_feed_by_day(sf_dir: str) -> str:
     """Copy the feed into one file per delivery day, so a stream sees several files."""
     folder = tempfile.mkdtemp(prefix="feed-days-", dir="/tmp")

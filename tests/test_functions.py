@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from blotter.functions import (
-    category_expression,
+    classify_values,
     coerce_date,
     coerce_time,
     hhmm_to_time,
@@ -15,6 +15,7 @@ from blotter.functions import (
     keep_allowed,
     letters_only,
     null_nonpositive,
+    ordered_rules,
     parse_report_date,
 )
 from blotter.operators.matrix import complete_matrix
@@ -125,13 +126,14 @@ def test_first_matching_rule_wins_ignoring_case(spark):
              ("daño", "Damage")]
     texts = ["ATTEMPTED ROBBERY", "BURGLARY, ATTEMPTED", "burglary from auto", "PICK-POCKET", "DAÑO A PROPIEDAD",
              "OFFENCE 20", None]
-    got = [r[0] for r in _col(spark, texts, "string").select(category_expression("v", rules)).collect()]
-    assert got == ["Robbery", "Burglary", "Burglary from Vehicle", "Pickpocketing", "Damage", "Other", "Other"]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rules)], "rule_order int, pattern string, label string")
+    got = dict(tuple(r) for r in classify_values(_col(spark, texts, "string"), "v", table).collect())
+    assert [got[t] for t in texts] == [
+        "Robbery", "Burglary", "Burglary from Vehicle", "Pickpocketing", "Damage", "Other", "Other"]
 
 
 def test_rule_table_duplicates_keep_first_position_last_label(spark):
-    from blotter.functions import load_rules
-
     rules = spark.createDataFrame([(1, "A", "first"), (2, "B", "b"), (3, "A", "last")],
                                   "rule_order int, pattern string, label string")
-    assert load_rules(rules) == [("A", "last"), ("B", "b")]
+    got = [(r.pattern, r.label) for r in ordered_rules(rules).orderBy("position").collect()]
+    assert got == [("A", "last"), ("B", "b")]
