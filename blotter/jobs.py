@@ -325,12 +325,12 @@ def current_case_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_feed_load(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                          days_per_batch: int | None = 7) -> DataFrame:
+                          days_per_batch: int | None = None) -> DataFrame:
     """Load the full extract, then apply the delivery days in order; the final crime table.
 
-    The store lives under ``store_root`` (a new work folder by default).  Pending
-    days are loaded a week at a time, so a stopped run repeats a week at most; any
-    other batch size (None: all pending days at once) gives the same rows.
+    The store lives under ``store_root`` (a new work folder by default).  With
+    ``days_per_batch`` None all pending days are one batch; smaller batches give the
+    same rows and leave less to repeat after a stop, but cost more jobs.
     """
     store = StarStore(spark, store_root or work_path(spark, "store"))
     if not store.exists():

@@ -1,9 +1,7 @@
 """The five SQL reports over the loaded store.
 
 They inner-join the loaded fact to its lookups, keep null group keys as groups
-of their own and have no limit.  ``REPORT_SQL`` holds the same reports as
-Spark SQL text over temporary views named after the star tables; the DataFrame
-versions below are what the jobs run.
+of their own and have no limit.
 """
 
 from __future__ import annotations
