@@ -7,6 +7,7 @@ import math
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter import jobs
 from blotter.plans.analyses import reporting_completeness
@@ -18,9 +19,11 @@ def test_wide_table_from_files_equals_the_direct_one(spark, folder):
     path = str(data_root() / folder)
     saved, direct = jobs.wide_table_from_saved_star(spark, path), jobs.denormalize_wide(spark, path)
     assert saved.dtypes == direct.dtypes
-    # Codes with many labels multiply the rows, so equal rows are counted before they are compared.
-    counted = [df.groupBy(*df.columns).count() for df in (saved, direct)]
-    assert counted[0].exceptAll(counted[1]).isEmpty() and counted[1].exceptAll(counted[0]).isEmpty()
+    # Codes with many labels multiply the rows to millions, so the two are compared by row count and sum of row hashes.
+    digest = lambda df: df.select(
+        F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns]).cast("decimal(38,0)").alias("h")).agg(
+        F.count("h"), F.sum("h")).first()
+    assert digest(saved) == digest(direct)
 
 
 def test_density_of_mean_ages_per_sex(spark, sf001):
