@@ -139,6 +139,22 @@ def test_word_counts_and_scores(docs, rows, none):
     assert language_model.score_texts(none, "text", none["doc_id"] > 0, ["doc_id"]).count() == 0
 
 
+def test_rare_words_have_classes(spark):
+    rnd = random.Random(4)
+    things, acts = [[f"{kind}{i}" for i in range(150)] for kind in ("thing", "act")]
+    # Made-up phrases: things stand after "the", acts after "to"; the first ten of each are frequent.
+    texts = [f"the {rnd.choice(things[:10] * 30 + things)} wants to {rnd.choice(acts[:10] * 30 + acts)}" for _ in range(6000)]
+    texts += [f"the {a} wants to {b}" for a, b in zip(things, acts)]
+    pairs = list(zip(things[100:], acts[100:]))
+    asked = [f"the {a} wants to {b}" for a, b in pairs] + [f"the {b} wants to {a}" for a, b in pairs]
+    docs = spark.createDataFrame(list(enumerate([*asked, *texts])), "doc_id long, text string")
+    for frequent_words in (30, 1000):
+        got = language_model.score_texts(docs, "text", docs["doc_id"] >= len(asked), ["doc_id"], classed_words=23,
+                                         frequent_words=frequent_words).where(f"doc_id < {len(asked)}").collect()
+        score = {r["doc_id"]: r["score"] for r in got}
+        assert all(score[i] > score[i + len(pairs)] + 1 for i in range(len(pairs)))
+
+
 def test_toxic_texts_are_found(spark, none):
     rnd = random.Random(3)
     plain, rude = [f"w{i}" for i in range(200)], ["vokka", "brelt"]  # made-up insults
