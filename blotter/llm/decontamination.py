@@ -1,7 +1,7 @@
 """Benchmark passages in training texts, also reworded ones, by latent semantic retrieval.
 
-1. Every text is cut into blocks of ``BLOCK_WORDS`` words.  An item is searched by its
-   ``KEY_WORDS`` words that occur in the fewest blocks of all texts, weighted by TF-IDF.
+1. Every text is cut into blocks of ``BLOCK_WORDS`` words.  Blocks and items are vectors
+   of all words that the benchmark's items hold, weighted by TF-IDF.
 2. A randomised SVD gives the directions in which the blocks vary most: each task
    multiplies its blocks with random test vectors and back, Spark sums the
    products per word, and only that words-by-``DIRECTIONS`` table is decomposed.
@@ -25,10 +25,9 @@ from blotter.llm.text import fresh_name, hashed_words, map_texts, text_slices, u
 from blotter.sources.tables import table_path
 
 BLOCK_WORDS = 16
-KEY_WORDS = 8
 DIRECTIONS = 96
 ITEMS_AT_ONCE = 2000
-MIN_COSINE = 0.5
+MIN_COSINE = 0.4
 MIN_SHARE = 0.8
 ANSWER_WORDS = 8
 MIN_ANSWER_SHARE = 0.5
@@ -96,12 +95,6 @@ def block_frequencies(docs: DataFrame, text_col: str, vocabulary: Vocabulary) ->
     return sums[1:], int(sums[0])
 
 
-def key_words(vocabulary: Vocabulary, held: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """The numbers of each item's ``KEY_WORDS`` rarest words, together and ascending."""
-    found = [np.unique(vocabulary.known(hashed_words([t.lower()])[0])[1]) for t in texts]
-    return np.unique(np.concatenate([n[np.argsort(held[n], kind="stable")[:KEY_WORDS]] for n in found]))
-
-
 def latent_directions(docs: DataFrame, text_col: str, vocabulary: Vocabulary, idf: np.ndarray) -> np.ndarray:
     """Latent coordinates of one occurrence of each word: a randomised SVD of all blocks."""
     size = len(vocabulary.hashes)
@@ -171,10 +164,21 @@ def _matcher(vocabulary: Vocabulary, latent: np.ndarray, items: list[tuple[int,
             sizes.setdefault(blocks, []).append((vector / np.linalg.norm(vector), item_id, len(words), _masks(words),
                                                  words[-ANSWER_WORDS:]))
     queries = {n: np.array([x[0] for x in group], np.float32).T for n, group in sizes.items()}
+    # A bit per item and known word, whether the item has it; no item has the last, which is for all other words.
+    unknown = len(vocabulary.hashes)
+    holds = {n: np.zeros((len(group), unknown // 8 + 1), np.uint8) for n, group in sizes.items()}
+    for n, group in sizes.items():
+        for row, item in zip(holds[n], group):
+            number = np.searchsorted(vocabulary.hashes, np.array([*item[3]], np.uint64))
+            np.bitwise_or.at(row, number >> 3, (1 << (number & 7)).astype(np.uint8))
+    least = {n: np.array([MIN_SHARE * x[2] for x in group]) for n, group in sizes.items()}
 
     def match(texts):
         words, block, owner, start = text_blocks(texts)
         at, number = vocabulary.known(words)
+        numbers = np.full(len(words), unknown)
+        numbers[at] = number
+        starts = np.append(start, len(words))
         single = _sum_rows(latent[number], block[at], len(owner))
         best: dict[tuple[int, int], tuple[float, float]] = {}
         window = single.copy()
@@ -188,20 +192,25 @@ def _matcher(vocabulary: Vocabulary, latent: np.ndarray, items: list[tuple[int,
             length = np.linalg.norm(window, axis=1)
             some = np.flatnonzero(length > 1e-6)
             cosine = window[some] @ queries[blocks] / length[some, None]
-            for row, q in zip(*np.nonzero(cosine >= MIN_COSINE)):
-                b = int(some[row])
+            row, query = np.nonzero(cosine >= MIN_COSINE)
+            near = some[row]
+            # One block more on either side, within the same text.
+            begin = starts[near - ((near > 0) & (owner[near - 1] == owner[near]))]
+            end = starts[np.minimum(near + blocks + 1, last[near])]
+            place = begin[:, None] + np.arange((blocks + 2) * BLOCK_WORDS)
+            word = numbers[np.minimum(place, len(words) - 1)]
+            shared = (holds[blocks][query[:, None], word >> 3] >> (word & 7) & 1) * (place < end[:, None])
+            for i in np.flatnonzero(shared.sum(1) >= least[blocks][query]):
+                b, q = int(near[i]), int(query[i])
                 _, item_id, size, masks, answer = sizes[blocks][q]
-                # One block more on either side, within the same text.
-                begin = b - 1 if b and owner[b - 1] == owner[b] else b
-                end = min(b + blocks + 1, last[b])
-                found = words[start[begin]:start[end] if end < len(start) else len(words)].tolist()
+                found = words[begin[i]:end[i]].tolist()
                 if _possible_length(masks, found) < MIN_SHARE * size:
                     continue
                 share = _common_length(masks, size, found) / size
                 if share >= MIN_SHARE and _common_length(_masks(answer), len(answer), found) >= \
                         MIN_ANSWER_SHARE * len(answer):
                     key = (int(owner[b]), item_id)
-                    best[key] = max(best.get(key, (0.0, 0.0)), (share, float(cosine[row, q])))
+                    best[key] = max(best.get(key, (0.0, 0.0)), (share, float(cosine[row[i], q])))
         out: list[list[dict]] = [[] for _ in texts]
         for (text, item_id), (share, cosine) in sorted(best.items()):
             out[text].append({"item_id": item_id, "share": share, "cosine": cosine})
@@ -230,9 +239,7 @@ def find_benchmark_items(docs: DataFrame, text_col: str, benchmark: DataFrame, i
             vocabulary = Vocabulary(hashed_words([t.lower() for _, t in group])[0])
             if len(vocabulary.hashes):
                 held, total = block_frequencies(docs, text_col, vocabulary)
-                key = key_words(vocabulary, held, [t for _, t in group])
-                vocabulary = Vocabulary(vocabulary.hashes[key])
-                idf = (np.log((total + 1) / (held[key] + 1)) + 1e-3) ** 2
+                idf = np.log((total + 1) / (held + 1)) + 1e-3
                 latent = latent_directions(docs, text_col, vocabulary, idf)
                 work = map_texts(work, "_text", work.columns, [StructField("_new", MATCHES)], None,
                                  lambda v=vocabulary, m=latent, g=group: _matcher(v, m, g))

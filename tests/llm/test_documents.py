@@ -197,6 +197,24 @@ def test_benchmark_items_are_found(spark, docs, none):
         assert empty.where("size(matches) > 0").count() == 0
 
 
+def test_benchmark_items_without_their_rarest_words_are_found(spark):
+    rnd = random.Random(6)
+    common = [f"c{i}" for i in range(400)]
+    texts, items = [rnd.choices(common, k=300) for _ in range(80)], []
+    for k in range(10):
+        item = rnd.sample(common, 50)
+        reworded = list(item)
+        for i in range(8):
+            item[6 * i], reworded[6 * i] = f"rare{k}x{i}", f"new{k}x{i}"
+        texts[k][100:100] = reworded
+        texts[40 + k] += item[:48:6]
+        items.append((k, " ".join(item)))
+    corpus = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.find_benchmark_items(corpus, "text", spark.createDataFrame(items, "item_id long, text string"),
+                                                 "item_id", "text", ["doc_id"]).collect()
+    assert {(r["doc_id"], m["item_id"]) for r in found for m in r["matches"]} == {(k, k) for k in range(10)}
+
+
 def test_tokens_equal_the_tokenizers_library(docs, rows, none):
     from tokenizers import Tokenizer
 
