@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 1 << 18
+PART_BYTES = 1 << 20
 # Space and the control characters from tab to carriage return.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # The same and all other ASCII characters but letters and digits.
@@ -103,22 +104,44 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def hashed_words(texts: list[bytes], breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word, in order; position of each text's first word, and the word count last).
+def located_words(data: bytes, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end) of every word in ``data``; ``breaks`` says for each byte whether it separates words.
 
-    ``breaks`` says for each byte whether it separates words.
+    Long data are hashed in parts cut between words, so memory does not follow their length.
     """
-    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+    found, at = [], 0
+    while at < len(data):
+        stop = min(at + PART_BYTES, len(data))
+        while stop < len(data) and not breaks[data[stop]]:
+            stop += 1
+        hashes, starts, ends = _words_of_part(np.frombuffer(data, np.uint8, stop - at, at), breaks)
+        found.append((hashes, starts + at, ends + at))
+        at = stop
+    if len(found) == 1:
+        return found[0]
+    empty = [np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)]
+    return tuple(np.concatenate(own) for own in zip(empty, *found))
+
+
+def _words_of_part(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     size = 1 << max(SLICE_BYTES.bit_length(), int(len(data)).bit_length())
     power, inverse = _powers(size)
-    gap = breaks[data]
+    gap = np.concatenate([breaks[data], [True]])
     edge = np.flatnonzero(gap[1:] != gap[:-1]) + 1
     if not gap[0]:
         edge = np.concatenate([[0], edge])
     starts, ends = edge[0::2], edge[1::2]
     total = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)])
     before = np.where(starts > 0, total[starts - 1], np.uint64(0))
-    hashes = mix((total[ends - 1] - before) * inverse[starts])
+    return mix((total[ends - 1] - before) * inverse[starts]), starts, ends
+
+
+def hashed_words(texts: list[bytes], breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word, in order; position of each text's first word, and the word count last).
+
+    ``breaks`` says for each byte whether it separates words.
+    """
+    hashes, starts, _ = located_words(b" ".join(texts) + b" ", breaks)
     first = np.cumsum([0] + [len(t) + 1 for t in texts])
     return hashes, np.searchsorted(starts, first)
 
