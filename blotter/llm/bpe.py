@@ -1,17 +1,19 @@
 """Byte-level BPE encoding and decoding with a pair occurrence index.
 
-Texts are split into pieces by the tokenizer's pattern.  The pieces a task has
-not met yet are encoded together: every neighbouring pair of symbols is mapped
-to all its positions, and the pairs' merges are applied in ascending rank, each
-at all its positions at once; only the lists of the pairs beside a merge change.
-The first ``REMEMBERED`` pieces a worker meets, among them all frequent ones, keep
-their ids in its memory; later ones are forgotten after their slice of texts.
+Texts are split into pieces by the tokenizer's pattern, and a task numbers the
+different pieces it meets.  Those new in a large batch of its texts are encoded together:
+every neighbouring pair of symbols is mapped to all its positions, and the pairs'
+merges are applied in ascending rank, each at all its positions at once; only the
+lists of the pairs beside a merge change.  A worker that has met more than
+``REMEMBERED`` pieces starts over, so its memory stays bounded.
 """
 
 from __future__ import annotations
 
+import collections
 import functools
 import heapq
+import itertools
 import json
 import os
 
@@ -24,7 +26,10 @@ from pyspark.sql.types import BinaryType, StringType, StructField
 from blotter.llm.text import fresh_name, map_texts
 from blotter.sources.tables import table_path
 
-REMEMBERED = 150_000
+REMEMBERED = 600_000
+BYTES_AT_ONCE = 1 << 24
+# The merges of so many first ranks have long lists of positions and are applied with arrays.
+FREQUENT = 1 << 14
 # Contractions, letters, numbers and other signs with one leading space, and runs of white space.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -41,6 +46,12 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs ``values[start:start + length]``, one after another."""
+    ends = np.cumsum(lengths)
+    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class BytePairCoder:
     """Ids of texts and texts of ids, for a byte-level BPE definition in the tokenizers library's JSON form."""
 
@@ -49,28 +60,84 @@ class BytePairCoder:
         vocabulary = parts["model"]["vocab"]
         characters = byte_characters()
         byte_of = {c: i for i, c in enumerate(characters)}
-        self.first = [vocabulary.get(c, -1) for c in characters]
+        self.first = np.array([vocabulary.get(c, -1) for c in characters])
         if -1 in self.first:
             raise ValueError("not a byte-level vocabulary: some bytes have no token")
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, merge in enumerate(parts["model"]["merges"]):
             a, b = merge.split(" ") if isinstance(merge, str) else merge
             self.merges.setdefault((vocabulary[a], vocabulary[b]), (rank, vocabulary[a + b]))
+        # The same merges by rank, and a sorted list of their pairs to look up many at once.
+        self.by_rank = {rank: (*pair, merged) for pair, (rank, merged) in self.merges.items()}
+        pairs = np.array([(a << 32 | b, rank) for (a, b), (rank, _) in self.merges.items()] + [(1 << 62, -1)])
+        self.pairs, self.ranks = pairs[np.argsort(pairs[:, 0])].T.copy()
         self.added = {t["content"]: t["id"] for t in parts.get("added_tokens") or []}
-        self.bytes_of = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
-        self.bytes_of.update({i: t.encode() for t, i in self.added.items()})
+        bytes_of = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
+        bytes_of.update({i: t.encode() for t, i in self.added.items()})
+        spelled = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]
+        self.spelling = np.frombuffer(b"".join(spelled), np.uint8)
+        self.spelled_length = np.array([len(t) for t in spelled])
+        self.spelled_from = np.cumsum(self.spelled_length) - self.spelled_length
         longest = sorted(self.added, key=len, reverse=True)
         self.split = regex.compile("(" + "|".join(map(regex.escape, longest)) + ")") if longest else None
-        self.known: dict[str, bytes] = {}
-
-    def merge_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """The ids of each piece, by one pair occurrence index over all of them."""
-        symbols: list[int] = []
-        starts = []
-        for piece in pieces:
-            starts.append(len(symbols))
-            symbols.extend([self.first[b] for b in piece.encode()])
-            symbols.append(-1)  # no pair crosses a piece's end
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known pieces: a piece's number is its place in the order they were met."""
+        self.number = collections.defaultdict(itertools.count().__next__)
+        self.ids, self.length = np.empty(0, "<u4"), np.empty(0, np.int64)
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of every pair's merge, -1 for none."""
+        wanted = left << 32 | right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where((self.pairs[at] == wanted) & (left >= 0), self.ranks[at], -1)
+
+    def merge_frequent(self, symbols: np.ndarray) -> np.ndarray:
+        """Apply the merges of the first ranks, each at all its positions at once.
+
+        ``symbols`` begins and ends with -1, which belongs to no pair.
+        """
+        following = np.arange(1, len(symbols) + 1)
+        previous = np.arange(-1, len(symbols))
+        ranks = self.ranks_of(symbols[:-1], symbols[1:])
+        at = np.flatnonzero((ranks >= 0) & (ranks < FREQUENT))
+        at = at[np.argsort(ranks[at], kind="stable")]
+        index = np.split(at, np.cumsum(np.bincount(ranks[at], minlength=FREQUENT))[:-1])
+        added = [[] for _ in index]
+        for rank, at in enumerate(index):
+            if not len(at) and not added[rank]:
+                continue
+            a, b, merged = self.by_rank[rank]
+            at = np.concatenate([at, np.array(added[rank], np.int64)])
+            at = at[(symbols[at] == a) & (symbols[following[at]] == b)]
+            if a == b:
+                at, free = np.sort(at), -1
+                alone = []
+                for p, after in zip(at.tolist(), following[at].tolist()):
+                    if p != free:  # in a run of equal symbols, the one before has not taken this one
+                        alone.append(p)
+                        free = after
+                at = np.array(alone, np.int64)
+            after = following[at]
+            beyond = following[after]
+            symbols[at], symbols[after] = merged, -2
+            following[at], previous[beyond] = beyond, at
+            new = np.concatenate([previous[at], at])
+            ranks = self.ranks_of(symbols[new], symbols[following[new]])
+            active = (ranks > rank) & (ranks < FREQUENT)
+            for p, r in zip(new[active].tolist(), ranks[active].tolist()):
+                added[r].append(p)
+        return symbols[symbols != -2]
+
+    def merge_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all pieces, number of ids of each), by one pair occurrence index over all of them."""
+        raw = [piece.encode() for piece in pieces]
+        data = np.frombuffer(b"\0" + b"\0".join(raw) + b"\0", np.uint8)
+        ends = np.cumsum([0] + [len(r) + 1 for r in raw])
+        every = self.first[data]
+        every[ends] = -1  # no pair crosses a piece's end
+        symbols = self.merge_frequent(every).tolist()
         following = list(range(1, len(symbols) + 1))
         previous = list(range(-1, len(symbols) - 1))
         merges = self.merges
@@ -89,38 +156,47 @@ class BytePairCoder:
                     continue  # another merge has used one of the two
                 symbols[at], symbols[after] = merged, -2
                 following[at] = beyond = following[after]
-                previous[beyond] = at
-                before = previous[at]
-                for start, new in ((before, (symbols[before] if before >= 0 else -1, merged)),
-                                   (at, (merged, symbols[beyond]))):
+                before, previous[beyond] = previous[at], at
+                for start, new in ((before, (symbols[before], merged)), (at, (merged, symbols[beyond]))):
                     if new in merges:
                         if new in index:
                             index[new].append(start)
                         else:
                             index[new] = [start]
                             heapq.heappush(active, (merges[new][0], new))
-        ends = starts[1:] + [len(symbols)]
-        return [[s for s in symbols[a:b] if s >= 0] for a, b in zip(starts, ends)]
+        left = np.array(symbols)
+        left = left[left != -2]
+        return left[left >= 0].astype("<u4"), np.diff(np.flatnonzero(left == -1)) - 1
+
+    def numbers(self, text: str) -> list[int]:
+        """The number of each piece of a text; an added token is a piece of its own kind."""
+        number, parts = self.number, self.split.split(text) if self.split else [text]
+        out = []
+        for i, part in enumerate(parts):
+            out += [number[part,]] if i % 2 else map(number.__getitem__, PIECES.findall(part))
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        parts = [self.split.split(t) if self.split else [t] for t in texts]
-        pieces = [[PIECES.findall(part) if i % 2 == 0 else [part] for i, part in enumerate(own)] for own in parts]
-        new = list({p for own in pieces for i, part in enumerate(own) if i % 2 == 0 for p in part} - self.known.keys())
-        full = len(self.known) >= REMEMBERED
-        for piece, ids in zip(new, self.merge_pieces(new)):
-            self.known[piece] = np.array(ids, "<u4").tobytes()
-        added = {t: np.array([i], "<u4").tobytes() for t, i in self.added.items()}
-        out = [b"".join([ids for i, part in enumerate(own) for ids in map((added if i % 2 else self.known).get, part)])
-               for own in pieces]
-        if full:
-            for piece in new:
-                del self.known[piece]
-        return out
+        if len(self.number) > REMEMBERED:
+            self.forget()
+        own = [np.array(self.numbers(text), np.int64) for text in texts]
+        new = list(itertools.islice(self.number, len(self.length), None))
+        if new:
+            # An added token has no merges: its piece is empty here, and its id is put in its place.
+            ids, length = self.merge_pieces(["" if isinstance(piece, tuple) else piece for piece in new])
+            for i, piece in enumerate(new):
+                if isinstance(piece, tuple):
+                    ids = np.insert(ids, length[:i].sum(), self.added[piece[0]])
+                    length[i] = 1
+            self.ids, self.length = np.concatenate([self.ids, ids]), np.concatenate([self.length, length])
+        start = np.cumsum(self.length) - self.length
+        return [gather(self.ids, start[n], self.length[n]).astype("<u4").tobytes() for n in own]
 
     def decode(self, ids: bytes) -> str:
         """The text of ids in the form ``encode`` returns; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        n = np.frombuffer(ids, "<u4")
+        return gather(self.spelling, self.spelled_from[n], self.spelled_length[n]).tobytes().decode("utf-8", "replace")
 
 
 @functools.lru_cache(maxsize=1)
@@ -148,7 +224,7 @@ def encode_texts(df: DataFrame, text_col: str, tokenizer_file: str, keep: list[s
         return work
 
     return map_texts(df, text_col, keep, [StructField(ids, BinaryType()), StructField(decoded, StringType())],
-                     None, prepare)
+                     None, prepare, BYTES_AT_ONCE)
 
 
 def default_tokenizer() -> str:

@@ -98,7 +98,7 @@ def by_language(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tup
 
 
 def scan_shard(shard: DataFrame, now, before, longest: int) -> DataFrame:
-    """(length, key, n) of the phrases active by the set of bits ``now`` whose cycle had not begun by ``before``.
+    """(length, key, n), in parts, of the phrases active by the set of bits ``now`` whose cycle had not begun by ``before``.
 
     Both are broadcast sets; ``before`` is None in the first cycle, when single words count too.
     """
@@ -122,8 +122,7 @@ def scan_shard(shard: DataFrame, now, before, longest: int) -> DataFrame:
                     yield counted(length)
         yield from (counted(length) for length in range(1, longest + 1) if waiting[length - 1])
 
-    return shard.select("text", "lang").mapInArrow(count, "length byte, key long, n long") \
-        .groupBy("length", "key").agg(F.sum("n").alias("n"))
+    return shard.select("text", "lang").mapInArrow(count, "length byte, key long, n long")
 
 
 def frequent_keys(shards: list[DataFrame], text_bytes: int, support: int, longest: int) -> np.ndarray:
@@ -140,9 +139,9 @@ def frequent_keys(shards: list[DataFrame], text_bytes: int, support: int, longes
         if totals is not None:
             # A phrase first met a cycle ago has been counted in all shards: it stays only if frequent.
             open_or_frequent = (F.col("n") >= support) | (F.col("since") + len(shards) > scan)
-            found = totals.where(open_or_frequent).unionAll(found).groupBy("length", "key").agg(
-                F.sum("n").alias("n"), F.min("since").alias("since"))
-        totals = materialize(found, "phrase-counts")
+            found = totals.where(open_or_frequent).unionAll(found)
+        totals = materialize(found.groupBy("length", "key").agg(F.sum("n").alias("n"), F.min("since").alias("since")),
+                             "phrase-counts")
         reached.append(reached[-1] | set_of_bits(totals.where((F.col("n") >= support) & (F.col("length") < longest)), size))
         now.destroy()
         if before:

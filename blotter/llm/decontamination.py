@@ -16,6 +16,8 @@ items, so what a task holds of it stays bounded.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -232,7 +234,7 @@ def find_benchmark_items(docs: DataFrame, text_col: str, benchmark: DataFrame, i
     work = docs.select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(keep)], F.col(text_col).alias("_text"))
     work = work.withColumn("_found", F.lit(None).cast(MATCHES))
     group: list[tuple[int, bytes]] = []
-    for row in [*rows, None]:
+    for row in itertools.chain(rows, [None]):
         if row is not None:
             group.append(row)
         if group and (row is None or len(group) == ITEMS_AT_ONCE):

@@ -95,7 +95,7 @@ def mark_copies(df: DataFrame, id_col: str, text_col: str, keep: list[str] | Non
                 count, top = count + 1, own
             pieces.append(kept.slice(start))
             if waiting:
-                yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+                yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
                 waiting = []
         if count:
             yield from closed(True)

@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -346,7 +347,7 @@ def score_texts(df: DataFrame, text_col: str, learn: Column, keep: list[str], cl
         spark.createDataFrame(first, "word long, kind long, count long")), "word-classes")
 
     inside = words.where(F.col("kind") < CLASSES)
-    top = inside.orderBy(F.desc("count"), "word").limit(frequent_words).toPandas()
+    top = most_frequent(inside, frequent_words)
     # The end of a text comes after the frequent words, and all other words last.
     times = np.concatenate([top["count"].to_numpy(np.int64), [bigrams[:, len(classed) - 1].sum(), 0]])
     shared = spark.sparkContext.broadcast((
@@ -399,6 +400,18 @@ def score_texts(df: DataFrame, text_col: str, learn: Column, keep: list[str], cl
         (F.col("base") + F.col("fit")).alias("score"))
 
 
+def most_frequent(words: DataFrame, size: int) -> pd.DataFrame:
+    """The words with the highest counts, at most ``size``; words with the same count come all or not at all.
+
+    The least count is found from how many words have each, so no task or driver gets
+    more than ``size`` words.  A corpus has few different counts: n of them need n * n / 2 tokens.
+    """
+    having = words.groupBy("count").agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("count", ascending=False)
+    fitting = having["count"][having["words"].cumsum() <= size]
+    least = int(fitting.min()) if len(fitting) else np.iinfo(np.int64).max
+    return words.where(F.col("count") >= least).toPandas()
+
+
 def held_out(id_col: str) -> Column:
     """Whether an id is kept from learning: a seventh of all ids, by their checksum."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % 7 == 2

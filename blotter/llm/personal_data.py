@@ -87,7 +87,7 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of every strict match that passes its check, by kind and start."""
     found = [(0, a, b) for a, b in email_spans(text)] if "@" in text else []
     found += [(1, m.start(), m.end()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split("."))]
+              if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m.group().split(".")))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13:
             number = digits(m.group())
@@ -204,12 +204,15 @@ def find_personal_data(df: DataFrame, text_col: str, keep: list[str]) -> DataFra
                                     [StructField("strict", SPANS), StructField("loose", CANDIDATES)], _scan), "spans")
     accepted = accepted_votes(scanned.select(F.explode("loose").alias("s")).groupBy("s.kind", "s.votes").count())
     codes = F.array(*[F.lit(k * 3 ** LABELERS + v) for k, v in accepted]).cast("array<int>")
-    clear = lambda s: ~F.exists("strict", lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
+    overlap = lambda s, t: (t["start"] < s["end"]) & (s["start"] < t["end"])
+    free = scanned.withColumn("free", F.filter("loose", lambda s: F.array_contains(
+        codes, s["kind"] * 3 ** LABELERS + s["votes"]) & ~F.exists("strict", lambda t: overlap(s, t))))
+    # Of two additions that overlap, the one of the kind listed first stays.
     new = F.transform(
-        F.filter("loose", lambda s: F.array_contains(codes, s["kind"] * 3 ** LABELERS + s["votes"]) & clear(s)),
+        F.filter("free", lambda s: ~F.exists("free", lambda t: (t["kind"] < s["kind"]) & overlap(s, t))),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return scanned.select(*[F.col(f"_c{i}").alias(c) for i, c in enumerate(keep)], F.col("strict").alias("base_spans"),
-                          F.array_sort(F.concat("strict", new)).alias("all_spans"))
+    return free.select(*[F.col(f"_c{i}").alias(c) for i, c in enumerate(keep)], F.col("strict").alias("base_spans"),
+                       F.array_sort(F.concat("strict", new)).alias("all_spans"))
 
 
 def _listed(spans: str) -> F.Column:
@@ -217,10 +220,14 @@ def _listed(spans: str) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def spans_of_kind(spans: str, kind: int) -> F.Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: strict spans per kind, their digest, and all spans."""
     found = find_personal_data(spark.read.parquet(table_path(data_dir, "documents")), "text", ["doc_id"])
-    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+    counts = [spans_of_kind("base_spans", kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed("base_spans"), 256).alias("base_sha256"),
                         _listed("all_spans").alias("spans"))

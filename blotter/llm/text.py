@@ -58,11 +58,13 @@ def text_slices(texts: list[bytes], size: int = SLICE_BYTES) -> Iterator[tuple[i
 
 def map_texts(df: DataFrame, text_col: str, keep: Iterable[str], fields: list[StructField],
               compute: Callable[[list[bytes]], list[Iterable]],
-              prepare: Callable[[], Callable[[list[bytes]], list[Iterable]]] | None = None) -> DataFrame:
+              prepare: Callable[[], Callable[[list[bytes]], list[Iterable]]] | None = None,
+              size: int = SLICE_BYTES) -> DataFrame:
     """The ``keep`` columns as they are, followed by ``fields`` computed from each whole text.
 
     ``compute`` gets the texts of a slice and returns one sequence per field.
-    ``prepare``, if given, makes that function once per task instead.
+    ``prepare``, if given, makes that function once per task instead.  A slice has
+    about ``size`` bytes.
     """
     keep = list(keep)
     source = df.select(F.col(text_col).cast("string").alias(fresh_name(df, "_text")), *keep)
@@ -75,7 +77,7 @@ def map_texts(df: DataFrame, text_col: str, keep: Iterable[str], fields: list[St
         arrow = to_arrow_schema(schema)
         for batch in batches:
             texts = utf8(batch.column(0))
-            for a, b in text_slices(texts):
+            for a, b in text_slices(texts, size):
                 made = work(texts[a:b])
                 kept = [batch.column(i + 1).slice(a, b - a) for i in range(len(keep))]
                 new = [pa.array(v, type=arrow.field(len(keep) + i).type) for i, v in enumerate(made)]

@@ -85,8 +85,13 @@ def train_toxicity(texts: DataFrame, labels: DataFrame, id_col: str, text_col: s
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).where(
         F.col("_id").isNotNull() & F.col("_label").isin(0, 1)).groupBy("_id").agg(F.max("_label").alias("_label"))
-    chosen = [known.where(F.col("_label") == k).orderBy(F.xxhash64("_id"), "_id").limit(max_rows_per_label)
-              for k in (0, 1)]
+    sizes = dict(known.groupBy("_label").count().collect())
+    chosen = []
+    for k in (0, 1):
+        # Twice the wanted rows by their hash are left to sort, however many labels there are.
+        share = min((2 * max_rows_per_label + 100) / max(sizes.get(k, 0), 1), 1)
+        near = F.xxhash64("_id") <= F.lit(min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1))
+        chosen.append(known.where((F.col("_label") == k) & near).orderBy(F.xxhash64("_id"), "_id").limit(max_rows_per_label))
     # At most 2 * max_rows_per_label ids and labels: small enough for every task.
     sample = F.broadcast(materialize(chosen[0].unionByName(chosen[1]), "labelled"))
     rows = texts.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_t")).join(sample, "_id")

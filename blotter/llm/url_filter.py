@@ -19,7 +19,7 @@ from blotter.sources.tables import table_path
 # Verdict, host and path of each rule; a rule also holds for all subdomains of its host.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
          ("allow", "org", "/fr/"))
-# Hand-labelled URLs: places that sell bets, adult content or pills, and ordinary sites.
+# Hand-labelled URLs: places that sell bets, adult content or pills, advertising trackers and link spam, and ordinary sites.
 BLOCKED_URLS = (
     "https://casino-royal.example.com/en/120", "http://best-casino.example.org/play/44.html",
     "https://www.casino-bonus.example.com/de/9", "http://casino-win.example.org/fr/310/",
@@ -31,6 +31,9 @@ BLOCKED_URLS = (
     "https://lucky-casino.example.com/es/8", "http://online-casino.example.org/en/73", "http://bets-now.example.org/de/5",
     "https://slots-win.example.com/de/415/", "http://cheap-pills.example.org/en/630",
     "https://free-pills.example.com/fr/12.html", "http://xxx-cams.example.org/en/7708",
+    "http://m.ads-track.example.com/fr/903", "https://ads-click.example.org/en/12", "http://track-click.example.org/es/4",
+    "https://www.ads-server.example.com/de/66", "http://www.spam-farm.example.com/de/77",
+    "https://spam-links.example.org/fr/310", "http://link-farm.example.com/en/5", "https://spam-blog.example.org/es/81",
 )
 ALLOWED_URLS = (
     "https://www.example.com/en/120", "http://www.example.org/de/44.html", "https://blog.example.com/fr/310/",
@@ -47,6 +50,7 @@ ALLOWED_URLS = (
     "http://www.history.example.org/en/870.html", "https://www.kitchen.example.com/fr/54", "http://www.example.com/es/3",
     "https://m.theatre.example.org/de/19", "http://m.example.com/fr/702/", "https://blog.example.org/es/8.html",
     "http://www.example.org/en/46", "https://www.example.com/fr/11/", "https://m.trains.example.org/fr/5",
+    "https://farm-shop.example.org/en/20", "http://race-track.example.com/fr/8", "https://www.linked-data.example.org/en/3",
 )
 GRAM_LENGTHS = (3, 4, 5)
 BUCKETS = 4096
@@ -72,16 +76,18 @@ def rule_of(host: Column, path: Column, rules=RULES) -> Column:
                F.struct(F.lit(v).alias("verdict"), F.lit(h + p).alias("rule"))) for v, h, p in longest])
 
 
+def character_grams(text: Column, length: int) -> Column:
+    """Every run of ``length`` characters of ``^text$``; the whole of it if it is shorter."""
+    # All digits count alike: page numbers say nothing.
+    marked = F.concat(F.lit("^"), F.translate(text, "123456789", "000000000"), F.lit("$"))
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - (length - 1), F.lit(1))),
+                       lambda i: F.substring(marked, i, F.lit(length)))
+
+
 def gram_buckets(host: Column, path: Column) -> Column:
     """The buckets of all character n-grams of host and path, each once."""
-    def grams(text: Column, mark: str) -> list[Column]:
-        # All digits count alike: page numbers say nothing.
-        marked = F.concat(F.lit("^"), F.translate(text, "123456789", "000000000"), F.lit("$"))
-        return [F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - (n - 1), F.lit(1))),
-                            lambda i, n=n: F.concat(F.lit(mark), F.substring(marked, i, F.lit(n))))
-                for n in GRAM_LENGTHS]
-
-    every = F.concat(*grams(host, "h"), *grams(path, "p"))
+    every = F.concat(*[F.transform(character_grams(text, n), lambda g: F.concat(F.lit(mark), g))
+                       for text, mark in ((host, "h"), (path, "p")) for n in GRAM_LENGTHS])
     return F.array_distinct(F.transform(every, lambda g: F.pmod(F.xxhash64(g), F.lit(BUCKETS)).cast("int")))
 
 

@@ -186,7 +186,8 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)],
                                                  schema=schema)
 
-    return manifest.select("path").repartition("path").mapInArrow(read, RECORD_FIELDS)
+    # A task per archive: the list of paths is so small that Spark would read them all in one.
+    return manifest.select("path").repartition(max(manifest.count(), 1)).mapInArrow(read, RECORD_FIELDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
