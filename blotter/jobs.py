@@ -26,13 +26,15 @@ from blotter.plans import reports
 from blotter.plans.build import star_build
 from blotter.plans.cleaning import clean_before_imputation
 from blotter.plans.star import drop_internal, lookup_dimensions_long, wide_from_star
+from blotter.plans.exports import ExportRuns
+from blotter.plans.history import CaseHistory
 from blotter.plans.store import StarStore
 from blotter.schemas import CLEAN_COLUMNS, FACT_COLUMNS, WIDE_COLUMNS
 from blotter.session import work_path
 from blotter.sources import csv_files as _csv
 from blotter.sources import lines as _lines
 from blotter.sources.jdbc import load_star_jdbc, read_table
-from blotter.sources.tables import read_report_feed, read_report_lines, read_written, table_path
+from blotter.sources.tables import read_export_lines, read_report_feed, read_report_lines, read_written, table_path
 from blotter.streaming import feed_streams as _fs
 
 
@@ -339,6 +341,31 @@ def incremental_feed_load(spark: SparkSession, data_dir: str, store_root: str |
     return store.table("crime").select(*FACT_COLUMNS)
 
 
+def case_history(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every state each case went through, with its days of validity and the columns that changed.
+
+    The history is kept under ``store_root`` (a new work folder by default); days it has are not applied again.
+    """
+    history = CaseHistory(spark, store_root or work_path(spark, "history"))
+    if not history.exists():
+        history.initialize(star_build(spark, data_dir).raw)
+    history.apply_feed(_feed_rows(spark, data_dir))
+    return history.intervals()
+
+
+# ---- complete exports, day after day ------------------------------------------------
+
+
+def daily_run_from_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the daily job on every complete CSV export in turn; the fate of each export's lines.
+
+    Store, staged tables and reports are kept under ``root`` (a new work folder by
+    default); an export loaded before is not loaded again.
+    """
+    lines = read_export_lines(spark, table_path(data_dir, "export_lines"))
+    return ExportRuns(spark, root or work_path(spark, "exports")).run_all(lines)
+
+
 # ---- streaming over the delivery feed -------------------------------------------
 
 
@@ -407,6 +434,11 @@ def location_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pt.location_hotspot_clusters(star_build(spark, data_dir).clean)
 
 
+def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents that follow an earlier one of the same offence within 200 metres and 14 days."""
+    return _pt.near_repeats(star_build(spark, data_dir).loaded)
+
+
 def weapon_use_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _md.weapon_use_model(star_build(spark, data_dir).clean)
 

@@ -106,11 +106,13 @@ def current_case_snapshot(extract: DataFrame, feed: DataFrame) -> DataFrame:
 # ---- incremental loading ----------------------------------------------------
 
 def clean_feed_rows(feed: DataFrame) -> DataFrame:
-    """Clean feed rows as a batch per delivery day: age modes are taken per day.
+    """Clean feed rows; ``_ord`` is the feed position, so first appearance follows (day, line)."""
+    return clean_days(feed.withColumn(ORD, feed_position()))
 
-    ``_ord`` is the feed position, so first appearance follows (day, line).
-    """
-    rows = feed.withColumn(ORD, feed_position()).select(*RAW_COLUMNS, "feed_date", ORD)
+
+def clean_days(rows: DataFrame) -> DataFrame:
+    """Clean raw rows with ``feed_date`` and ``_ord`` as a batch per day: age modes are taken per day."""
+    rows = rows.select(*RAW_COLUMNS, "feed_date", ORD)
     staged = clean_before_imputation(rows, keep=(ORD, "feed_date"))
     counts = (staged.where(F.col("victim_age").isNotNull() & F.col("crime_code").isNotNull())
               .groupBy("feed_date", "crime_code", "victim_age").agg(F.count(F.lit(1)).alias("_n")))
@@ -133,7 +135,14 @@ def _new_profiles(clean: DataFrame, stored: DataFrame, keys: list[str], id_col:
 
 
 def apply_feed(store: dict[str, DataFrame], feed: DataFrame) -> dict[str, DataFrame]:
-    """New rows for each store table after loading ``feed`` (one or more delivery days, in order).
+    """New rows for each store table after loading ``feed`` (one or more delivery days, in order)."""
+    # The cleaned rows and the new profiles feed all eight tables: write them
+    # once so each table's write starts from finished rows.
+    return apply_clean(store, materialize(clean_feed_rows(feed), "feed_clean"))
+
+
+def apply_clean(store: dict[str, DataFrame], clean: DataFrame) -> dict[str, DataFrame]:
+    """New rows for each store table after loading the written rows ``clean`` of ``clean_days``.
 
     Per day the rows are cleaned with that day's age modes; existing victim and
     location profiles keep their ids and new ones are numbered on from the
@@ -142,9 +151,6 @@ def apply_feed(store: dict[str, DataFrame], feed: DataFrame) -> dict[str, DataFr
     a new case wins and orphan facts are skipped.  Loading several days at once
     gives the same rows as loading them one by one.
     """
-    # The cleaned rows and the new profiles feed all eight tables: write them
-    # once so each table's write starts from finished rows.
-    clean = materialize(clean_feed_rows(feed), "feed_clean")
     new: dict[str, DataFrame] = {}
     for name, keys, id_col in (("victim", VICTIM_KEYS, "victim_id"), ("location", LOCATION_KEYS, "location_id")):
         max_id = store[name].agg(F.max(id_col)).collect()[0][0] or 0

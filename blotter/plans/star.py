@@ -25,6 +25,7 @@ from blotter.schemas import (
     VICTIM_KEYS,
     WIDE_COLUMNS,
 )
+from blotter.session import materialize
 
 ORPHAN_KEY = "orphan_key"
 DUPLICATE_KEY = "duplicate_key"
@@ -134,6 +135,15 @@ def staged_fact(fact_natural: DataFrame) -> DataFrame:
     return fact_natural.select(*FACT_COLUMNS, ORD)
 
 
+def stage_star(clean: DataFrame) -> dict[str, DataFrame]:
+    """The eight staged tables of written clean rows, without positions; victims and locations are written once."""
+    victim, location = (materialize(own, "staged-dimension") for own in (dim_victim(clean), dim_location(clean)))
+    fact = staged_fact(staged_fact_natural(keyed_incidents(clean, victim, location)))
+    lookups = split_lookups(materialize(lookups_long(clean), "staged-lookups"), dict(clean.dtypes))
+    return {name: drop_internal(t) for name, t in
+            {"crime": fact, "victim": victim, "location": location, **lookups}.items()}
+
+
 def denormalize(fact_natural: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """The 25-column wide table: the staged fact left-joined to its dimensions.
 

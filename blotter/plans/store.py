@@ -1,10 +1,9 @@
-"""A keyed star store kept as Parquet folders, loaded in batches.
+"""Lasting tables kept as Parquet folders, loaded in batches of days.
 
-Every batch writes the rows it adds to the eight tables into one new folder,
-and is then listed in ``_state`` with the delivery days it covers.  Readers
-take the listed batches only, so what a stopped batch left behind never counts
-and a resumed run may group the days differently.  A day that is listed is not
-loaded again.
+Every batch writes the rows it adds into one new folder, and is then listed in
+``_state`` with the days it covers.  Readers take the listed batches only, so what
+a stopped batch left behind never counts and a resumed run may group the days
+differently.  A day that is listed is not loaded again.
 """
 
 from __future__ import annotations
@@ -14,14 +13,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.ordering import ORD
 from blotter.plans.feed import apply_feed
-from blotter.schemas import STAR_TABLES
+from blotter.schemas import STAR_TABLES, star_schema
 from blotter.sources.tables import read_written
 
 STATE_SCHEMA = "batch string, feed_date date"
 
 
-class StarStore:
+class BatchStore:
+    """Tables that grow by batches; each batch covers days, the first load none."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -40,34 +42,51 @@ class StarStore:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(*[f"{self.root}/{batch}/{name}" for batch in self._batches()])
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {t: self.table(t) for t in STAR_TABLES}
-
     def _add(self, tables: dict[str, DataFrame], days: list) -> None:
-        """Write one batch, dimensions before facts, and list it once it is complete."""
+        """Write one batch, its tables in the order given, and list it once it is complete."""
         batch = f"batch-{uuid.uuid4().hex}"
-        for name in [t for t in STAR_TABLES if t != "crime"] + ["crime"]:
-            tables[name].write.parquet(f"{self.root}/{batch}/{name}")
+        for name, table in tables.items():
+            table.write.parquet(f"{self.root}/{batch}/{name}")
         rows = [(batch, day) for day in days] or [(batch, None)]
         # One file, so that a batch is listed with all of its days or not at all.
         self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_state")
 
-    def initialize(self, loaded: dict[str, DataFrame]) -> None:
-        """Write the initial load (the tables carry their ``_ord``)."""
-        self._add(loaded, [])
-
     def loaded_days(self) -> list:
         return [r[0] for r in self._state().where(F.col("feed_date").isNotNull())
                 .select("feed_date").distinct().orderBy("feed_date").collect()]
 
+    def pending_days(self, rows: DataFrame, day: str) -> list:
+        """The days of ``rows`` that are not loaded yet, in order."""
+        done = set(self.loaded_days())
+        return [r[0] for r in rows.select(day).distinct().orderBy(day).collect() if r[0] is not None and r[0] not in done]
+
+
+class StarStore(BatchStore):
+    """The eight star tables, keyed: a stored row never changes."""
+
+    def table(self, name: str) -> DataFrame:
+        if name in STAR_TABLES and not self.exists():
+            return self.spark.createDataFrame([], star_schema(name).add(ORD, "long"))
+        return super().table(name)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {t: self.table(t) for t in STAR_TABLES}
+
+    def add_star(self, tables: dict[str, DataFrame], days: list) -> None:
+        """Write one batch of the star, dimensions before facts; other tables given come first."""
+        names = [t for t in tables if t not in STAR_TABLES] + [t for t in STAR_TABLES if t != "crime"] + ["crime"]
+        self._add({name: tables[name] for name in names}, days)
+
+    def initialize(self, loaded: dict[str, DataFrame]) -> None:
+        """Write the initial load (the tables carry their ``_ord``)."""
+        self.add_star(loaded, [])
+
     def load_feed(self, feed: DataFrame, days_per_batch: int | None = 1) -> list:
         """Load every delivery day not yet loaded, in order; returns the days loaded.
 
         ``days_per_batch`` None loads all pending days as one batch.
         """
-        done = set(self.loaded_days())
-        pending = [r[0] for r in feed.select("feed_date").distinct().orderBy("feed_date").collect()
-                   if r[0] is not None and r[0] not in done]
+        pending = self.pending_days(feed, "feed_date")
         step = days_per_batch or max(len(pending), 1)
         for i in range(0, len(pending), step):
             self.load_batch(feed, pending[i:i + step])
@@ -78,4 +97,4 @@ class StarStore:
         done = set(self.loaded_days())
         days = [day for day in days if day not in done]
         if days:
-            self._add(apply_feed(self.tables(), feed.where(F.col("feed_date").isin(days))), days)
+            self.add_star(apply_feed(self.tables(), feed.where(F.col("feed_date").isin(days))), days)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ BOM = "\ufeff"
 BAD_QUOTES = "unbalanced_quotes"
 FIELD_COUNT = "wrong_field_count"
 BAD_NUMBER = "bad_number"
+NO_HEADER = "no_header"
+NO_CASE = "no_case_number"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -38,19 +40,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("text", text).withColumn("kind", kind)
 
 
-def _parse(data: DataFrame) -> DataFrame:
-    """Split data lines into named text fields and typed values, with a reject reason."""
+def _parse(data: DataFrame, place: str | None = None, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Split data lines into named text fields and typed values, with a reject reason.
+
+    ``place`` names a column with the 0-based place of each header's field, or null
+    for a line of a file without a header; without it, fields stand in export order.
+    """
     by_header = dict(zip(EXPORT_HEADERS, RAW_FIELDS))
-    names = [by_header[h][0] for h in EXPORT_HEADERS]
-    schema = ", ".join(f"`{n}` string" for n in names)
+    schema = ", ".join(f"`f{i}` string" for i in range(len(EXPORT_HEADERS)))
     unquoted = F.regexp_replace(F.col("text"), r'"(?:[^"]|"")*"', "")
     n_fields = F.size(F.split(unquoted, ",", -1))
     parsed = data.withColumn("_f", F.from_csv(F.col("text"), schema, {"quote": '"', "escape": '"'}))
     values = {}
     bad_number = []
-    for header in EXPORT_HEADERS:
+    every = F.array(*[F.col(f"_f.f{i}") for i in range(len(EXPORT_HEADERS))])
+    for i, header in enumerate(EXPORT_HEADERS):
         name, dtype = by_header[header]
-        raw = F.col("_f")[name]
+        raw = F.get(every, F.get(place, F.lit(i))) if place else F.col(f"_f.f{i}")
         v = F.when(~raw.isin(NULL_TOKENS), raw)
         if isinstance(dtype, T.StringType):
             values[name] = v
@@ -58,10 +64,11 @@ def _parse(data: DataFrame) -> DataFrame:
             typed = v.try_cast(dtype)
             values[name] = typed
             bad_number.append(v.isNotNull() & typed.isNull())
-    reason = (F.when(F.instr(unquoted, '"') > 0, F.lit(BAD_QUOTES))
+    headless = F.col(place).isNull() if place else F.lit(False)
+    reason = (F.when(headless, F.lit(NO_HEADER)).when(F.instr(unquoted, '"') > 0, F.lit(BAD_QUOTES))
               .when(n_fields != len(EXPORT_HEADERS), F.lit(FIELD_COUNT))
               .when(reduce(lambda a, b: a | b, bad_number), F.lit(BAD_NUMBER)))
-    return parsed.select("file_name", "line_no", *[values[n].alias(n) for n, _ in RAW_FIELDS],
+    return parsed.select(*keep, *[values[n].alias(n) for n, _ in RAW_FIELDS],
                          reason.alias("reason"), "line")
 
 
@@ -75,6 +82,36 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _parse(classified.where(F.col("kind") == "data"))
 
 
+def _header_names(text: F.Column) -> F.Column:
+    """The field names in a line that holds all export headers in any order, else null."""
+    names = F.split(F.replace(text, F.lit('"'), F.lit("")), ",")
+    every = F.array(*map(F.lit, sorted(EXPORT_HEADERS)))
+    return F.when(F.contains(text, F.lit(EXPORT_HEADERS[0])) & (F.array_sort(names) == every), names)
+
+
+def parse_export_lines(lines: DataFrame) -> DataFrame:
+    """Every line of complete exports, read by the header of its own file, whatever the order of its fields.
+
+    Returns export_date, file_name, line_no, ``file_rank`` (of the file by name within
+    its export), ``kind``, the 28 typed columns, ``reason`` (why a data line cannot be
+    read, else null) and the line.  A file's first header holds for all its lines.
+    """
+    text = F.regexp_replace("line", "^" + BOM, "")
+    named = lines.withColumn("text", text).withColumn("names", _header_names(F.col("text")))
+    files = named.groupBy("export_date", "file_name").agg(F.min_by(
+        "names", F.when(F.col("names").isNotNull(), F.col("line_no"))).alias("order"))
+    rank = F.row_number().over(Window.partitionBy("export_date").orderBy("file_name"))
+    place = F.transform(F.array(*map(F.lit, EXPORT_HEADERS)), lambda h: F.array_position("order", h).cast("int") - 1)
+    # One row per file.
+    files = files.select("export_date", "file_name", rank.alias("file_rank"),
+                         F.when(F.col("order").isNotNull(), place).alias("place"))
+    kind = F.when(F.col("names").isNotNull(), "header").when(F.trim("line") == "", "blank").otherwise("data")
+    parsed = _parse(named.withColumn("kind", kind).join(files, ["export_date", "file_name"]), "place",
+                    ("export_date", "file_name", "line_no", "file_rank", "kind"))
+    return parsed.withColumn("reason", F.when(F.col("kind") == "data", F.coalesce(
+        "reason", F.when(F.col("dr_no").isNull(), F.lit(NO_CASE)))))
+
+
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed rows, quarantined lines with file, line number, reason and text)."""
     good = parsed.where(F.col("reason").isNull()).drop("reason", "line")

@@ -76,6 +76,12 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(path).select(*LINES_SCHEMA.fieldNames())
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text lines of complete CSV exports, with the day of their export."""
+    schema = T.StructType([T.StructField("export_date", T.DateType()), *LINES_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def read_offence_rules(spark: SparkSession, path: str) -> DataFrame:
     """The ordered offence classification rules."""
     return spark.read.schema(RULES_SCHEMA).parquet(path).select(*RULES_SCHEMA.fieldNames())
