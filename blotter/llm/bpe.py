@@ -27,9 +27,9 @@ from blotter.llm.text import fresh_name, map_texts
 from blotter.sources.tables import table_path
 
 REMEMBERED = 600_000
-BYTES_AT_ONCE = 1 << 24
+BYTES_AT_ONCE = 1 << 22
 # The merges of so many first ranks have long lists of positions and are applied with arrays.
-FREQUENT = 1 << 14
+FREQUENT = 1 << 12
 # Contractions, letters, numbers and other signs with one leading space, and runs of white space.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
