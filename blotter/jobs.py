@@ -26,8 +26,9 @@ from blotter.plans import reports
 from blotter.plans.build import star_build
 from blotter.plans.cleaning import clean_before_imputation
 from blotter.plans.star import drop_internal, lookup_dimensions_long, wide_from_star
-from blotter.plans.exports import ExportRuns
+from blotter.plans.exports import ExportRuns, publish_exports
 from blotter.plans.history import CaseHistory
+from blotter.plans.published import PublishedTables
 from blotter.plans.store import StarStore
 from blotter.schemas import CLEAN_COLUMNS, FACT_COLUMNS, WIDE_COLUMNS
 from blotter.session import work_path
@@ -366,6 +367,16 @@ def daily_run_from_csv(spark: SparkSession, data_dir: str, root: str | None = No
     return ExportRuns(spark, root or work_path(spark, "exports")).run_all(lines)
 
 
+def publish_staged_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the eight staged tables with every complete CSV export in turn; what each publication changed.
+
+    The tables are published under ``root`` (a new work folder by default); readers find
+    one whole export there at any time.
+    """
+    lines = read_export_lines(spark, table_path(data_dir, "export_lines"))
+    return publish_exports(PublishedTables(spark, root or work_path(spark, "published")), lines)
+
+
 # ---- streaming over the delivery feed -------------------------------------------
 
 

@@ -8,6 +8,8 @@ a stopped run leaves nothing behind and is simply run again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,15 @@ from blotter.plans.pipeline import export_reports
 from blotter.plans.published import PublishedTables
 from blotter.plans.star import stage_star
 from blotter.plans.store import StarStore
-from blotter.schemas import RAW_COLUMNS
+from blotter.schemas import RAW_COLUMNS, STAR_TABLES
 from blotter.session import materialize
 from blotter.sources.lines import parse_export_lines
 
 FATES = ["skipped", "unreadable", "missing_required", "bad_date", "known_case", "repeated_case", "stored"]
 FATES_SCHEMA = ", ".join(["export_date date", "line_count long", *[f"{fate} long" for fate in FATES]])
 
+CHANGES_SCHEMA = "export_date date, table_name string, row_count long, added long, removed long"
+
 
 def export_position() -> F.Column:
     """(file, line) of an export's line as one ascending number, above those of all earlier days."""
@@ -39,6 +43,51 @@ def read_export(lines: DataFrame) -> DataFrame:
     return parse_export_lines(lines).withColumn("fate", fate).withColumn(ORD, export_position())
 
 
+def clean_export(read: DataFrame) -> DataFrame:
+    """The clean rows of parsed exports with their day and position, written once."""
+    rows = read.where("fate is null").select(*RAW_COLUMNS, F.col("export_date").alias("feed_date"), ORD)
+    return materialize(clean_days(rows), "export-clean")
+
+
+def publish_exports(published: PublishedTables, lines: DataFrame) -> DataFrame:
+    """Replace the eight staged tables with each export in turn, then tell what every publication changed.
+
+    Exports published before are left out.  Returns export_date, table_name, row_count,
+    and the rows added and removed since the publication before.
+    """
+    done = {v["label"] for v in published.versions()}
+    days = lines.select("export_date").where("export_date is not null").distinct().orderBy("export_date").collect()
+    for day in [d for d, in days if str(d) not in done]:
+        read = materialize(read_export(lines.where(F.col("export_date") == F.lit(day))), "export-lines")
+        published.publish(stage_star(clean_export(read)), str(day))
+    versions = published.versions()
+    changes = [table_changes(published, name, before, now) for before, now in zip([None, *versions], versions)
+               for name in STAR_TABLES]
+    return reduce(DataFrame.unionByName, changes) if changes else published.spark.createDataFrame([], CHANGES_SCHEMA)
+
+
+def table_changes(published: PublishedTables, name: str, before, now) -> DataFrame:
+    """One row: how many rows a publication's table has, and how many came and went since ``before``.
+
+    Ids of victims and places are numbered anew each time, so rows are compared by what they stand for.
+    """
+    def rows(version, side: int) -> DataFrame:
+        table = published.table(name, version["folder"])
+        if name == "crime":
+            for other in ("victim", "location"):
+                table = table.join(published.table(other, version["folder"]), f"{other}_id", "left")
+        return table.drop("victim_id", "location_id").withColumn("_side", F.lit(side))
+
+    both = rows(now, 1).unionByName(rows(before, -1)) if before else rows(now, 1)
+    equal = both.groupBy(*[c for c in both.columns if c != "_side"]).agg(
+        F.sum("_side").alias("_more"), F.count_if(F.col("_side") == 1).alias("_now"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return equal.agg(total("_now").alias("row_count"), total(F.greatest("_more", F.lit(0))).alias("added"),
+                     total(F.greatest(-F.col("_more"), F.lit(0))).alias("removed")).select(
+        F.lit(now["label"]).cast("date").alias("export_date"), F.lit(name).alias("table_name"),
+        "row_count", "added", "removed")
+
+
 class ExportRuns:
     """The lasting outputs of the daily job under one folder.
 
@@ -54,19 +103,20 @@ class ExportRuns:
 
     def run(self, lines: DataFrame, day) -> None:
         """Run the job for the export of ``day``, unless it was loaded before."""
-        if day not in self.store.loaded_days():
+        loaded = self.store.loaded_days()
+        if day not in loaded:
             self._load(lines.where(F.col("export_date") == F.lit(day)), day)
+            loaded.append(day)
         # A run stopped between loading and reporting still owes its reports.
         reports = f"{self.root}/reports/{day}"
         place = self.spark._jvm.org.apache.hadoop.fs.Path(f"{reports}/done/_SUCCESS")
-        if day == self.store.loaded_days()[-1] and not place.getFileSystem(
+        if day == loaded[-1] and not place.getFileSystem(
                 self.spark._jsc.hadoopConfiguration()).exists(place):
             export_reports(self.store.tables(), reports).write.mode("overwrite").parquet(f"{reports}/done")
 
     def _load(self, lines: DataFrame, day) -> None:
         read = materialize(read_export(lines), "export-lines")
-        rows = read.where("fate is null").select(*RAW_COLUMNS, F.col("export_date").alias("feed_date"), ORD)
-        clean = materialize(clean_days(rows), "export-clean")
+        clean = clean_export(read)
         self.staged.publish(stage_star(clean), str(day))
         stored = self.store.tables()
         new = apply_clean(stored, clean)

@@ -34,6 +34,6 @@ class PublishedTables:
         row = [(known[-1]["number"] + 1 if known else 1, label, folder)]
         self.spark.createDataFrame(row, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")
 
-    def table(self, name: str, version: int = -1) -> DataFrame:
-        """A table of the current publication, or of an earlier one counted from the end."""
-        return self.spark.read.parquet(f"{self.root}/{self.versions()[version]['folder']}/{name}")
+    def table(self, name: str, folder: str | None = None) -> DataFrame:
+        """A table of the current publication, or of the one in ``folder``."""
+        return self.spark.read.parquet(f"{self.root}/{folder or self.versions()[-1]['folder']}/{name}")

@@ -40,7 +40,10 @@ class BatchStore:
         return bool(self._batches())
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.root}/{batch}/{name}" for batch in self._batches()])
+        return self._read(name, self._batches())
+
+    def _read(self, name: str, batches: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{batch}/{name}" for batch in batches])
 
     def _add(self, tables: dict[str, DataFrame], days: list) -> None:
         """Write one batch, its tables in the order given, and list it once it is complete."""
@@ -64,13 +67,14 @@ class BatchStore:
 class StarStore(BatchStore):
     """The eight star tables, keyed: a stored row never changes."""
 
-    def table(self, name: str) -> DataFrame:
-        if name in STAR_TABLES and not self.exists():
+    def _read(self, name: str, batches: list[str]) -> DataFrame:
+        if not batches:
             return self.spark.createDataFrame([], star_schema(name).add(ORD, "long"))
-        return super().table(name)
+        return super()._read(name, batches)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {t: self.table(t) for t in STAR_TABLES}
+        batches = self._batches()
+        return {t: self._read(t, batches) for t in STAR_TABLES}
 
     def add_star(self, tables: dict[str, DataFrame], days: list) -> None:
         """Write one batch of the star, dimensions before facts; other tables given come first."""
