@@ -7,6 +7,7 @@ import hashlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.llm import url_filter, warc
 
@@ -56,3 +57,11 @@ def test_url_verdicts(spark):
     for r, (_, host, path, rule, verdict) in zip(got, cases, strict=True):
         assert (r["host"], r["_host"], r["path"], r["rule"]) == ("kept", host, path, rule)
         assert r["verdict"] == verdict or verdict is None and r["verdict"] in ("allow", "block")
+
+
+def test_character_grams(spark):
+    texts = spark.createDataFrame([("casino7",), ("",)], "t string")
+    got = [r[0] for r in texts.select(url_filter.character_grams(F.col("t"), 3)).collect()]
+    assert got == [["^ca", "cas", "asi", "sin", "ino", "no0", "o0$"], ["^$"]]
+    none = url_filter.judge_urls(texts.limit(0), "t", ([0.0] * url_filter.BUCKETS, 0.0))
+    assert none.count() == 0 and set(none.columns) == {"t", "host", "path", "rule", "verdict", "score"}
