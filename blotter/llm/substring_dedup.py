@@ -5,17 +5,24 @@ anchor, the run of ``ANCHOR_WORDS`` words with the smallest hash in them, at the
 same place, so a window occurs at most as often as its anchor.
 
 1. Each task counts its anchors in a count-min sketch; merged, the sketches never
-   underestimate.  What tasks get is one bit per cell: counted twice or more.  Its
-   size is fixed by ``CELL_BITS``, whatever the corpus.
+   underestimate.  What tasks get is one bit per cell: counted twice or more.  The
+   sketch grows with the corpus, so that at most about 5% of unrepeated windows pass
+   it, up to ``MOST_CELL_BITS`` (512 MB, enough for 30 GB of text).  Beyond that more
+   windows pass; none is lost.
 2. Only windows whose anchor is estimated repeated are grouped exactly, by a 96-bit
    hash of their words.  A task reports equal windows of its own directly and sends
    one of them on, so a passage in very many texts sends one row per task.
 3. The repeated windows of a text meet the text again, and the words they cover go.
+
+Windows and texts travel in buckets whose number grows with the corpus.  Spark sorts
+a partition by bucket, spilling to disk where it must, and a task holds one bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +34,18 @@ from blotter.sources.tables import table_path
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 16
-CELL_BITS = 28
+LEAST_CELL_BITS = 20
+MOST_CELL_BITS = 31
 BLOCK_BITS = 16
 ROWS = 2
 HELD_WINDOWS = 500_000
+LEAST_BUCKETS = 2_000
+BUCKET_BYTES = 4_000_000
+
+# A text is known by 96 bits: ``row`` and ``twin``.  ``start`` counts words from its first.
+WINDOW = np.dtype([("hash", "<u8"), ("row", "<i8"), ("check", "<u4"), ("twin", "<u4"), ("start", "<u4")])
+RUN = np.dtype([("row", "<i8"), ("twin", "<u4"), ("start", "<u4"), ("length", "<u4")])
+PACKED = "part int, bucket int, windows binary, runs binary"
 
 
 def _running(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -59,25 +74,35 @@ def window_anchors(words: np.ndarray, owner: np.ndarray, window: int) -> tuple[n
     return starts, smallest[starts], grams[chosen]
 
 
-def _cells(hashes: np.ndarray) -> list[np.ndarray]:
+def _cells(hashes: np.ndarray, cell_bits: int) -> list[np.ndarray]:
     """The cell of each hash in each row of the sketch."""
-    mask = np.uint64((1 << CELL_BITS) - 1)
-    return [(hashes & mask).astype(np.int64), (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
+    mask = np.uint64((1 << cell_bits) - 1)
+    return [(hashes & mask).astype(np.int64), (hashes >> np.uint64(64 - cell_bits)).astype(np.int64)]
+
+
+def sketch_bits(text_bytes: int) -> int:
+    """Cells a row, as a power of two: four or more for each anchor, of which 60 bytes of text hold about one."""
+    return min(max((text_bytes // 15).bit_length(), LEAST_CELL_BITS), MOST_CELL_BITS)
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(c.to_pylist() for c in batch.columns))
 
 
-def repeated_cells(df: DataFrame, text_col: str, window: int) -> np.ndarray:
+def repeated_cells(df: DataFrame, text_col: str, window: int, cell_bits: int) -> np.ndarray:
     """The merged sketch as packed bits, one row per hash function: cells counted more than once."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
 
         def flush():
-            for row, cells in enumerate(_cells(np.concatenate(found))):
+            for row, cells in enumerate(_cells(np.concatenate(found), cell_bits)):
                 cell, count = np.unique(cells, return_counts=True)
                 block, first = np.unique(cell >> BLOCK_BITS, return_index=True)
                 parts = np.split((cell & ((1 << BLOCK_BITS) - 1)).astype("<u2"), first[1:])
                 more = np.split(count > 1, first[1:])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(block + (row << CELL_BITS - BLOCK_BITS)), pa.array([p.tobytes() for p in parts]),
+                    [pa.array(block + (row << cell_bits - BLOCK_BITS)), pa.array([p.tobytes() for p in parts]),
                      pa.array([p[m].tobytes() for p, m in zip(parts, more)])], names=["block", "cells", "more"])
 
         for batch in batches:
@@ -93,97 +118,93 @@ def repeated_cells(df: DataFrame, text_col: str, window: int) -> np.ndarray:
             yield from flush()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}  # a partition's share of the sketch, whose size is fixed
-        for batch in batches:
-            for block, cells, more in zip(*(c.to_pylist() for c in batch.columns)):
-                own = counts.setdefault(block, np.zeros(1 << BLOCK_BITS, np.uint8))
-                for part in (cells, more):
+        for block, own in groupby(_records(batches), key=itemgetter(0)):
+            counts = np.zeros(1 << BLOCK_BITS, np.uint8)
+            for _, *parts in own:
+                for part in parts:
                     at = np.frombuffer(part, "<u2")
-                    own[at] = np.minimum(own[at] + 1, 2)
-        if counts:
+                    counts[at] = np.minimum(counts[at] + 1, 2)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(counts)), pa.array([np.packbits(c > 1).tobytes() for c in counts.values()])],
-                names=["block", "bits"])
+                [pa.array([block]), pa.array([np.packbits(counts > 1).tobytes()])], names=["block", "bits"])
 
     parts = df.select(F.col(text_col).cast("string")).mapInArrow(sketch, "block long, cells binary, more binary")
-    bits = np.zeros((ROWS << CELL_BITS - BLOCK_BITS, (1 << BLOCK_BITS) // 8), np.uint8)
-    for row in parts.repartition("block").mapInArrow(merge, "block long, bits binary").toLocalIterator():
+    merged = parts.repartition("block").sortWithinPartitions("block").mapInArrow(merge, "block long, bits binary")
+    bits = np.zeros((ROWS << cell_bits - BLOCK_BITS, (1 << BLOCK_BITS) // 8), np.uint8)
+    for row in merged.toLocalIterator():
         bits[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.reshape(ROWS, -1)
 
 
 def _maybe_repeated(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     out = np.ones(len(anchors), bool)
-    for row, cells in zip(bits, _cells(anchors)):
+    for row, cells in zip(bits, _cells(anchors, (8 * bits.shape[1]).bit_length() - 1)):
         out &= (row[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
     return out
 
 
-def _dealt(parts: int, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[tuple]:
-    """Runs of windows packed by the partition of their row's key: (part, rows, starts, lengths)."""
-    part = rows % parts
-    order = np.argsort(part, kind="stable")
-    ends = np.cumsum(np.bincount(part, minlength=parts))
-    return [(k, rows[at].tobytes(), starts[at].astype("<u4").tobytes(), lengths[at].astype("<u4").tobytes())
-            for k, at in enumerate(np.split(order, ends[:-1])) if len(at)]
-
-
-def repeated_windows(df: DataFrame, text_col: str, row_col: str, window: int = WINDOW_WORDS) -> DataFrame:
-    """(part, rows, starts, lengths): windows that occur again, packed by their row's partition.
-
-    A run has its row's key (64 bits), its first window's first word and the number
-    of windows that follow each other (32 bits each).  ``part`` is the key modulo
-    the session's shuffle partitions.
+def _repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window: has an equal among these; is not the first of its kind."""
+    order = np.lexsort((windows["check"], windows["hash"]))
+    hashes, checks = windows["hash"][order], windows["check"][order]
+    same = np.append(False, (hashes[1:] == hashes[:-1]) & (checks[1:] == checks[:-1]))
+    again, later = np.zeros((2, len(order)), bool)
+    again[order] = same | np.append(same[1:], False)
+    later[order] = same
+    return again, later
+
+
+def _packed(records: np.ndarray, key: str, buckets: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Windows or runs as bytes, one row for each bucket of their ``key``."""
+    if not len(records):
+        return
+    bucket = (records[key] % records[key].dtype.type(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    own, first = np.unique(bucket[order], return_index=True)
+    data = pa.array([chunk.tobytes() for chunk in np.split(records[order], first[1:])], pa.binary())
+    empty = pa.nulls(len(own), pa.binary())
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(own % parts, pa.int32()), pa.array(own, pa.int32()),
+         *((data, empty) if records.dtype == WINDOW else (empty, data))], names=["part", "bucket", "windows", "runs"])
+
+
+def repeated_windows(df: DataFrame, text_col: str, window: int, text_bytes: int, buckets: int, parts: int) -> DataFrame:
+    """(part, bucket, runs): windows that occur again, packed by the bucket of their text's ``row``.
+
+    ``df`` has the texts and their keys ``row`` and ``twin``.  A run is a number of
+    windows that follow each other (see ``RUN``).
     """
-    spark = df.sparkSession
-    sketch = spark.sparkContext.broadcast(repeated_cells(df, text_col, window))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = ["part", "hashes", "checks", "starts", "rows", "counts"]
+    cells = repeated_cells(df, text_col, window, sketch_bits(text_bytes))
+    sketch = df.sparkSession.sparkContext.broadcast(cells)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
 
         def flush():
-            hashes, checks, rows, starts = (np.concatenate(c) for c in zip(*found))
-            order = np.lexsort((checks, hashes))
-            same = np.zeros(len(order), bool)
-            same[1:] = (hashes[order[1:]] == hashes[order[:-1]]) & (checks[order[1:]] == checks[order[:-1]])
-            again = np.zeros(len(order), bool)
-            again[order] = same | np.append(same[1:], False)
-            lone = np.sort(order[~same])  # the first of each group of equal windows
-            part = (hashes[lone] % np.uint64(parts)).astype(np.int64)
-            lone = lone[np.argsort(part, kind="stable")]
-            ends = np.cumsum(np.bincount(part, minlength=parts))
-            out = []
-            for k, at in enumerate(np.split(lone, ends[:-1])):
-                if len(at):
-                    cut = np.flatnonzero(np.append(True, rows[at[1:]] != rows[at[:-1]]))
-                    out.append((k, hashes[at].tobytes(), checks[at].tobytes(), starts[at].astype("<u4").tobytes(),
-                                rows[at[cut]].tobytes(), np.diff(np.append(cut, len(at))).astype("<u4").tobytes()))
-            own = np.flatnonzero(again)
+            windows = np.concatenate(found)
+            again, later = _repeats(windows)
+            yield from _packed(windows[~later], "hash", buckets, parts)
+            # Known to be repeated already; they only pass through.
+            own = windows[again]
             if len(own):
-                cut = np.flatnonzero(np.append(True, (np.diff(starts[own]) != 1) | (np.diff(rows[own]) != 0)))
-                at, length = own[cut], np.diff(np.append(cut, len(own)))
-                # Known to be repeated already; they only pass through.
-                out += [(k, None, None, a, key, b) for k, key, a, b in _dealt(parts, rows[at], starts[at], length)]
-            for i in range(0, len(out), 1000):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int32() if j == 0 else pa.binary()) for j, c in enumerate(zip(*out[i:i + 1000]))],
-                    names=names)
+                follows = (np.diff(own["start"].astype(np.int64)) == 1) & (np.diff(own["row"]) == 0)
+                cut = np.flatnonzero(np.append(True, ~follows))
+                yield from _packed(_runs(own[cut], np.diff(np.append(cut, len(own)))), "row", buckets, parts)
 
         for batch in batches:
-            texts, keys = utf8(batch.column(0)), batch.column(1).to_numpy()
+            texts, rows, twins = utf8(batch.column(0)), batch.column(1).to_numpy(), batch.column(2).to_numpy()
             for a, b in text_slices(texts):
                 words, first = hashed_words(texts[a:b])
                 owner = np.repeat(np.arange(b - a), np.diff(first))
                 starts, anchors, _ = window_anchors(words, owner, window)
                 starts = starts[_maybe_repeated(sketch.value, anchors)]
                 if len(starts):
+                    own = np.empty(len(starts), WINDOW)
                     text = owner[starts]
+                    own["hash"] = hashed_windows(words, window)[starts]
                     # The check reads the same words otherwise mixed.
-                    check = hashed_windows(words ^ (words >> np.uint64(29)), window)[starts] >> np.uint64(32)
-                    found.append((hashed_windows(words, window)[starts], check.astype("<u4"), keys[a:b][text],
-                                  starts - first[text]))
+                    own["check"] = hashed_windows(words ^ (words >> np.uint64(29)), window)[starts] >> np.uint64(32)
+                    own["row"], own["twin"], own["start"] = rows[a:b][text], twins[a:b][text], starts - first[text]
+                    found.append(own)
                     held += len(starts)
                 if held > HELD_WINDOWS:
                     yield from flush()
@@ -192,37 +213,53 @@ def repeated_windows(df: DataFrame, text_col: str, row_col: str, window: int = W
             yield from flush()
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A partition's share of the candidates, packed; equal windows of one task came as one.
-        found = []
-        for batch in batches:
-            passed = []
-            for part, hashes, checks, starts, rows, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                if hashes is None:
-                    passed.append((part, rows, starts, counts))
+        found, held = [], 0
+        for _, own in groupby(_records(batches), key=itemgetter(1)):
+            windows, passed = [], []
+            for part, bucket, packed, runs in own:
+                if packed is None:
+                    passed.append((part, bucket, runs))
                 else:
-                    found.append((np.frombuffer(hashes, np.uint64), np.frombuffer(checks, "<u4"),
-                                  np.frombuffer(starts, "<u4"),
-                                  np.repeat(np.frombuffer(rows, np.int64), np.frombuffer(counts, "<u4"))))
+                    windows.append(np.frombuffer(packed, WINDOW))
             if passed:
-                yield batch_of(passed)
-        if not found:
-            return
-        hashes, checks, starts, rows = (np.concatenate(c) for c in zip(*found))
-        order = np.lexsort((checks, hashes))
-        same = (hashes[order[1:]] == hashes[order[:-1]]) & (checks[order[1:]] == checks[order[:-1]])
-        again = order[np.append(same, False) | np.append(False, same)]
-        if len(again):
-            yield batch_of(_dealt(parts, rows[again], starts[again], np.ones(len(again), np.int64)))
-
-    def batch_of(dealt):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*dealt))],
-            names=["part", "rows", "starts", "lengths"])
-
-    packed = df.select(F.col(text_col).cast("string"), row_col).mapInArrow(
-        candidates, "part int, hashes binary, checks binary, starts binary, rows binary, counts binary")
-    return packed.repartitionById(parts, "part").mapInArrow(
-        match, "part int, rows binary, starts binary, lengths binary")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*passed), (pa.int32(), pa.int32(), pa.binary()))],
+                    names=["part", "bucket", "runs"])
+            if windows:
+                windows = np.concatenate(windows)
+                windows = windows[_repeats(windows)[0]]
+                found.append(_runs(windows, 1))
+                held += len(windows)
+            if held > HELD_WINDOWS:
+                yield from dealt(found)
+                found, held = [], 0
+        if held:
+            yield from dealt(found)
+
+    def dealt(found):
+        for batch in _packed(np.concatenate(found), "row", buckets, parts):
+            yield batch.select(["part", "bucket", "runs"])
+
+    packed = df.select(F.col(text_col).cast("string"), "row", "twin").mapInArrow(candidates, PACKED)
+    return packed.repartitionById(parts, "part").sortWithinPartitions("bucket").mapInArrow(
+        match, "part int, bucket int, runs binary")
+
+
+def _runs(first: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """Runs that begin with the windows ``first``."""
+    out = np.empty(len(first), RUN)
+    for name in ("row", "twin", "start"):
+        out[name] = first[name]
+    out["length"] = length
+    return out
+
+
+def _without(words: list[bytes], runs: np.ndarray, window: int) -> list[bytes]:
+    """The words that no window of ``runs`` covers."""
+    first, many = runs["start"].astype(np.int64), runs["length"].astype(np.int64)
+    change = np.bincount(first, minlength=len(words) + 1) - np.bincount(
+        first + many + window - 1, minlength=len(words) + 1)
+    return [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
 
 
 def remove_repeats(df: DataFrame, id_col: str, text_col: str, window: int = WINDOW_WORDS) -> DataFrame:
@@ -234,39 +271,39 @@ def remove_repeats(df: DataFrame, id_col: str, text_col: str, window: int = WIND
     """
     docs = df.select(F.col(id_col).cast("long").alias("id"),
                      F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    docs = docs.withColumn("row", F.xxhash64("id", "text"))
+    text_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeats = repeated_windows(docs, "text", "row", window)
-    none = F.lit(None)
-    # A partition gets the packed runs of its texts first, then the texts.
-    together = repeats.select("part", "rows", "starts", "lengths", none.cast("long").alias("row"),
-                              none.cast("long").alias("id"), none.cast("string").alias("text")).unionByName(
-        docs.select(F.pmod("row", F.lit(parts)).cast("int").alias("part"), "row", "id", "text"), allowMissingColumns=True)
-    ordered = together.repartitionById(parts, "part").sortWithinPartitions(F.col("text").isNotNull())
+    buckets = max(LEAST_BUCKETS, text_bytes // BUCKET_BYTES)
+    docs = docs.withColumn("row", F.xxhash64("id", "text")).withColumn(
+        "twin", F.shiftrightunsigned(F.xxhash64("text", "id"), 32))
+    repeats = repeated_windows(docs, "text", window, text_bytes, buckets, parts)
+    # A task gets the packed runs of a bucket's texts first, then the texts.
+    bucket = F.pmod("row", F.lit(buckets)).cast("int")
+    together = repeats.unionByName(
+        docs.withColumn("bucket", bucket).withColumn("part", F.col("bucket") % parts), allowMissingColumns=True)
+    ordered = together.select("part", "bucket", "runs", "row", "twin", "id", "text").repartitionById(
+        parts, "part").sortWithinPartitions("bucket", F.col("text").isNotNull())
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, runs = [], None
+        at, found, runs, keys = None, [], None, None
         for batch in batches:
             out = []
-            packed, starts, lengths, keys, ids = (batch.column(i).to_pylist() for i in range(1, 6))
-            for rows, start, length, key, own, text in zip(packed, starts, lengths, keys, ids, utf8(batch.column(6))):
-                if rows is not None:
-                    found.append((np.frombuffer(rows, np.int64), np.frombuffer(start, "<u4"),
-                                  np.frombuffer(length, "<u4")))
+            columns = (batch.column(i).to_pylist() for i in range(1, 6))
+            for bucket, packed, row, twin, own, text in zip(*columns, utf8(batch.column(6))):
+                if bucket != at:
+                    at, found, runs = bucket, [np.empty(0, RUN)], None
+                if packed is not None:
+                    found.append(np.frombuffer(packed, RUN))
                     continue
                 if runs is None:
-                    runs = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
-                    order = np.argsort(runs[0], kind="stable")
-                    runs, found = [c[order] for c in runs], []
-                begin, end = np.searchsorted(runs[0], key), np.searchsorted(runs[0], key, side="right")
+                    runs = np.concatenate(found)
+                    runs, found = runs[np.argsort(runs["row"], kind="stable")], []
+                    keys = np.ascontiguousarray(runs["row"])
+                mine = runs[np.searchsorted(keys, row):np.searchsorted(keys, row, side="right")]
+                mine = mine[mine["twin"] == twin]
                 words = text.split()
-                total = len(words)
-                if end > begin:
-                    first, many = (c[begin:end].astype(np.int64) for c in runs[1:])
-                    change = np.bincount(first, minlength=total + 1) - np.bincount(
-                        first + many + window - 1, minlength=total + 1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
-                out.append((own, total, total - len(words), b" ".join(words)))
+                kept = _without(words, mine, window) if len(mine) else words
+                out.append((own, len(words), len(words) - len(kept), b" ".join(kept)))
             if out:
                 own, total, removed, kept = zip(*out)
                 yield pa.RecordBatch.from_arrays(

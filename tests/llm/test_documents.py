@@ -249,3 +249,17 @@ def test_personal_data(spark, none):
     kinds = [[s["kind"] for s in r["base_spans"]] for r in sorted(got, key=lambda r: r["doc_id"])[:11]]
     assert kinds == [[0], [0], [1, 1, 1], [2], [3], [], [], [], [], [], [0]]
     assert personal_data.find_personal_data(none, "text", ["doc_id"]).count() == 0
+
+
+def test_sketch_grows_with_the_texts():
+    assert substring_dedup.sketch_bits(0) == substring_dedup.LEAST_CELL_BITS
+    for size in (10**9, 30 * 10**9):  # a text holds about one anchor in 60 bytes
+        load = size / 60 / 2 ** substring_dedup.sketch_bits(size)
+        assert (1 - math.exp(-load)) ** substring_dedup.ROWS < 0.05
+
+
+def test_a_passage_in_the_texts_of_many_tasks(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, f"a{i} {passage} z{i}") for i in range(200)]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "id long, text string").repartition(20), "id", "text")
+    assert {tuple(r) for r in got.collect()} == {(i, 42, 40, f"a{i} z{i}") for i in range(200)}
