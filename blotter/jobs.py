@@ -23,6 +23,8 @@ from blotter.plans import patterns as _pt
 from blotter.plans import pipeline as _pl
 from blotter.plans import quality as _qa
 from blotter.plans import reports
+from blotter.plans import weekly as _wk
+from blotter.plans.addresses import clean_addresses as _clean_addresses
 from blotter.plans.build import star_build
 from blotter.plans.cleaning import clean_before_imputation
 from blotter.plans.star import drop_internal, lookup_dimensions_long, wide_from_star
@@ -450,6 +452,21 @@ def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pt.near_repeats(star_build(spark, data_dir).loaded)
 
 
+def clean_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident with one clean address and the point most incidents there have."""
+    return _clean_addresses(star_build(spark, data_dir).loaded)
+
+
+def weekly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which an offence rose far above its level of the year before in an area."""
+    return _wk.weekly_spikes(star_build(spark, data_dir).loaded["crime"])
+
+
+def area_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and actual incidents of every area in the twelve weeks from 7 October 2024."""
+    return _wk.area_week_forecast(star_build(spark, data_dir).loaded["crime"])
+
+
 def weapon_use_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _md.weapon_use_model(star_build(spark, data_dir).clean)
 

@@ -2,15 +2,11 @@
 
 ``weapon_use_model`` fits a distributed logistic regression (Spark ML) on
 one-hot incident attributes.  ``age_imputation_model`` fills missing victim
-ages with the median age of the most specific group of similar incidents that
-has enough training rows, backing off to coarser groups; medians minimise the
-absolute error, the measure the per-code mode it replaces is compared on.
+ages with boosted regression trees over six incident attributes.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,59 +58,41 @@ def weapon_use_model(clean: DataFrame, last_train_year: int = 2023, score_year:
                          vector_to_array("probability")[1].alias("probability"))
 
 
-# Grouping levels for age imputation, most specific first.
-AGE_LEVELS: list[list[str]] = [
-    ["crime_code", "victim_sex", "victim_descent", "premise_code"],
-    ["crime_code", "victim_sex", "victim_descent"],
-    ["crime_code", "victim_sex"],
-    ["crime_code"],
-    [],
-]
-
+AGE_FEATURES = ["crime_code", "area_id", "premise_code", "victim_sex", "victim_descent", "hour"]
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    cond = reduce(lambda a, b: a & b, [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys])
-    return left.alias("_l").join(right.alias("_r"), cond, "left").select(
-        "_l.*", *[F.col(f"_r.{c}") for c in right.columns if c not in keys])
 
-
-def age_imputation_model(clean_unfilled: DataFrame, min_support: int = 20,
-                         holdout_mod: int = 10) -> DataFrame:
+def age_imputation_model(clean_unfilled: DataFrame, holdout_mod: int = 10, trees: int = 10,
+                         depth: int = 5) -> DataFrame:
     """Predicted ages for held-out known ages and for missing ages.
 
-    Known ages of rows with case_number % ``holdout_mod`` == 0 are held out;
-    the other known ages train.  Each row gets the median training age of the
-    most specific group (see ``AGE_LEVELS``) with at least ``min_support``
-    training rows, rounded into 1..120.
+    Known ages of rows with case_number % ``holdout_mod`` == 0 are held out; the
+    other known ages train ``trees`` boosted trees on all of ``AGE_FEATURES``, a
+    missing value being a category of its own.  Predictions are rounded into
+    1..120; without any age to learn from they are null.
     """
-    base = clean_unfilled.withColumn("hour", hour_of_day("time_occurred"))
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
     known = F.col("victim_age").isNotNull()
     held = known & (F.col("case_number") % holdout_mod == 0)
-    train = base.where(known & ~held)
-    targets = base.where(held | ~known).select(
-        "case_number", held.alias("held_out"), F.col("victim_age").alias("true_age"),
-        *sorted({c for lvl in AGE_LEVELS for c in lvl}))
-    # Every grouping level's medians come from these age counts: written once,
-    # so the clean table is scanned once for all levels.
-    counts = materialize(train.groupBy(*sorted({c for lvl in AGE_LEVELS for c in lvl}), "victim_age").agg(
-        F.count(F.lit(1)).alias("_n")), "age_counts")
-    out = targets
-    picks = []
-    for i, level in enumerate(AGE_LEVELS):
-        med = counts.groupBy(*level).agg(
-            F.percentile("victim_age", 0.5, F.col("_n")).alias(f"_m{i}"),
-            F.sum("_n").alias(f"_s{i}"))
-        if level:
-            out = _null_safe_join(out, med, level)
-        else:
-            overall = med.collect()[0]
-            out = out.withColumn(f"_m{i}", F.lit(overall[f"_m{i}"])).withColumn(f"_s{i}", F.lit(overall[f"_s{i}"]))
-        picks.append(F.when(F.col(f"_s{i}") >= min_support, F.col(f"_m{i}")))
-    last = len(AGE_LEVELS) - 1
-    chosen = F.coalesce(*picks, F.col(f"_m{last}"))
-    predicted = F.least(F.greatest(F.round(chosen), F.lit(1)), F.lit(120)).cast("int")
-    return out.select("case_number", "held_out", F.col("true_age").cast("int"),
-                      predicted.alias("predicted_age"))
+    rows = materialize(clean_unfilled.withColumn("hour", hour_of_day("time_occurred")).select(
+        "case_number", held.alias("held_out"), F.col("victim_age").cast("int").alias("true_age"),
+        *[_categorical(c) for c in AGE_FEATURES]), "age_rows")
+    train = rows.where(~F.col("held_out") & F.col("true_age").isNotNull())
+    targets = rows.where(F.col("held_out") | F.col("true_age").isNull())
+    result = ["case_number", "held_out", "true_age"]
+    if train.isEmpty():
+        return targets.select(*result, F.lit(None).cast("int").alias("predicted_age"))
+
+    indexer = StringIndexer(inputCols=AGE_FEATURES, outputCols=[f"{c}_ix" for c in AGE_FEATURES],
+                            handleInvalid="keep").fit(train)
+    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in AGE_FEATURES], outputCol="features")
+    categories = max(map(len, indexer.labelsArray)) + 1  # one more for values not seen in training
+    model = GBTRegressor(labelCol="true_age", maxIter=trees, maxDepth=depth, maxBins=max(32, categories), seed=0).fit(
+        assembler.transform(indexer.transform(train)))
+    scored = model.transform(assembler.transform(indexer.transform(targets)))
+    predicted = F.least(F.greatest(F.round("prediction"), F.lit(1)), F.lit(120)).cast("int")
+    return scored.select(*result, predicted.alias("predicted_age"))
 
 
 def mode_baseline_error(clean_unfilled: DataFrame, holdout_mod: int = 10) -> DataFrame:
