@@ -31,7 +31,9 @@ from blotter.plans.star import drop_internal, lookup_dimensions_long, wide_from_
 from blotter.plans.exports import ExportRuns, publish_exports
 from blotter.plans.history import CaseHistory
 from blotter.plans.published import PublishedTables
+from blotter.plans.snapshot import CaseSnapshot
 from blotter.plans.store import StarStore
+from blotter.plans.sync import SyncedIncidents
 from blotter.schemas import CLEAN_COLUMNS, FACT_COLUMNS, WIDE_COLUMNS
 from blotter.session import work_path
 from blotter.sources import csv_files as _csv
@@ -324,9 +326,16 @@ def feed_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed.feed_day_summary(_feed_rows(spark, data_dir), _raw(spark, data_dir))
 
 
-def current_case_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest raw version of every case across the extract and the feed."""
-    return _feed.current_case_snapshot(star_build(spark, data_dir).raw, _feed_rows(spark, data_dir))
+def current_case_snapshot(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """The latest raw version of every case across the extract and the feed.
+
+    The snapshot is kept under ``store_root`` (a new work folder by default); days it has are not applied again.
+    """
+    snapshot = CaseSnapshot(spark, store_root or work_path(spark, "snapshot"))
+    if not snapshot.exists():
+        snapshot.initialize(star_build(spark, data_dir).raw)
+    snapshot.apply_feed(_feed_rows(spark, data_dir))
+    return snapshot.current()
 
 
 def incremental_feed_load(spark: SparkSession, data_dir: str, store_root: str | None = None,
@@ -369,6 +378,15 @@ def daily_run_from_csv(spark: SparkSession, data_dir: str, root: str | None = No
     return ExportRuns(spark, root or work_path(spark, "exports")).run_all(lines)
 
 
+def sync_with_exports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One incident table in step with every complete CSV export: corrected, withdrawn and returned cases.
+
+    The table is kept under ``root`` (a new work folder by default); an export applied before is not applied again.
+    """
+    lines = read_export_lines(spark, table_path(data_dir, "export_lines"))
+    return SyncedIncidents(spark, root or work_path(spark, "synced")).apply_all(lines)
+
+
 def publish_staged_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the eight staged tables with every complete CSV export in turn; what each publication changed.
 
@@ -420,6 +438,14 @@ def stream_daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fs.daily_area_counts(spark, out)
 
 
+def stream_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per area and status before the deliveries and now, kept by a stateful streaming job."""
+    out, ck = _stream_dirs(spark, "stream_status")
+    stream = _st.read_feed_stream(spark, table_path(data_dir, "report_feed"))
+    _fs.run_available(_st.case_status_stream(stream, out, ck))
+    return _fs.status_board(star_build(spark, data_dir).raw, out)
+
+
 # ---- approximate answers, patterns and models ------------------------------------
 
 

@@ -77,32 +77,6 @@ def feed_day_summary(feed: DataFrame, extract: DataFrame) -> DataFrame:
     )
 
 
-def current_case_snapshot(extract: DataFrame, feed: DataFrame) -> DataFrame:
-    """One current raw row per case number: the last version across extract then feed.
-
-    ``extract`` carries its file position ``_ord``.  Each case keeps the row
-    with the largest (source, position) through one aggregate whose partial
-    step keeps a single row per case in each task, so each input is scanned
-    once, nothing is joined back, and a case with many versions is reduced
-    map-side.
-    """
-    payload = [*RAW_COLUMNS, "feed_date", "line_no"]
-    ext = extract.select(*RAW_COLUMNS, F.lit(None).cast("date").alias("feed_date"),
-                         F.lit(None).cast("long").alias("line_no"),
-                         F.struct(F.lit(0).alias("_src"), F.col(ORD).alias("_pos")).alias("_at"))
-    fd = feed.select(*RAW_COLUMNS, "feed_date", "line_no",
-                     F.struct(F.lit(1).alias("_src"), feed_position().alias("_pos")).alias("_at"))
-    versions = ext.unionByName(fd)
-    last = versions.groupBy(F.col("dr_no").alias("_dr")).agg(
-        F.max_by(F.struct(*payload), "_at").alias("_row"),
-        F.max("_at").alias("_last"),
-        F.count(F.lit(1)).cast("long").alias("version_count"))
-    return last.select(
-        *[F.col(f"_row.{c}").alias(c) for c in RAW_COLUMNS], "version_count",
-        F.when(F.col("_last._src") == 0, F.lit("extract")).otherwise(F.lit("feed")).alias("source"),
-        F.col("_row.feed_date").alias("feed_date"), F.col("_row.line_no").alias("line_no"))
-
-
 # ---- incremental loading ----------------------------------------------------
 
 def clean_feed_rows(feed: DataFrame) -> DataFrame:

@@ -62,12 +62,6 @@ class CaseHistory(BatchStore):
             .select("dr_no", "last.*")
         self._add({"versions": new_versions(states, latest)}, days)
 
-    def apply_feed(self, feed: DataFrame, days_per_batch: int = 7) -> None:
-        """Apply every delivery day not applied yet, in order."""
-        pending = self.pending_days(feed, "feed_date")
-        for i in range(0, len(pending), days_per_batch):
-            self.apply_days(feed, pending[i:i + days_per_batch])
-
     def intervals(self) -> DataFrame:
         """Every version with its days of validity and its 28 raw columns; the current one has no end."""
         order = Window.partitionBy("dr_no").orderBy("version")

@@ -63,6 +63,16 @@ class BatchStore:
         done = set(self.loaded_days())
         return [r[0] for r in rows.select(day).distinct().orderBy(day).collect() if r[0] is not None and r[0] not in done]
 
+    def apply_days(self, rows: DataFrame, days: list) -> None:
+        """Add what ``rows`` bring on ``days``, as one batch."""
+        raise NotImplementedError
+
+    def apply_feed(self, feed: DataFrame, days_per_batch: int = 7) -> None:
+        """Apply every delivery day not applied yet, in order."""
+        pending = self.pending_days(feed, "feed_date")
+        for i in range(0, len(pending), days_per_batch):
+            self.apply_days(feed, pending[i:i + days_per_batch])
+
 
 class StarStore(BatchStore):
     """The eight star tables, keyed: a stored row never changes."""

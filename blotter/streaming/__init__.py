@@ -1,6 +1,7 @@
 """Structured Streaming jobs over the daily delivery feed."""
 
 from blotter.streaming.feed_streams import (
+    case_status_stream,
     daily_area_counts_stream,
     feed_ingest_stream,
     late_reports_stream,
@@ -9,6 +10,6 @@ from blotter.streaming.feed_streams import (
 )
 
 __all__ = [
-    "daily_area_counts_stream", "feed_ingest_stream", "late_reports_stream",
+    "case_status_stream", "daily_area_counts_stream", "feed_ingest_stream", "late_reports_stream",
     "quarantine_feed_stream", "read_feed_stream",
 ]

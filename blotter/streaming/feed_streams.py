@@ -31,6 +31,7 @@ QUARANTINE_SCHEMA = "feed_date date, line_no long, dr_no long, reason string"
 LATE_SCHEMA = "feed_date date, line_no long, dr_no long, date_occurred date, lag_days int, late boolean"
 INGEST_SCHEMA = T.StructType([f for f in FEED_SCHEMA.fields if f.name != "received_at"]
                              + [T.StructField("_ord", T.LongType()), T.StructField(BATCH, T.LongType())])
+STATUS_SCHEMA = f"dr_no long, at long, stands struct<area: int, status: string>, {BATCH} long"
 AREA_COUNTS_SCHEMA = f"arrival_day date, area int, dr_no long, lines long, {BATCH} long"
 
 
@@ -153,6 +154,39 @@ def daily_area_counts(spark: SparkSession, out_path: str) -> DataFrame:
         F.sum("lines").cast("long").alias("lines"), F.count(F.lit(1)).cast("long").alias("cases"))
 
 
+# ---- where every case stands now ---------------------------------------------------------
+
+def case_status_stream(stream: DataFrame, out_path: str, checkpoint: str):
+    """Area and status of every delivered case by its latest line, kept in checkpointed state.
+
+    No watermark: a line counts however late it arrives.  Each batch writes the
+    cases it changed.
+    """
+    latest = stream.withColumn("at", feed_position()).groupBy("dr_no").agg(
+        F.max("at").alias("at"), F.max_by(F.struct("area", "status"), "at").alias("stands"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, out_path, batch_id)
+
+    return latest.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
+def status_board(extract: DataFrame, out_path: str) -> DataFrame:
+    """Cases per area and status before the deliveries and now; ``extract`` carries its file position."""
+    written = read_written(extract.sparkSession, out_path, STATUS_SCHEMA).select(
+        "dr_no", F.lit(None).cast("long").alias("before_at"), F.struct(F.lit(1).alias("source"), "at").alias("at"), "stands")
+    stored = extract.select("dr_no", F.col("_ord").alias("before_at"),
+                            F.struct(F.lit(0).alias("source"), F.col("_ord").alias("at")).alias("at"),
+                            F.struct("area", "status").alias("stands"))
+    cases = written.unionByName(stored).groupBy("dr_no").agg(
+        F.max_by("stands", "before_at").alias("before"), F.max_by("stands", "at").alias("now"))
+    places = cases.select(F.explode(F.array(
+        F.struct(F.col("before").alias("stands"), F.lit(1).alias("before"), F.lit(0).alias("now")),
+        F.struct(F.col("now").alias("stands"), F.lit(0).alias("before"), F.lit(1).alias("now")))).alias("one")).select("one.*")
+    return places.where("stands is not null").groupBy("stands.area", "stands.status").agg(
+        F.sum("before").alias("cases_before"), F.sum("now").alias("cases_now"))
+
+
 def run_available(writer) -> None:
     """Process everything available now and stop."""
     _run(writer.trigger(availableNow=True).start())
