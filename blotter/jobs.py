@@ -34,7 +34,7 @@ from blotter.plans.published import PublishedTables
 from blotter.plans.snapshot import CaseSnapshot
 from blotter.plans.store import StarStore
 from blotter.plans.sync import SyncedIncidents
-from blotter.schemas import CLEAN_COLUMNS, FACT_COLUMNS, WIDE_COLUMNS
+from blotter.schemas import CLEAN_COLUMNS, EXPORT_HEADERS, FACT_COLUMNS, RAW_COLUMNS, WIDE_COLUMNS
 from blotter.session import work_path
 from blotter.sources import csv_files as _csv
 from blotter.sources import lines as _lines
@@ -526,6 +526,14 @@ def star_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _csv.read_csv(spark, path, loc.schema)
 
 
+def extract_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full extract written as CSV files under the export's column titles, and read back by those titles."""
+    folder = out_dir or work_path(spark, "extract_csv")
+    raw = star_build(spark, data_dir).raw
+    _csv.write_csv(raw.select(*[F.col(name).alias(title) for title, name in zip(EXPORT_HEADERS, RAW_COLUMNS)]), folder)
+    return _csv.read_raw_csv(spark, folder, multi_line=True).select(*RAW_COLUMNS)
+
+
 def wide_table_from_saved_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the staged star as eight CSV tables and build the wide analysis table from those files alone."""
     folder = out_dir or work_path(spark, "star_csv")
@@ -553,3 +561,28 @@ def relational_store_load(spark: SparkSession, data_dir: str, url: str | None =
 def daily_etl_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole daily job on the raw extract; one row per written output with its row count."""
     return _pl.run_daily(spark, table_path(data_dir, "crime_reports"), out_dir or work_path(spark, "daily"))
+
+
+# ---- all analyses in one run ---------------------------------------------------------
+
+ANALYSES = (
+    frequent_types, infrequent_types, area_counts, top_types_by_top_areas, common_type_hotspots, hour_by_type,
+    mean_age_by_type_sex, mean_age_distribution, mean_age_density, sex_by_top_types, unarmed_by_year, weapon_catalog,
+    top_weapons_per_year, weapon_type_trends, top_weapons_by_year_pivot, delay_band_leaders, delay_by_year_month,
+    top_categories_by_top_areas, hour_by_category, age_box_by_category_sex, delay_distribution, delay_density,
+    delay_summary, weapon_category_trends,
+)
+
+
+def notebook_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every analysis written as a table under its name, all at once; the rows read back from each.
+
+    The tables are published under ``root`` (a new work folder by default).  An analysis
+    that fails ends the run and leaves the tables of the run before in place.
+    """
+    published = PublishedTables(spark, root or work_path(spark, "analyses"))
+    published.publish({job.__name__: job(spark, data_dir) for job in ANALYSES}, data_dir)
+    folder = published.versions()[-1]["folder"]
+    return reduce(DataFrame.unionByName, [
+        published.table(job.__name__, folder).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(job.__name__).alias("analysis_name"), "row_count") for job in ANALYSES])
