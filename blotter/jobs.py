@@ -506,11 +506,7 @@ def age_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed raw rows parsed from CSV export lines; unreadable lines are written to quarantine."""
-    good, bad = _lines.parse_report_lines(read_report_lines(spark, table_path(data_dir, "report_lines")))
-    root = work_path(spark, "parsed_lines")
-    bad.write.parquet(f"{root}/quarantine")
-    good.write.parquet(f"{root}/parsed")
-    return spark.read.parquet(f"{root}/parsed")
+    return _lines.parse_report_lines(read_report_lines(spark, table_path(data_dir, "report_lines")))[0]
 
 
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

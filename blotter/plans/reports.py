@@ -1,7 +1,8 @@
 """The five SQL reports over the loaded store.
 
 They inner-join the loaded fact to its lookups, keep null group keys as groups
-of their own and have no limit.
+of their own and have no limit.  Incidents are counted by their codes and ids first,
+so the joins handle counts and no busy place or offence brings its single rows.
 """
 
 from __future__ import annotations
@@ -18,46 +19,51 @@ REPORT_NAMES = [
 ]
 
 
+def _counted(star: dict[str, DataFrame], *keys) -> DataFrame:
+    """Loaded incidents per ``keys``, as ``n``."""
+    return star["crime"].groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
 def most_common_crimes_by_area(star: dict[str, DataFrame]) -> DataFrame:
     """Incidents per offence description and street text (not area, not location id)."""
-    c, cc, loc = star["crime"], star["crime_code"], star["location"]
-    joined = (c.select("crime_code", "location_id")
+    cc, loc = star["crime_code"], star["location"]
+    joined = (_counted(star, "crime_code", "location_id")
               .join(cc.select("crime_code", "crime_code_description"), "crime_code")
               .join(loc.select("location_id", "location"), "location_id"))
-    out = joined.groupBy("crime_code_description", "location").agg(F.count(F.lit(1)).alias("crime_count"))
+    out = joined.groupBy("crime_code_description", "location").agg(F.sum("n").alias("crime_count"))
     return out.orderBy(F.desc("crime_count"), F.asc("crime_code_description"), F.asc("location"))
 
 
 def time_of_day_vs_crime_types(star: dict[str, DataFrame]) -> DataFrame:
     """Incidents per occurrence minute (HH:MM:SS text) and offence description."""
-    c, cc = star["crime"], star["crime_code"]
-    joined = (c.select("crime_code", F.col("time_occurred").alias("time_of_day"))
+    cc = star["crime_code"]
+    joined = (_counted(star, "crime_code", F.col("time_occurred").alias("time_of_day"))
               .join(cc.select("crime_code", "crime_code_description"), "crime_code"))
-    out = joined.groupBy("time_of_day", "crime_code_description").agg(F.count(F.lit(1)).alias("crime_count"))
+    out = joined.groupBy("time_of_day", "crime_code_description").agg(F.sum("n").alias("crime_count"))
     return out.orderBy(F.asc_nulls_first("time_of_day"), F.desc("crime_count"),
                        F.asc("crime_code_description"))
 
 
 def victim_age_gender_variation(star: dict[str, DataFrame]) -> DataFrame:
     """Incidents per offence description, victim age and victim sex; nulls form groups."""
-    c, cc, v = star["crime"], star["crime_code"], star["victim"]
-    joined = (c.select("crime_code", "victim_id")
+    cc, v = star["crime_code"], star["victim"]
+    joined = (_counted(star, "crime_code", "victim_id")
               .join(cc.select("crime_code", "crime_code_description"), "crime_code")
               .join(v.select("victim_id", "victim_age", "victim_sex"), "victim_id"))
     out = (joined.groupBy("crime_code_description", "victim_age", "victim_sex")
-           .agg(F.count(F.lit(1)).alias("victim_count")))
+           .agg(F.sum("n").alias("victim_count")))
     return out.orderBy(F.desc("victim_count"), F.asc("crime_code_description"),
                        F.asc("victim_age"), F.asc("victim_sex"))
 
 
 def weapon_usage_trends(star: dict[str, DataFrame]) -> DataFrame:
     """Incidents per offence description, weapon description and occurrence year."""
-    c, cc, w = star["crime"], star["crime_code"], star["weapon"]
-    joined = (c.select("crime_code", "weapon_code", F.year("date_occurred").alias("year"))
+    cc, w = star["crime_code"], star["weapon"]
+    joined = (_counted(star, "crime_code", "weapon_code", F.year("date_occurred").alias("year"))
               .join(cc.select("crime_code", "crime_code_description"), "crime_code")
               .join(w.select("weapon_code", "weapon_description"), "weapon_code"))
     out = (joined.groupBy("crime_code_description", "weapon_description", "year")
-           .agg(F.count(F.lit(1)).alias("crime_count")))
+           .agg(F.sum("n").alias("crime_count")))
     return out.orderBy(F.asc_nulls_first("year"), F.desc("crime_count"),
                        F.asc("crime_code_description"), F.asc("weapon_description"))
 

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.schemas import EXPORT_HEADERS, NULL_TOKENS, RAW_FIELDS
-from blotter.session import materialize
+from blotter.session import work_path
 
-HEADER_TEXT = ",".join(EXPORT_HEADERS)
 BOM = "\ufeff"
 
 BAD_QUOTES = "unbalanced_quotes"
@@ -31,20 +30,11 @@ NO_HEADER = "no_header"
 NO_CASE = "no_case_number"
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``kind`` ('header', 'blank' or 'data') and ``text`` (the line without a leading BOM)."""
-    text = F.regexp_replace(F.col("line"), "^" + BOM, "")
-    kind = (F.when(text == F.lit(HEADER_TEXT), F.lit("header"))
-            .when(F.trim(F.col("line")) == "", F.lit("blank"))
-            .otherwise(F.lit("data")))
-    return lines.withColumn("text", text).withColumn("kind", kind)
-
-
-def _parse(data: DataFrame, place: str | None = None, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+def _parse(data: DataFrame, place: str, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Split data lines into named text fields and typed values, with a reject reason.
 
     ``place`` names a column with the 0-based place of each header's field, or null
-    for a line of a file without a header; without it, fields stand in export order.
+    for a line of a file without a header.
     """
     by_header = dict(zip(EXPORT_HEADERS, RAW_FIELDS))
     schema = ", ".join(f"`f{i}` string" for i in range(len(EXPORT_HEADERS)))
@@ -56,7 +46,7 @@ def _parse(data: DataFrame, place: str | None = None, keep: tuple[str, ...] = ("
     every = F.array(*[F.col(f"_f.f{i}") for i in range(len(EXPORT_HEADERS))])
     for i, header in enumerate(EXPORT_HEADERS):
         name, dtype = by_header[header]
-        raw = F.get(every, F.get(place, F.lit(i))) if place else F.col(f"_f.f{i}")
+        raw = F.get(every, F.get(place, F.lit(i)))
         v = F.when(~raw.isin(NULL_TOKENS), raw)
         if isinstance(dtype, T.StringType):
             values[name] = v
@@ -64,24 +54,13 @@ def _parse(data: DataFrame, place: str | None = None, keep: tuple[str, ...] = ("
             typed = v.try_cast(dtype)
             values[name] = typed
             bad_number.append(v.isNotNull() & typed.isNull())
-    headless = F.col(place).isNull() if place else F.lit(False)
-    reason = (F.when(headless, F.lit(NO_HEADER)).when(F.instr(unquoted, '"') > 0, F.lit(BAD_QUOTES))
+    reason = (F.when(F.col(place).isNull(), F.lit(NO_HEADER)).when(F.instr(unquoted, '"') > 0, F.lit(BAD_QUOTES))
               .when(n_fields != len(EXPORT_HEADERS), F.lit(FIELD_COUNT))
               .when(reduce(lambda a, b: a | b, bad_number), F.lit(BAD_NUMBER)))
     return parsed.select(*keep, *[values[n].alias(n) for n, _ in RAW_FIELDS],
                          reason.alias("reason"), "line")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its 28 typed columns and ``reason`` (null when it parses).
-
-    Write this once before splitting it: a filter on ``reason`` placed directly
-    on top would be pushed below the parse and repeat it per referenced field.
-    """
-    classified = classify_lines(lines)
-    return _parse(classified.where(F.col("kind") == "data"))
-
-
 def _header_names(text: F.Column) -> F.Column:
     """The field names in a line that holds all export headers in any order, else null."""
     names = F.split(F.replace(text, F.lit('"'), F.lit("")), ",")
@@ -89,6 +68,22 @@ def _header_names(text: F.Column) -> F.Column:
     return F.when(F.contains(text, F.lit(EXPORT_HEADERS[0])) & (F.array_sort(names) == every), names)
 
 
+def _with_headers(lines: DataFrame) -> DataFrame:
+    """Add ``text`` (the line without a leading BOM), ``names`` (see ``_header_names``) and ``kind``."""
+    named = lines.withColumn("text", F.regexp_replace("line", "^" + BOM, ""))
+    named = named.withColumn("names", _header_names(F.col("text")))
+    return named.withColumn("kind", F.when(F.col("names").isNotNull(), "header")
+                            .when(F.trim("line") == "", "blank").otherwise("data"))
+
+
+def _field_places(named: DataFrame, *file: str) -> DataFrame:
+    """One row per file: the 0-based place of every export column by the file's first header, null without one."""
+    files = named.groupBy(*file).agg(F.min_by(
+        "names", F.when(F.col("names").isNotNull(), F.col("line_no"))).alias("order"))
+    place = F.transform(F.array(*map(F.lit, EXPORT_HEADERS)), lambda h: F.array_position("order", h).cast("int") - 1)
+    return files.select(*file, F.when(F.col("order").isNotNull(), place).alias("place"))
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Every line of complete exports, read by the header of its own file, whatever the order of its fields.
 
@@ -96,29 +91,29 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     its export), ``kind``, the 28 typed columns, ``reason`` (why a data line cannot be
     read, else null) and the line.  A file's first header holds for all its lines.
     """
-    text = F.regexp_replace("line", "^" + BOM, "")
-    named = lines.withColumn("text", text).withColumn("names", _header_names(F.col("text")))
-    files = named.groupBy("export_date", "file_name").agg(F.min_by(
-        "names", F.when(F.col("names").isNotNull(), F.col("line_no"))).alias("order"))
+    named = _with_headers(lines)
     rank = F.row_number().over(Window.partitionBy("export_date").orderBy("file_name"))
-    place = F.transform(F.array(*map(F.lit, EXPORT_HEADERS)), lambda h: F.array_position("order", h).cast("int") - 1)
-    # One row per file.
-    files = files.select("export_date", "file_name", rank.alias("file_rank"),
-                         F.when(F.col("order").isNotNull(), place).alias("place"))
-    kind = F.when(F.col("names").isNotNull(), "header").when(F.trim("line") == "", "blank").otherwise("data")
-    parsed = _parse(named.withColumn("kind", kind).join(files, ["export_date", "file_name"]), "place",
+    files = _field_places(named, "export_date", "file_name").withColumn("file_rank", rank)
+    parsed = _parse(named.join(files, ["export_date", "file_name"]), "place",
                     ("export_date", "file_name", "line_no", "file_rank", "kind"))
     return parsed.withColumn("reason", F.when(F.col("kind") == "data", F.coalesce(
         "reason", F.when(F.col("dr_no").isNull(), F.lit(NO_CASE)))))
 
 
-def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed rows, quarantined lines with file, line number, reason and text)."""
-    good = parsed.where(F.col("reason").isNull()).drop("reason", "line")
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-    return good, bad
-
-
 def parse_report_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed rows, quarantined lines), parsing once through a written table."""
-    return split_parsed(materialize(parse_lines(lines), "parsed_lines"))
+    """(parsed rows, quarantined lines with file, line number, reason and text) of export files.
+
+    Fields are bound by the first header of their file, or stand in export order where a
+    file has none.  All lines are written once, readable ones apart from the others.
+    """
+    spark = lines.sparkSession
+    named = _with_headers(lines)
+    usual = F.array(*map(F.lit, range(len(EXPORT_HEADERS))))
+    places = _field_places(named, "file_name").withColumn("place", F.coalesce("place", usual))
+    parsed = _parse(named.where("kind = 'data'").join(places, "file_name"), "place")
+    parsed = parsed.withColumn("readable", F.col("reason").isNull())
+    path = work_path(spark, "parsed_lines")
+    parsed.write.partitionBy("readable").parquet(path)
+    written = spark.read.schema(parsed.schema).parquet(path)
+    return (written.where("readable").drop("readable", "reason", "line"),
+            written.where("not readable").select("file_name", "line_no", "reason", "line"))
