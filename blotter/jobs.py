@@ -426,7 +426,8 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """First feed row of every case absent from the extract, ingested by a streaming job."""
     out, ck = _stream_dirs(spark, "stream_ingest")
     stream = _st.read_feed_stream(spark, table_path(data_dir, "report_feed"))
-    _fs.run_available(_st.feed_ingest_stream(stream, _raw(spark, data_dir), out, ck))
+    extract = _st.read_extract_stream(spark, table_path(data_dir, "crime_reports"))
+    _fs.run_available(_st.feed_ingest_stream(stream, extract, out, ck))
     return _fs.ingested_cases(spark, out)
 
 

@@ -16,6 +16,10 @@ ORD = "_ord"
 # Rows per numbering bucket: each bucket is numbered by one task.
 BUCKET_BITS = 20
 
+# Keys whose ids are broadcast, and the share of rows read to find the busiest.
+BUSY_KEYS = 1000
+BUSY_SAMPLE = 0.01
+
 
 def first_seen(df: DataFrame, keys: list[str], order: str = ORD) -> DataFrame:
     """One row per distinct key tuple (nulls equal) with its first position.
@@ -73,6 +77,29 @@ def attach_keys(df: DataFrame, dim: DataFrame, keys: list[str], id_col: str) ->
     return l.join(r, cond, "left").select("_a.*", F.col(f"_b.{id_col}").alias(id_col))
 
 
+def attach_busy_keys(df: DataFrame, dim: DataFrame, keys: list[str], id_col: str,
+                     fraction: float = BUSY_SAMPLE) -> DataFrame:
+    """``attach_keys`` for a large dimension some of whose keys hold a large share of the rows.
+
+    A sample of the rows tells which keys are busy.  The ids of at most ``BUSY_KEYS``
+    of them are broadcast, and their rows are spread over all tasks of the shuffled
+    join that looks up the others.  The sample only decides which way a row takes:
+    each row gets its id either way.
+    """
+    rows = df.select(*keys).sample(fraction, seed=1).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    busy = rows.orderBy(F.desc("_rows"), *keys).limit(BUSY_KEYS).alias("_k")
+    cond = reduce(lambda a, b: a & b, [F.col(f"_k.{k}").eqNullSafe(F.col(f"_d.{k}")) for k in keys])
+    ids = dim.alias("_d").join(F.broadcast(busy), cond).select("_d.*").withColumnRenamed(id_col, "_busy_id")
+    known = attach_keys(df, F.broadcast(ids), keys, "_busy_id")
+    # Rows with an id get a way of their own, on which the dimension has no rows.
+    known = known.withColumn("_way", F.when(F.col("_busy_id").isNull(), F.lit(0).cast("long"))
+                             .otherwise(F.xxhash64(*df.columns)))
+    # Always zero, but no constant, so that the way stays a key of the shuffle.
+    other = dim.withColumn("_way", F.col(id_col).cast("long") % 1)
+    return (attach_keys(known, other, [*keys, "_way"], id_col)
+            .withColumn(id_col, F.coalesce("_busy_id", id_col)).drop("_busy_id", "_way"))
+
+
 def positions_among(rows: DataFrame, targets: DataFrame, order: str = ORD,
                     out: str = "_position", bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """For each target position, its 1-based rank among the positions in ``rows``.

@@ -9,6 +9,7 @@ which interpolates linearly between order statistics.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,11 @@ def with_group_stats(counts: DataFrame, value: str, by: list[str],
     """Attach per-group n, mean, sample variance, min, max and exact quantiles to value counts.
 
     Computed as window aggregates over the value-count table, whose size is
-    the number of distinct (group, value) pairs.
+    the number of distinct (group, value) pairs.  Without groups no task sees all
+    distinct values (``_with_overall_stats``).
     """
+    if not by:
+        return _with_overall_stats(counts, value, quantiles)
     v = F.col(value).cast("double")
     c = F.col("_count")
     w = Window.partitionBy(*by)
@@ -44,6 +48,57 @@ def with_group_stats(counts: DataFrame, value: str, by: list[str],
                        F.sum(c * (v - F.col("_mean")) ** 2).over(w) / (F.col("_total") - 1)))
 
 
+def _with_overall_stats(counts: DataFrame, value: str, quantiles: tuple[float, ...]) -> DataFrame:
+    """``with_group_stats`` for a single group: the same columns, computed over many tasks.
+
+    The value counts are written in ranges of ascending values.  One row of sums per
+    range tells which ranges hold the order statistics that the quantiles need, and
+    only those are ordered.  The driver sees these sums and two values per quantile.
+    """
+    v = F.col(value).cast("double")
+    c = F.col("_count")
+    ranged = materialize(counts.repartitionByRange(value).withColumn("_range", F.spark_partition_id()), "value-ranges")
+    sums = (ranged.groupBy("_range").agg(F.sum(c).alias("n"), F.sum(v * c).alias("sum"),
+                                         F.min(v).alias("min"), F.max(v).alias("max")).orderBy("_range").collect())
+    total = sum(r.n for r in sums)
+    if not total:
+        null = F.lit(None).cast("double")
+        return ranged.drop("_range").withColumns({
+            "_total": F.lit(None).cast("long"), "_mean": null, "_min": null, "_max": null,
+            "_q": F.array(*[null for _ in quantiles]), "_var": null})
+    mean = math.fsum(r.sum for r in sums) / total
+    places = [q * (total - 1) for q in quantiles]
+    found = _values_at(ranged, value, {r["_range"]: r.n for r in sums},
+                       sorted({at for p in places for at in (math.floor(p), math.ceil(p))}))
+    # Linear interpolation between the two neighbouring order statistics.
+    quartiles = [found[math.floor(p)] if p == math.floor(p) else
+                 (math.ceil(p) - p) * found[math.floor(p)] + (p - math.floor(p)) * found[math.ceil(p)] for p in places]
+    squares = ranged.agg(F.sum(c * (v - F.lit(mean)) ** 2)).first()[0]
+    return ranged.drop("_range").withColumns({
+        "_total": F.lit(total).cast("long"), "_mean": F.lit(mean),
+        "_min": F.lit(min(r.min for r in sums)), "_max": F.lit(max(r.max for r in sums)),
+        "_q": F.array(*[F.lit(q) for q in quartiles]),
+        "_var": F.lit(squares / (total - 1) if total > 1 else None).cast("double")})
+
+
+def _values_at(ranged: DataFrame, value: str, sizes: dict[int, int], places: list[int]) -> dict[int, float]:
+    """The values at the 0-based ``places`` in ascending order; ``sizes`` has the rows of each range, in order."""
+    wanted, before = {}, 0
+    for part, n in sizes.items():
+        inside = [at - before for at in places if before <= at < before + n]
+        if inside:
+            wanted[part] = (before, inside)
+        before += n
+    upto = F.sum("_count").over(Window.partitionBy("_range").orderBy(value))
+    running = (ranged.where(F.col("_range").isin(list(wanted)))
+               .select("_range", F.col(value).cast("double").alias("_v"), "_count", upto.alias("_upto")))
+    hits = [(F.col("_range") == part) & (F.col("_upto") - F.col("_count") <= at) & (F.col("_upto") > at)
+            for part, (_, inside) in wanted.items() for at in inside]
+    rows = running.where(reduce(lambda a, b: a | b, hits)).collect()
+    return {wanted[r["_range"]][0] + at: r["_v"] for r in rows for at in wanted[r["_range"]][1]
+            if r["_upto"] - r["_count"] <= at < r["_upto"]}
+
+
 def describe(df: DataFrame, value: str) -> DataFrame:
     """One row: n, mean, std (sample; null when n < 2), min, q25, q50, q75, max."""
     stats = with_group_stats(value_counts(df, value), value, [])

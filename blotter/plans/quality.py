@@ -26,8 +26,13 @@ LABEL_PAIRS = [
 
 
 def duplicate_case_conflicts(raw: DataFrame) -> DataFrame:
-    """Case numbers on more than one row, with how many distinct versions they have."""
-    versions = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    """Case numbers on more than one row, with how many distinct versions they have.
+
+    Case numbers alone are counted first; whole rows are compared for repeated cases only.
+    """
+    repeated = raw.groupBy("dr_no").count().where("count > 1").select(F.col("dr_no").alias("_case"))
+    rows = raw.join(repeated, F.col("dr_no").eqNullSafe(F.col("_case")), "left_semi")
+    versions = rows.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_case = versions.groupBy("dr_no").agg(
         F.sum("_n").cast("long").alias("row_count"),
         F.count(F.lit(1)).cast("long").alias("version_count"))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import ORD, attach_keys, dense_ids, first_seen
+from blotter.operators.ordering import ORD, attach_busy_keys, attach_keys, dense_ids, first_seen
 from blotter.schemas import (
     FACT_COLUMNS,
     FACT_FOREIGN_KEYS,
@@ -116,7 +116,7 @@ def lookup_dimensions_long(lookups: dict[str, DataFrame]) -> DataFrame:
 def keyed_incidents(clean: DataFrame, victim: DataFrame, location: DataFrame) -> DataFrame:
     """Clean rows with their victim and location ids attached (null-safe natural keys)."""
     with_victim = attach_keys(clean, victim, VICTIM_KEYS, "victim_id")
-    return attach_keys(with_victim, location, LOCATION_KEYS, "location_id")
+    return attach_busy_keys(with_victim, location, LOCATION_KEYS, "location_id")
 
 
 def staged_fact_natural(keyed: DataFrame) -> DataFrame:

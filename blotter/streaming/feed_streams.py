@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions import parse_report_date
-from blotter.operators.ordering import first_per_key, keys_present
 from blotter.plans.cleaning import drop_reason
 from blotter.plans.feed import feed_position
-from blotter.schemas import FEED_SCHEMA, RAW_COLUMNS
+from blotter.schemas import FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from blotter.sources.tables import read_written
 
 BATCH = "_batch"
@@ -29,8 +28,10 @@ LATE_AFTER_DAYS = 30
 # Layouts of the tables the streams write.
 QUARANTINE_SCHEMA = "feed_date date, line_no long, dr_no long, reason string"
 LATE_SCHEMA = "feed_date date, line_no long, dr_no long, date_occurred date, lag_days int, late boolean"
-INGEST_SCHEMA = T.StructType([f for f in FEED_SCHEMA.fields if f.name != "received_at"]
-                             + [T.StructField("_ord", T.LongType()), T.StructField(BATCH, T.LongType())])
+LINE_COLUMNS = [*RAW_COLUMNS, "feed_date", "line_no"]
+INGEST_SCHEMA = T.StructType([
+    T.StructField("dr_no", T.LongType()), T.StructField("at", T.LongType()),
+    T.StructField("line", T.StructType([FEED_SCHEMA[c] for c in LINE_COLUMNS])), T.StructField(BATCH, T.LongType())])
 STATUS_SCHEMA = f"dr_no long, at long, stands struct<area: int, status: string>, {BATCH} long"
 AREA_COUNTS_SCHEMA = f"arrival_day date, area int, dr_no long, lines long, {BATCH} long"
 
@@ -42,15 +43,21 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     schema: T.StructType = FEED_SCHEMA) -> DataFrame:
     """The delivery feed as a stream.  A single Parquet file is read through an exact glob."""
     source = path if _is_directory(spark, path) else path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
+def read_extract_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The full extract as a stream; files added to its folder later are read when they appear."""
+    return read_feed_stream(spark, path, schema=RAW_SCHEMA)
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
@@ -99,32 +106,35 @@ def late_reports_stream(stream: DataFrame, timely_path: str, late_path: str, che
 
 # ---- first arrival of new cases ---------------------------------------------------
 
-def feed_ingest_stream(stream: DataFrame, known_cases: DataFrame, out_path: str, checkpoint: str):
-    """Append the first feed row of each case absent from ``known_cases``.
+# Position of the extract's cases: before every delivery line.
+IN_EXTRACT = -2**63
+
 
-    The written table is the deduplication state: a batch keeps, per case, its
-    earliest row by (feed_date, line_no), drops cases of the extract and cases
-    already written by earlier batches with an earlier position.
+def feed_ingest_stream(stream: DataFrame, extract: DataFrame, out_path: str, checkpoint: str):
+    """Append the first feed line of each case that the streamed ``extract`` does not hold.
+
+    Both streams meet in one aggregate, whose checkpointed state knows every case by
+    its number.  The extract is read once; after that a batch looks up its own cases
+    only, however many are known.  A line that comes late but stands first replaces
+    the one written before, and so does a case that the extract gains later.
     """
+    lines = stream.select("dr_no", feed_position().alias("at"), F.struct(*LINE_COLUMNS).alias("line"))
+    known = extract.select("dr_no", F.lit(IN_EXTRACT).alias("at"),
+                           F.lit(None).cast(lines.schema["line"].dataType).alias("line"))
+    cases = lines.unionByName(known).groupBy("dr_no").agg(
+        F.min("at").alias("at"), F.min_by("line", "at").alias("line"), F.count("line").alias("delivered"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("_ord", feed_position())
-        known = keys_present(known_cases, rows, ["dr_no"])
-        fresh = first_per_key(rows.join(known, "dr_no", "left_anti"), "dr_no")
-        earlier = read_written(spark, out_path, INGEST_SCHEMA).where(F.col(BATCH) < batch_id)
-        seen = (earlier.join(fresh.select("dr_no"), "dr_no", "left_semi")
-                .groupBy("dr_no").agg(F.min("_ord").alias("_seen")))
-        fresh = (fresh.join(seen, "dr_no", "left")
-                 .where(F.col("_seen").isNull() | (F.col("_ord") < F.col("_seen"))).drop("_seen"))
-        _write_batch(fresh.select(*RAW_COLUMNS, "feed_date", "line_no", "_ord"), out_path, batch_id)
+        _write_batch(batch.where("delivered > 0").drop("delivered"), out_path, batch_id)
 
-    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return cases.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
 def ingested_cases(spark: SparkSession, out_path: str) -> DataFrame:
-    """The ingested table: one row per new case, its first feed row."""
+    """The ingested table: one row per new case, its first feed line."""
     written = read_written(spark, out_path, INGEST_SCHEMA)
-    return first_per_key(written, "dr_no").select(*RAW_COLUMNS, "feed_date", "line_no")
+    firsts = written.groupBy("dr_no").agg(F.min_by("line", "at").alias("line"))
+    return firsts.where("line is not null").select("line.*")
 
 
 # ---- lines and cases per arrival day and area ------------------------------------------

@@ -143,7 +143,7 @@ def _split_feed_by_day(sf_dir: str) -> str:
 
 def test_ingest_stream_independent_of_batches_and_restart(spark, sf001):
     folder = _split_feed_by_day(sf001)
-    known = jobs._raw(spark, sf001)
+    known = fs.read_extract_stream(spark, table_path(sf001, "crime_reports"))
     out = tempfile.mkdtemp(prefix="ingest-", dir="/tmp") + "/out"
     ck = out + "-ck"
     # First run sees a few files, second run (restart from checkpoint) the rest.
@@ -158,6 +158,37 @@ def test_ingest_stream_independent_of_batches_and_restart(spark, sf001):
     assert as_bag(got) == as_bag(expected)
 
 
+def test_ingest_reads_the_extract_once_and_follows_what_it_gains(spark, sf001, tmp_path):
+    """A later delivery reads no case of the extract again; a case that the extract gains is no new case any more."""
+    feed, extract = (pq.read_table(f"{sf001}/{name}.parquet") for name in ("report_feed", "crime_reports"))
+    days = sorted(set(feed.column("feed_date").to_pylist()))
+    half = feed.column("feed_date").to_pandas() <= days[len(days) // 2]
+    for name in ("feed", "extract"):
+        (tmp_path / name).mkdir()
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def deliver() -> int:
+        """Run what is new; returns the number of rows read."""
+        query = fs.feed_ingest_stream(fs.read_feed_stream(spark, str(tmp_path / "feed")),
+                                      fs.read_extract_stream(spark, str(tmp_path / "extract")), out, ck)
+        query = query.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return sum(p["numInputRows"] for p in query.recentProgress)
+
+    pq.write_table(extract, tmp_path / "extract" / "a.parquet")
+    pq.write_table(feed.filter(half.to_numpy()), tmp_path / "feed" / "a.parquet")
+    assert deliver() == len(extract) + half.sum()
+    pq.write_table(feed.filter(~half.to_numpy()), tmp_path / "feed" / "b.parquet")
+    assert deliver() == (~half).sum()
+    new = {r.dr_no for r in fs.ingested_cases(spark, out).collect()}
+    assert new == set(feed.column("dr_no").to_pylist()) - set(extract.column("dr_no").to_pylist())
+    gained = min(new)
+    rows = feed.filter([no == gained for no in feed.column("dr_no").to_pylist()])
+    pq.write_table(rows.select(RAW_COLUMNS).slice(0, 1), tmp_path / "extract" / "b.parquet")
+    assert deliver() == 1
+    assert {r.dr_no for r in fs.ingested_cases(spark, out).collect()} == new - {gained}
+
+
 def test_area_count_stream_independent_of_batches(spark, sf001):
     folder = _split_feed_by_day(sf001)
     out = tempfile.mkdtemp(prefix="counts-", dir="/tmp") + "/out"

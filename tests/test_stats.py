@@ -66,3 +66,25 @@ def test_histogram_counts_sum_to_non_null_count_per_group(spark):
         assert totals == {"a": 500, "b": 3}
         if bins:
             assert {r.g: r.k for r in out.groupBy("g").agg(F.count("*").alias("k")).collect()} == {"a": bins, "b": bins}
+
+
+def test_overall_statistics_of_many_values_take_many_tasks(spark):
+    """Quantiles that fall into different ranges of values, between two ranges and on repeated values."""
+    from blotter.operators.stats import value_counts, with_group_stats
+
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.lognormal(3, 2, 5000), np.full(1500, 7.5), [-4.0]])
+    df = spark.createDataFrame([(float(v),) for v in x], "v double")
+    quantiles = (0.0, 0.1, 0.25, 0.333, 0.5, 0.75, 0.999, 1.0)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stats = with_group_stats(value_counts(df, "v"), "v", [], quantiles)
+        assert stats.select(F.spark_partition_id()).distinct().count() > 1
+        row = stats.first()
+        one = describe(df, "v").first()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert np.allclose(row["_q"], np.quantile(x, quantiles), rtol=1e-12)
+    assert (row["_total"], row["_min"], row["_max"]) == (len(x), x.min(), x.max())
+    assert np.allclose([row["_mean"], row["_var"]], [x.mean(), x.var(ddof=1)])
+    assert (one.n, one.q50) == (len(x), np.median(x)) and np.isclose(one.std, x.std(ddof=1))
