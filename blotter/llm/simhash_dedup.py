@@ -9,6 +9,11 @@ an equality join: one side lists its two segments as they are, the other also
 with each bit of the second segment flipped.  Longer chains and then the full
 distance are checked inside that join.
 
+Two segments are too short a key for very many fingerprints: chance meetings grow
+with the square of their number.  From ``LONG_KEYS_FROM`` on the key has three
+segments, which differ in two bits at most, and both sides list theirs with each bit
+of the last two flipped.  Both keys find the same pairs.
+
 Only different fingerprints are compared.  Copies meet once, in the aggregate
 that lists the fingerprints.
 """
@@ -29,6 +34,8 @@ from blotter.sources.tables import table_path
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
+# Distinct fingerprints from which on chance meetings cost more than the rows of longer keys.
+LONG_KEYS_FROM = 100_000_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -65,9 +72,13 @@ def fingerprints(df: DataFrame, text_col: str, keep: list[str], shingle_words: i
     return map_texts(df, text_col, keep, [StructField(out, LongType())], compute)
 
 
-def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs (a, b) of the distinct fingerprints in ``prints`` (fp) that differ in at most ``max_bits`` bits."""
+def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, key_segments: int = 2) -> DataFrame:
+    """Pairs (a, b) of the distinct fingerprints in ``prints`` (fp) that differ in at most ``max_bits`` bits.
+
+    The join key is a chain of ``key_segments``, 2 or 3; the pairs do not depend on it.
+    """
     segments = max_bits + 1
+    key_segments = min(key_segments, segments)
     cuts = [64 * i // segments for i in range(segments + 1)]
     width = [b - a for a, b in zip(cuts, cuts[1:])]
 
@@ -85,15 +96,15 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     def keys(flips: bool) -> F.Column:
         found = []
         for i in range(segments):
-            own = F.col("fp").bitwiseAND(F.lit(chain(i, min(2, segments))))
-            second = (i + 1) % segments
-            turned = range(cuts[second], cuts[second] + width[second]) if flips and segments > 1 else []
+            own = F.col("fp").bitwiseAND(F.lit(chain(i, key_segments)))
+            later = [(i + k) % segments for k in range(1, key_segments)] if flips else []
+            turned = [bit for k in later for bit in range(cuts[k], cuts[k + 1])]
             for value in (own, *(own.bitwiseXOR(F.lit(signed(1 << bit))) for bit in turned)):
                 found.append(F.struct(F.lit(i).cast("byte").alias("start"), value.alias("key")))
         return F.explode(F.array(*found))
 
     left = prints.select(F.col("fp").alias("a"), keys(True).alias("k")).select("a", "k.start", "k.key")
-    right = prints.select(F.col("fp").alias("b"), keys(False).alias("k")).select("b", "k.start", "k.key")
+    right = prints.select(F.col("fp").alias("b"), keys(key_segments > 2).alias("k")).select("b", "k.start", "k.key")
     differ = F.col("a").bitwiseXOR(F.col("b"))
     within = F.bit_count(differ) <= max_bits
     for length in range(segments - 1, 2, -1):
@@ -116,7 +127,7 @@ def near_duplicate_groups(df: DataFrame, id_col: str, text_col: str, shingle_wor
     marked = materialize(fingerprints(df.select(F.col(id_col).alias("id"), text_col), text_col, ["id"],
                                       shingle_words), "fingerprints")
     distinct = materialize(marked.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("id").alias("first")), "distinct")
-    groups = linked_groups(near_fingerprints(distinct, max_bits))
+    groups = linked_groups(near_fingerprints(distinct, max_bits, 3 if distinct.count() >= LONG_KEYS_FROM else 2))
     joined = distinct.join(groups.withColumnRenamed("node", "fp"), "fp")
     smallest = joined.groupBy("group").agg(F.min("first").alias("smallest"))
     linked = joined.join(smallest, "group").select("fp", "smallest")

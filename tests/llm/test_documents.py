@@ -9,6 +9,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from blotter.llm import (
@@ -95,13 +96,14 @@ def test_near_copies(docs, rows, none):
     assert simhash_dedup.drop_near_copies(None, none, "").count() == 0
 
 
-@pytest.mark.parametrize("bits", [1, 3, 4])
-def test_near_fingerprints_miss_no_pair(spark, bits):
+@pytest.mark.parametrize("bits, key_segments", [(0, 2), (1, 2), (3, 2), (4, 2), (1, 3), (2, 3), (4, 3)])
+def test_near_fingerprints_miss_no_pair(spark, bits, key_segments):
     rnd = random.Random(bits)
     values = [rnd.getrandbits(64) for _ in range(40)]
     values += [v ^ sum(1 << b for b in rnd.sample(range(64), rnd.randrange(1, 7))) for v in values for _ in range(4)]
     signed = sorted({v - (1 << 64) if v >> 63 else v for v in values})
-    got = simhash_dedup.near_fingerprints(spark.createDataFrame([(v,) for v in signed], "fp long"), bits).collect()
+    prints = spark.createDataFrame([(v,) for v in signed], "fp long")
+    got = simhash_dedup.near_fingerprints(prints, bits, key_segments).collect()
     want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= bits}
     assert {tuple(r) for r in got} == want
 
@@ -174,6 +176,45 @@ def test_toxic_texts_are_found(spark, none):
     assert toxicity.score_toxicity(docs, "text", untaught, []).where("score > 0.01").count() == 0
 
 
+def test_toxicity_model_equals_a_plain_learner(spark):
+    """The same steps word by word, with a dictionary per coefficient instead of hashed arrays."""
+    rnd = random.Random(8)
+    texts = [" ".join(rnd.choices([f"w{i}" for i in range(12)], k=rnd.randrange(0, 9))) for _ in range(60)]
+    labels = [int("w3 w4" in t or "w5" in t.split()) for t in texts]
+
+    def features(text):
+        words = text.split()
+        return {*words, *zip(words, words[1:]), *((a, None, b) for a, b in zip(words, words[2:]))}
+
+    alpha, beta, l1, l2 = 2.0, 1.0, 0.3, 0.01
+    z, n = collections.defaultdict(float), collections.defaultdict(float)
+
+    def weight(f):
+        pull = l1 if f != "bias" else 0
+        if abs(z[f]) <= pull:
+            return 0.0
+        return -(z[f] - math.copysign(pull, z[f])) / ((beta + math.sqrt(n[f])) / alpha + l2)
+
+    order = np.random.default_rng(7)
+    for _ in range(3):
+        for k in order.permutation(len(texts)):
+            own = {f: weight(f) for f in [*features(texts[k]), "bias"]}
+            slope = 1 / (1 + math.exp(-sum(own.values()))) - labels[k]
+            for f, w in own.items():
+                z[f] += slope - (math.sqrt(n[f] + slope ** 2) - math.sqrt(n[f])) / alpha * w
+                n[f] += slope ** 2
+    want = [1 / (1 + math.exp(-sum(map(weight, [*features(t), "bias"])))) for t in texts]
+
+    index = toxicity._distinct_features([t.encode() for t in texts])[0]
+    assert [len(i) for i in index] == [len(features(t)) for t in texts]
+    weights, bias = toxicity.ftrl_weights(list(zip(index, labels)), 3, alpha, beta, l1, l2)
+    used = np.flatnonzero(weights)
+    assert 0 < len(used) < len({f for t in texts for f in features(t)})
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = toxicity.score_toxicity(docs, "text", (used, weights[used], bias), ["doc_id"]).collect()
+    assert np.allclose([r["score"] for r in sorted(got)], want)
+
+
 def test_benchmark_items_are_found(spark, docs, none):
     rnd = random.Random(5)
     words = [f"v{i}" for i in range(4000)]
