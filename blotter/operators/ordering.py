@@ -129,8 +129,8 @@ def positions_among(rows: DataFrame, targets: DataFrame, order: str = ORD,
     return targets.join(ranked, order, "left")
 
 
-def keys_present(table: DataFrame, probe: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct key tuples of ``probe`` that also occur in ``table`` (nulls equal).
+def rows_with_keys(table: DataFrame, probe: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``table`` whose key tuple also occurs in ``probe`` (nulls equal).
 
     ``table`` is large and ``probe`` small (a day's delivery, a batch): the
     large side is only scanned and probed against the probe keys, which Spark
@@ -139,4 +139,9 @@ def keys_present(table: DataFrame, probe: DataFrame, keys: list[str]) -> DataFra
     """
     small = probe.select(*keys).distinct()
     cond = reduce(lambda a, b: a & b, [F.col(f"_t.{k}").eqNullSafe(F.col(f"_s.{k}")) for k in keys])
-    return table.select(*keys).alias("_t").join(small.alias("_s"), cond, "left_semi").distinct()
+    return table.alias("_t").join(small.alias("_s"), cond, "left_semi")
+
+
+def keys_present(table: DataFrame, probe: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct key tuples of the small ``probe`` that also occur in the large ``table`` (nulls equal)."""
+    return rows_with_keys(table.select(*keys), probe, keys).distinct()

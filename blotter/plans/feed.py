@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import ORD, attach_keys, dense_ids, first_seen, keys_present
+from blotter.operators.ordering import ORD, attach_keys, dense_ids, first_seen, keys_present, rows_with_keys
 from blotter.plans.cleaning import clean_before_imputation
 from blotter.plans.star import ATTACHED_KEYS, _flag_first, _flag_orphans, split_lookups, stack_lookups
 from blotter.schemas import (
@@ -126,12 +126,13 @@ def apply_clean(store: dict[str, DataFrame], clean: DataFrame) -> dict[str, Data
     gives the same rows as loading them one by one.
     """
     new: dict[str, DataFrame] = {}
+    dims: dict[str, DataFrame] = {}
     for name, keys, id_col in (("victim", VICTIM_KEYS, "victim_id"), ("location", LOCATION_KEYS, "location_id")):
         max_id = store[name].agg(F.max(id_col)).collect()[0][0] or 0
-        new[name] = materialize(_new_profiles(clean, store[name], keys, id_col, int(max_id)),
-                                f"feed_{name}")
-    dims = {name: store[name].select(*new[name].columns).unionByName(new[name])
-            for name in ("victim", "location")}
+        # Of the stored profiles only those that the new rows name take part from here on.
+        named = materialize(rows_with_keys(store[name], clean, keys), f"feed_stored_{name}")
+        new[name] = materialize(_new_profiles(clean, named, keys, id_col, int(max_id)), f"feed_{name}")
+        dims[name] = named.select(*new[name].columns).unionByName(new[name])
     fresh_codes = {}
     for name, code, label in LOOKUPS:
         pairs = first_seen(clean.where(F.col(code).isNotNull()), [code, label])
