@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.graph import connected_components
 from blotter.operators.kmeans import kmeans
-from blotter.operators.proximity import cell_of, cells_around, distance
+from blotter.operators.proximity import distance, tile_of, tiles_within
 from blotter.operators.ranking import top_k
 from blotter.session import materialize
 
@@ -66,38 +68,38 @@ def location_hotspot_clusters(clean: DataFrame, k: int = 20, max_rounds: int = 5
 def near_repeats(star: dict[str, DataFrame], metres: float = 200.0, days: int = 14) -> DataFrame:
     """Incidents that follow earlier ones of the same offence close by, with how many and the latest.
 
-    Earlier days are counted from one row per offence, place and day, so a busy address
-    costs no more than its days.  Only incidents of the same day are compared one by one.
+    The last incident of an offence, place and day stands for all of them on later days, so a
+    busy address costs no more than its days.  Only incidents of the same day are compared one by one.
     """
     places = star["location"].where("latitude is not null and longitude is not null and (latitude != 0 or longitude != 0)")
-    incidents = materialize(star["crime"].where("crime_code is not null").join(places, "location_id").select(
-        "case_number", "crime_code", "date_occurred", F.datediff("date_occurred", F.lit("1970-01-01")).alias("day"),
-        "latitude", "longitude"), "located-incidents")
-    spot = ["crime_code", "day", "latitude", "longitude"]
-    cell = cell_of("latitude", "longitude", metres)
-    around = F.explode(cells_around("latitude", "longitude", metres)).alias("cell")
-    near = distance("latitude", "longitude", "lat", "lon") <= metres
-
-    daily = incidents.groupBy(*spot).agg(F.count(F.lit(1)).alias("n"), F.max("case_number").alias("last"))
-    daily = materialize(daily, "daily-places")
-    # Blocks of days as long as the search: what is looked for lies in a day's own block or the one before.
-    earlier = daily.select("crime_code", cell.alias("cell"), F.floor(F.col("day") / days).alias("block"),
-                           F.col("day").alias("on"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "n", "last")
-    asked = daily.select(*spot, around).withColumn(
-        "block", F.explode(F.array(F.floor(F.col("day") / days), F.floor(F.col("day") / days) - 1)))
-    before = asked.join(earlier, ["crime_code", "cell", "block"]).where(
-        (F.col("on") < F.col("day")) & (F.col("on") >= F.col("day") - days) & near)
-    before = before.groupBy(*spot).agg(F.sum("n").alias("n"), F.max(F.struct("on", "last")).alias("latest"))
-    first = incidents.join(before, spot).select("case_number", "n", "latest")
-
-    others = incidents.select("crime_code", "day", cell.alias("cell"), F.col("case_number").alias("last"),
-                              F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    same_day = incidents.select("case_number", *spot, around).join(others, ["crime_code", "day", "cell"]).where(
-        (F.col("last") < F.col("case_number")) & near)
-    same_day = same_day.groupBy("case_number").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.struct(F.col("day").alias("on"), "last")).alias("latest"))
-
-    found = first.unionByName(same_day).groupBy("case_number").agg(F.sum("n").alias("n"), F.max("latest").alias("latest"))
-    return incidents.join(found, "case_number").select(
-        "case_number", "crime_code", "date_occurred", F.col("n").alias("precursor_count"),
-        F.col("latest.last").alias("last_case_number"), (F.col("day") - F.col("latest.on")).alias("days_since"))
+    spot = Window.partitionBy("crime_code", "day", "latitude", "longitude").orderBy("case_number")
+    incidents = star["crime"].where("crime_code is not null and date_occurred is not null").join(places, "location_id").select(
+        "case_number", "crime_code", F.datediff("date_occurred", F.lit("1970-01-01")).alias("day"), "latitude", "longitude")
+    incidents = materialize(incidents.withColumn(
+        "total", F.when(F.lead("case_number").over(spot).isNull(), F.row_number().over(spot))), "located-incidents")
+
+    # Spans of days twice as long as the search: what is looked for lies in the span of a day or of the search's first day.
+    span = lambda day: F.floor(day / (2 * days))
+    box = lambda tile, day: F.xxhash64("crime_code", tile, span(day))
+    boxes = F.array_distinct(F.flatten(F.transform(
+        tiles_within("latitude", "longitude", metres),
+        lambda tile: F.array(box(tile, F.col("day")), box(tile, F.col("day") - days)))))
+    asked = incidents.select("case_number", "crime_code", "day", "latitude", "longitude", F.explode(boxes).alias("box"))
+    # Day and case as one number, so that the latest is a plain maximum; a step is wider than all case numbers.
+    step = F.lit(Decimal(2 * 10**19))
+    latest = F.col("day").cast("decimal(8,0)") * step + F.col("case_number")
+    earlier = incidents.select(
+        box(tile_of("latitude", "longitude", metres), F.col("day")).alias("box"), "crime_code", F.col("day").alias("on"),
+        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.col("case_number").alias("last"), "total",
+        latest.alias("latest"))
+    before = (F.col("on") < F.col("day")) & (F.col("on") >= F.col("day") - days) & F.col("total").isNotNull()
+    same_day = (F.col("on") == F.col("day")) & (F.col("last") < F.col("case_number"))
+    found = asked.join(earlier, ["box", "crime_code"]).where(
+        (before | same_day) & (distance("latitude", "longitude", "lat", "lon") <= metres)
+    ).groupBy("case_number", "crime_code", "day").agg(
+        F.sum(F.when(F.col("on") < F.col("day"), F.col("total")).otherwise(1)).alias("precursor_count"),
+        F.max("on").alias("on"), F.max("latest").alias("latest"))
+    return found.select(
+        "case_number", "crime_code", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("date_occurred"),
+        "precursor_count", (F.col("latest") - F.col("on").cast("decimal(8,0)") * step).cast("long").alias("last_case_number"),
+        (F.col("day") - F.col("on")).alias("days_since"))

@@ -8,7 +8,10 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from blotter import jobs
+from blotter.operators.proximity import tile_of, tiles_within
 from blotter.plans.build import star_build
 from blotter.plans.patterns import near_repeats
 
@@ -63,3 +66,18 @@ def test_dense_places_and_borders(spark, lat, lon):
                                   "latitude double, longitude double, location_id long")
     star = {"crime": table.drop("latitude", "longitude"), "location": table.select("location_id", "latitude", "longitude")}
     assert {tuple(r) for r in near_repeats(star).collect()} == compare_all(rows)
+
+
+def test_few_copies_find_all_neighbours(spark):
+    """Made-up points of a city: each lies in few tiles, and those hold all that is within the distance."""
+    rnd = random.Random(5)
+    rows = []
+    for _ in range(4000):
+        lat, lon, angle = rnd.uniform(33.7, 34.3), rnd.uniform(-118.7, -118.1), rnd.uniform(0, 2 * math.pi)
+        north = math.degrees(199 * math.sin(angle) / 6_371_000)
+        east = math.degrees(199 * math.cos(angle) / 6_371_000) / math.cos(math.radians(lat))
+        rows.append((lat, lon, lat + north, lon + east))
+    points = spark.createDataFrame(rows, "lat double, lon double, lat2 double, lon2 double")
+    tiles = F.array_distinct(tiles_within("lat", "lon", 200.0))
+    copies, found = points.select(F.avg(F.size(tiles)), F.min(F.array_contains(tiles, tile_of("lat2", "lon2", 200.0)))).first()
+    assert found and copies < 2.5
