@@ -7,6 +7,8 @@ ages with boosted regression trees over six incident attributes.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,16 @@ def weapon_use_model(clean: DataFrame, last_train_year: int = 2023, score_year:
                          vector_to_array("probability")[1].alias("probability"))
 
 
+# Training rows that one task holds in memory at most.
+ROWS_PER_TASK = 1_000_000
+
+
+def spread_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """``count`` rows dealt by ``key`` so that no task holds many more than ``ROWS_PER_TASK``; few rows stay as they are."""
+    tasks = math.ceil(count / ROWS_PER_TASK)
+    return rows.repartition(tasks, key) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 AGE_FEATURES = ["crime_code", "area_id", "premise_code", "victim_sex", "victim_descent", "hour"]
 
 
@@ -81,12 +93,15 @@ def age_imputation_model(clean_unfilled: DataFrame, holdout_mod: int = 10, trees
     train = rows.where(~F.col("held_out") & F.col("true_age").isNotNull())
     targets = rows.where(F.col("held_out") | F.col("true_age").isNull())
     result = ["case_number", "held_out", "true_age"]
-    if train.isEmpty():
+    known_rows = train.count()
+    if not known_rows:
         return targets.select(*result, F.lit(None).cast("int").alias("predicted_age"))
 
     indexer = StringIndexer(inputCols=AGE_FEATURES, outputCols=[f"{c}_ix" for c in AGE_FEATURES],
                             handleInvalid="keep").fit(train)
     assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in AGE_FEATURES], outputCol="features")
+    # Written rows are small, but learning keeps them in memory in a longer form.
+    train = spread_rows(train, "case_number", known_rows)
     categories = max(map(len, indexer.labelsArray)) + 1  # one more for values not seen in training
     model = GBTRegressor(labelCol="true_age", maxIter=trees, maxDepth=depth, maxBins=max(32, categories), seed=0).fit(
         assembler.transform(indexer.transform(train)))
