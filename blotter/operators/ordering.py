@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import materialize
+
 ORD = "_ord"
 
 # Rows per numbering bucket: each bucket is numbered by one task.
@@ -20,6 +22,12 @@ BUCKET_BITS = 20
 BUSY_KEYS = 1000
 BUSY_SAMPLE = 0.01
 
+# The number by which ``attach_busy_keys`` spreads rows over tasks.
+PLACED_BY = "_placed_by"
+
+# Keys that are sent to every task at most; more are joined by a shuffle.
+FEW_KEYS = 5_000_000
+
 
 def first_seen(df: DataFrame, keys: list[str], order: str = ORD) -> DataFrame:
     """One row per distinct key tuple (nulls equal) with its first position.
@@ -78,26 +86,35 @@ def attach_keys(df: DataFrame, dim: DataFrame, keys: list[str], id_col: str) ->
 
 
 def attach_busy_keys(df: DataFrame, dim: DataFrame, keys: list[str], id_col: str,
-                     fraction: float = BUSY_SAMPLE) -> DataFrame:
+                     fraction: float = BUSY_SAMPLE, keep_place: bool = False) -> DataFrame:
     """``attach_keys`` for a large dimension some of whose keys hold a large share of the rows.
 
     A sample of the rows tells which keys are busy.  The ids of at most ``BUSY_KEYS``
     of them are broadcast, and their rows are spread over all tasks of the shuffled
     join that looks up the others.  The sample only decides which way a row takes:
-    each row gets its id either way.
+    each row gets its id either way.  With ``keep_place`` the column ``PLACED_BY`` stays:
+    rows equal in all but their position are equal in it, and grouping by it too needs no
+    further shuffle.
     """
     rows = df.select(*keys).sample(fraction, seed=1).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     busy = rows.orderBy(F.desc("_rows"), *keys).limit(BUSY_KEYS).alias("_k")
     cond = reduce(lambda a, b: a & b, [F.col(f"_k.{k}").eqNullSafe(F.col(f"_d.{k}")) for k in keys])
     ids = dim.alias("_d").join(F.broadcast(busy), cond).select("_d.*").withColumnRenamed(id_col, "_busy_id")
     known = attach_keys(df, F.broadcast(ids), keys, "_busy_id")
-    # Rows with an id get a way of their own, on which the dimension has no rows.
-    known = known.withColumn("_way", F.when(F.col("_busy_id").isNull(), F.lit(0).cast("long"))
-                             .otherwise(F.xxhash64(*df.columns)))
-    # Always zero, but no constant, so that the way stays a key of the shuffle.
-    other = dim.withColumn("_way", F.col(id_col).cast("long") % 1)
-    return (attach_keys(known, other, [*keys, "_way"], id_col)
-            .withColumn(id_col, F.coalesce("_busy_id", id_col)).drop("_busy_id", "_way"))
+    # One number decides where a row goes: its place's, or its own if the id is known already.
+    own = F.xxhash64(*[c for c in df.columns if not (keep_place and c == ORD)])
+    known = known.withColumn(PLACED_BY, F.when(F.col("_busy_id").isNull(), _key_number(keys)).otherwise(own))
+    # Keys that share a number lie in one row and are told apart by their columns.
+    numbered = dim.groupBy(_key_number(keys).alias(PLACED_BY)).agg(F.collect_list(F.struct(*keys, id_col)).alias("_same"))
+    match = lambda e: reduce(lambda a, b: a & b, [e[k].eqNullSafe(F.col(k)) for k in keys])
+    found = known.repartition(PLACED_BY).join(numbered, PLACED_BY, "left").withColumn(
+        id_col, F.coalesce("_busy_id", F.get(F.filter("_same", match), F.lit(0))[id_col]))
+    return found.select(*df.columns, id_col, *([PLACED_BY] if keep_place else []))
+
+
+def _key_number(keys: list[str]) -> Column:
+    """A number for a key tuple; nulls count by their column."""
+    return F.xxhash64(*[c for k in keys for c in (F.col(k), F.isnull(k))])
 
 
 def positions_among(rows: DataFrame, targets: DataFrame, order: str = ORD,
@@ -129,6 +146,25 @@ def positions_among(rows: DataFrame, targets: DataFrame, order: str = ORD,
     return targets.join(ranked, order, "left")
 
 
+def sent_if_few(keys: DataFrame) -> DataFrame:
+    """A written table of keys, marked to be sent to all tasks when it has at most ``FEW_KEYS`` rows."""
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
+
+
+def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """(rows whose non-null ``key`` occurs once, rows whose key repeats).
+
+    Only the keys are shuffled, so what has to bring the rows of a key together
+    moves those of repeated keys alone.  With very many repeated keys all rows are
+    in the second table.
+    """
+    keys = materialize(df.groupBy(F.col(key).alias("_again")).count().where("count > 1").select("_again"), "repeated-keys")
+    if keys.count() > FEW_KEYS:
+        return df.where(F.lit(False)), df
+    again = F.col(key) == F.col("_again")
+    return df.join(F.broadcast(keys), again, "left_anti"), df.join(F.broadcast(keys), again, "left_semi")
+
+
 def rows_with_keys(table: DataFrame, probe: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``table`` whose key tuple also occurs in ``probe`` (nulls equal).
 

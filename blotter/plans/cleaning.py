@@ -60,14 +60,15 @@ def impute_group_mode(df: DataFrame, column: str, by: str) -> DataFrame:
     Ties go to the smallest value; a group with no value stays null, and rows
     whose ``by`` is null are not filled.  Counting runs as a partial aggregate
     over (group, value), so a group holding a large share of the rows is
-    combined map-side; the mode table has one row per group.
+    combined map-side; the mode table has one row per group and is sent to the
+    rows, which stay where they are.
     """
     counts = (df.where(F.col(column).isNotNull() & F.col(by).isNotNull())
               .groupBy(by, column).agg(F.count(F.lit(1)).alias("_n")))
     modes = counts.groupBy(by).agg(
         F.min(F.struct((-F.col("_n")).alias("_neg"), F.col(column).alias("_v")))["_v"].alias("_mode")
     )
-    out = df.join(modes, by, "left")
+    out = df.join(F.broadcast(modes), by, "left")
     return out.withColumn(column, F.coalesce(F.col(column), F.col("_mode"))).drop("_mode")
 
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import ORD, attach_busy_keys, attach_keys, dense_ids, first_seen
+from blotter.operators.ordering import ORD, PLACED_BY, attach_busy_keys, attach_keys, dense_ids, first_seen, sent_if_few
 from blotter.schemas import (
     FACT_COLUMNS,
     FACT_FOREIGN_KEYS,
@@ -114,9 +114,10 @@ def lookup_dimensions_long(lookups: dict[str, DataFrame]) -> DataFrame:
 
 
 def keyed_incidents(clean: DataFrame, victim: DataFrame, location: DataFrame) -> DataFrame:
-    """Clean rows with their victim and location ids attached (null-safe natural keys)."""
-    with_victim = attach_keys(clean, victim, VICTIM_KEYS, "victim_id")
-    return attach_busy_keys(with_victim, location, LOCATION_KEYS, "location_id")
+    """The fact columns of clean rows with their victim and location ids attached (null-safe natural keys)."""
+    own = [c for c in FACT_COLUMNS if c in clean.columns]
+    with_victim = attach_keys(clean.select(*own, *VICTIM_KEYS, *LOCATION_KEYS, ORD), victim, VICTIM_KEYS, "victim_id")
+    return attach_busy_keys(with_victim, location, LOCATION_KEYS, "location_id", keep_place=True)
 
 
 def staged_fact_natural(keyed: DataFrame) -> DataFrame:
@@ -124,10 +125,11 @@ def staged_fact_natural(keyed: DataFrame) -> DataFrame:
 
     Ids and natural columns determine each other, so distinct rows over these
     20 columns are exactly the distinct 14-column fact tuples; carrying the
-    natural columns lets the wide table skip two dimension joins.
+    natural columns lets the wide table skip two dimension joins.  Equal rows
+    lie in one task since their location was looked up.
     """
     cols = FACT_COLUMNS + VICTIM_KEYS + LOCATION_KEYS
-    return first_seen(keyed, cols)
+    return first_seen(keyed, [PLACED_BY, *cols]).drop(PLACED_BY)
 
 
 def staged_fact(fact_natural: DataFrame) -> DataFrame:
@@ -225,12 +227,13 @@ def flag_facts(fact: DataFrame, parents: dict[str, DataFrame],
     ``attached`` names keys looked up in the given parents (see ``_flag_orphans``).
     """
     flagged = _flag_orphans(fact, parents, attached)
-    firsts = (flagged.where(~F.col("_orphan")).groupBy(F.col("case_number").alias("_fkey"))
-              .agg(F.min(ORD).alias("_first")))
-    # Joined on (case, position) so a case with many rows does not meet in one task.
-    cond = (F.col("case_number") == F.col("_fkey")) & (F.col(ORD) == F.col("_first"))
-    out = flagged.join(firsts, cond, "left")
-    return (out.withColumn("_is_first", ~F.col("_orphan") & F.col("_first").isNotNull())
+    # Few cases have more than one fact: only theirs are looked up, and the facts stay where they are.
+    repeated = sent_if_few(materialize(
+        flagged.where(~F.col("_orphan")).groupBy(F.col("case_number").alias("_fkey"))
+        .agg(F.min(ORD).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"), "repeated_cases"))
+    out = flagged.join(repeated, F.col("case_number") == F.col("_fkey"), "left")
+    return (out.withColumn("_is_first", ~F.col("_orphan") & F.col("case_number").isNotNull()
+                           & F.coalesce(F.col(ORD) == F.col("_first"), F.lit(True)))
             .drop("_fkey", "_first"))
 
 

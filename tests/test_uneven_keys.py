@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import attach_busy_keys, attach_keys
+from blotter.operators.ordering import attach_busy_keys, attach_keys, first_seen, split_repeated
+from blotter.plans import models
+from blotter.plans.cleaning import impute_group_mode
+from blotter.plans.star import keyed_incidents, staged_fact_natural
+from blotter.schemas import FACT_COLUMNS, LOCATION_KEYS, VICTIM_KEYS
 from blotter.sources.jdbc import balanced_bounds
 from tests.conftest import as_bag
 
@@ -50,3 +54,57 @@ def test_key_ranges_hold_similar_numbers_of_keys():
         assert sum(held) == len(crowded) and len(held) <= ranges
         assert max(held) <= 2 * -(-len(crowded) // ranges)
     assert balanced_bounds(lambda start, end, width: [(start, 1)], 7, 7, 8) == []
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_filling_ages_leaves_the_incidents_in_place(spark):
+    """Only the counts per offence are shuffled, also when Spark would not send the modes by itself."""
+    rows = spark.range(100).select((F.col("id") % 3).alias("code"), (F.col("id") % 7).alias("age"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert shuffles(impute_group_mode(rows, "age", "code")) == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_facts_are_shuffled_once(spark):
+    """Made-up incidents, each twice, some at no or at two spellings of zero: ids and first places, in one shuffle."""
+    n = F.col("id") % 500
+    own = {"latitude": F.when(n % 5 > 0, F.when(F.col("id") < 500, F.lit(-0.0)).otherwise(F.lit(0.0))), "longitude": n % 9 + 0.5,
+           "location": F.when(n % 4 > 0, F.concat(F.lit("street "), (n % 50).cast("string"))),
+           "victim_age": (n % 80).cast("int"), "victim_sex": F.lit("F"), "victim_descent": F.lit(None).cast("string")}
+    clean = spark.range(1000).select(
+        F.col("id").alias("_ord"), *[c.alias(name) for name, c in own.items()],
+        *[n.alias(c) for c in FACT_COLUMNS if c not in ("victim_id", "location_id")]).localCheckpoint()
+    victim, location = (first_seen(clean, keys).withColumnRenamed("_ord", name).localCheckpoint()
+                        for keys, name in ((VICTIM_KEYS, "victim_id"), (LOCATION_KEYS, "location_id")))
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = staged_fact_natural(keyed_incidents(clean, F.broadcast(victim), location))
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "victim_id" in line
+                    and "_placed_by" not in line.split("hashpartitioning(")[1][:12]]
+        assert sum("Exchange hashpartitioning(_placed_by" in line for line in plan.splitlines()) == 1
+        got = fact.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert sorted(r["_ord"] for r in got) == list(range(500))
+    places = {(r["location"], r["latitude"], r["longitude"]): r["location_id"] for r in location.collect()}
+    assert all(r["location_id"] == places[r["location"], r["latitude"], r["longitude"]] for r in got)
+
+
+def test_only_rows_of_repeated_keys_are_set_apart(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d")], "k long, v string")
+    once, again = (sorted(r["v"] for r in part.collect()) for part in split_repeated(rows, "k"))
+    assert (once, again) == (["a", "d"], ["b", "c"])
+
+
+def test_training_rows_are_dealt_over_enough_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    rows = spark.range(0, 3000, 1, 1)
+    assert models.spread_rows(rows, "id", 3000).rdd.getNumPartitions() == 30
+    assert models.spread_rows(rows, "id", 90).rdd.getNumPartitions() == 1
