@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import ORD
+from blotter.operators.ordering import ORD, sent_if_few, split_repeated
 from blotter.plans.store import BatchStore
 from blotter.schemas import RAW_COLUMNS
+from blotter.session import materialize
 
 VERSION_COLUMNS = ["dr_no", "version", "valid_from", "valid_to", "changed_columns",
                    *[c for c in RAW_COLUMNS if c != "dr_no"]]
@@ -43,7 +44,10 @@ class CaseHistory(BatchStore):
 
     def initialize(self, extract: DataFrame) -> None:
         """Start with the last row of every case in the full extract, which carries its file position."""
-        last = extract.groupBy("dr_no").agg(F.max_by(F.struct(*RAW_COLUMNS), ORD).alias("state"))
+        once, again = split_repeated(extract, "dr_no")
+        state = F.struct(*RAW_COLUMNS)
+        last = once.select("dr_no", state.alias("state")).unionByName(
+            again.groupBy("dr_no").agg(F.max_by(state, ORD).alias("state")))
         self._add({"versions": last.select(
             "dr_no", F.lit(1).alias("version"), F.lit(None).cast("date").alias("valid_from"),
             F.array().cast("array<string>").alias("changed_columns"), "state")}, [])
@@ -54,10 +58,12 @@ class CaseHistory(BatchStore):
         days = [day for day in days if day not in done]
         if not days:
             return
-        states = feed.where(F.col("feed_date").isin(days)).groupBy("dr_no", F.col("feed_date").alias("valid_from")).agg(
+        fresh = feed.where(F.col("feed_date").isin(days))
+        states = fresh.groupBy("dr_no", F.col("feed_date").alias("valid_from")).agg(
             F.max_by(F.struct(*RAW_COLUMNS), "line_no").alias("state"))
-        # The day's cases are few: Spark sends them to the stored versions if their measured size allows.
-        named = self.table("versions").join(states.select("dr_no").distinct(), "dr_no", "left_semi")
+        # The days' cases are few and sent to the stored versions, which stay where they are.
+        cases = materialize(fresh.select("dr_no").distinct(), "delivered-cases")
+        named = self.table("versions").join(sent_if_few(cases), "dr_no", "left_semi")
         latest = named.groupBy("dr_no").agg(F.max_by(F.struct("valid_from", "state", "version"), "version").alias("last")) \
             .select("dr_no", "last.*")
         self._add({"versions": new_versions(states, latest)}, days)
@@ -65,5 +71,7 @@ class CaseHistory(BatchStore):
     def intervals(self) -> DataFrame:
         """Every version with its days of validity and its 28 raw columns; the current one has no end."""
         order = Window.partitionBy("dr_no").orderBy("version")
-        return self.table("versions").withColumn("valid_to", F.lead("valid_from").over(order)).select(
+        once, again = split_repeated(self.table("versions"), "dr_no")
+        return once.withColumn("valid_to", F.lit(None).cast("date")).unionByName(
+            again.withColumn("valid_to", F.lead("valid_from").over(order))).select(
             *VERSION_COLUMNS[:5], *[f"state.{c}" for c in VERSION_COLUMNS[5:]])
