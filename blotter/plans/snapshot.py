@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import ORD
+from blotter.operators.ordering import ORD, split_repeated
 from blotter.plans.feed import feed_position
 from blotter.plans.store import BatchStore
 from blotter.schemas import RAW_COLUMNS
@@ -21,11 +21,13 @@ EXTRACT, FEED = 0, 1
 def merged(versions: DataFrame) -> DataFrame:
     """(dr_no, at, state, version_count): the latest of each case's rows and the sum of their counts.
 
-    One aggregate whose partial step keeps a single row per case in each task, so a
-    case with very many versions does not meet in one task.
+    Cases with one row stay where they are.  The others meet in one aggregate whose
+    partial step keeps a single row per case in each task, so a case with very many
+    versions does not meet in one task.
     """
-    return versions.groupBy("dr_no").agg(
-        F.max("at").alias("at"), F.max_by("state", "at").alias("state"), F.sum("version_count").alias("version_count"))
+    once, again = split_repeated(versions, "dr_no")
+    return once.select("dr_no", "at", "state", "version_count").unionByName(again.groupBy("dr_no").agg(
+        F.max("at").alias("at"), F.max_by("state", "at").alias("state"), F.sum("version_count").alias("version_count")))
 
 
 def _versions(rows: DataFrame, source: int, position: F.Column, day: F.Column, line: F.Column) -> DataFrame:
