@@ -86,7 +86,8 @@ def attach_keys(df: DataFrame, dim: DataFrame, keys: list[str], id_col: str) ->
 
 
 def attach_busy_keys(df: DataFrame, dim: DataFrame, keys: list[str], id_col: str,
-                     fraction: float = BUSY_SAMPLE, keep_place: bool = False) -> DataFrame:
+                     fraction: float = BUSY_SAMPLE, keep_place: bool = False,
+                     if_read: bool = False) -> DataFrame:
     """``attach_keys`` for a large dimension some of whose keys hold a large share of the rows.
 
     A sample of the rows tells which keys are busy.  The ids of at most ``BUSY_KEYS``
@@ -94,21 +95,30 @@ def attach_busy_keys(df: DataFrame, dim: DataFrame, keys: list[str], id_col: str
     join that looks up the others.  The sample only decides which way a row takes:
     each row gets its id either way.  With ``keep_place`` the column ``PLACED_BY`` stays:
     rows equal in all but their position are equal in it, and grouping by it too needs no
-    further shuffle.
+    further shuffle.  With ``if_read`` Spark leaves both joins and the shuffle out where the
+    id is not read, as they cannot change the number of rows.
     """
     rows = df.select(*keys).sample(fraction, seed=1).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     busy = rows.orderBy(F.desc("_rows"), *keys).limit(BUSY_KEYS).alias("_k")
     cond = reduce(lambda a, b: a & b, [F.col(f"_k.{k}").eqNullSafe(F.col(f"_d.{k}")) for k in keys])
-    ids = dim.alias("_d").join(F.broadcast(busy), cond).select("_d.*").withColumnRenamed(id_col, "_busy_id")
-    known = attach_keys(df, F.broadcast(ids), keys, "_busy_id")
+    ids = dim.alias("_d").join(F.broadcast(busy), cond).select("_d.*")
+
+    # Keys that share a number lie in one row and are told apart by their columns.
+    def numbered(table: DataFrame, number: str, same: str) -> DataFrame:
+        return table.groupBy(_key_number(keys).alias(number)).agg(F.collect_list(F.struct(*keys, id_col)).alias(same))
+
+    def own_id(same: str) -> Column:
+        match = lambda e: reduce(lambda a, b: a & b, [e[k].eqNullSafe(F.col(k)) for k in keys])
+        return F.get(F.filter(same, match), F.lit(0))[id_col]
+
+    known = df.withColumn("_number", _key_number(keys)).join(
+        F.broadcast(numbered(ids, "_number", "_busy")), "_number", "left").withColumn("_busy_id", own_id("_busy"))
     # One number decides where a row goes: its place's, or its own if the id is known already.
     own = F.xxhash64(*[c for c in df.columns if not (keep_place and c == ORD)])
-    known = known.withColumn(PLACED_BY, F.when(F.col("_busy_id").isNull(), _key_number(keys)).otherwise(own))
-    # Keys that share a number lie in one row and are told apart by their columns.
-    numbered = dim.groupBy(_key_number(keys).alias(PLACED_BY)).agg(F.collect_list(F.struct(*keys, id_col)).alias("_same"))
-    match = lambda e: reduce(lambda a, b: a & b, [e[k].eqNullSafe(F.col(k)) for k in keys])
-    found = known.repartition(PLACED_BY).join(numbered, PLACED_BY, "left").withColumn(
-        id_col, F.coalesce("_busy_id", F.get(F.filter("_same", match), F.lit(0))[id_col]))
+    known = known.withColumn(PLACED_BY, F.when(F.col("_busy_id").isNull(), F.col("_number")).otherwise(own)).drop("_busy")
+    placed = known if if_read else known.repartition(PLACED_BY)
+    found = placed.join(numbered(dim, PLACED_BY, "_same"), PLACED_BY, "left").withColumn(
+        id_col, F.coalesce("_busy_id", own_id("_same")))
     return found.select(*df.columns, id_col, *([PLACED_BY] if keep_place else []))
 
 
@@ -165,6 +175,17 @@ def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return df.join(F.broadcast(keys), again, "left_anti"), df.join(F.broadcast(keys), again, "left_semi")
 
 
+def distinct_rows(df: DataFrame, key: str, columns: list[str], order: str = ORD) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows over ``columns``, ``key`` among them, with their first position, in two tables.
+
+    The first has the rows whose key occurs once, where they lie: they equal no other.  The
+    second, which is written, has those of all other keys; only their rows are shuffled.
+    """
+    once, again = split_repeated(df.select(*columns, order).where(F.col(key).isNotNull()), key)
+    others = again.unionByName(df.select(*columns, order).where(F.col(key).isNull()))
+    return once, materialize(first_seen(others, columns, order), "repeated-rows")
+
+
 def rows_with_keys(table: DataFrame, probe: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``table`` whose key tuple also occurs in ``probe`` (nulls equal).
 

@@ -21,13 +21,14 @@ from blotter.plans.star import (
     denormalize,
     dim_location,
     dim_victim,
+    distinct_incidents,
     keyed_incidents,
     load_star,
     lookups_long,
     split_lookups,
     staged_fact,
-    staged_fact_natural,
 )
+from blotter.schemas import FACT_COLUMNS, LOCATION_KEYS, VICTIM_KEYS
 from blotter.session import materialize
 from blotter.sources.tables import read_crime_reports, read_offence_rules, table_path
 
@@ -66,10 +67,23 @@ class StarBuild:
         long = materialize(lookups_long(self.clean), "lookups")
         return split_lookups(long, dict(self.clean.dtypes))
 
+    @cached_property
+    def _incidents(self) -> tuple[DataFrame, DataFrame]:
+        return distinct_incidents(self.clean)
+
     @cached_property
     def fact_natural(self) -> DataFrame:
-        keyed = keyed_incidents(self.clean, self.victim, self.location)
-        return materialize(staged_fact_natural(keyed), "staged_fact")
+        """The staged fact with its natural columns, read from the clean rows.
+
+        It is not written: jobs that read no location ids shuffle no incidents for them.
+        """
+        once, again = self._incidents
+        keyed = keyed_incidents(once.unionByName(again), self.victim, self.location, keep_place=False)
+        return keyed.select(*FACT_COLUMNS, *VICTIM_KEYS, *LOCATION_KEYS, ORD)
+
+    def write_facts(self) -> None:
+        """Write the staged fact once, for runs that read its ids several times."""
+        self.fact_natural = materialize(self.fact_natural, "staged_fact")
 
     @property
     def staged(self) -> dict[str, DataFrame]:
@@ -82,7 +96,8 @@ class StarBuild:
     @cached_property
     def _loaded(self) -> tuple[dict[str, DataFrame], DataFrame]:
         # The fact's victim and location ids were looked up in these same dimensions.
-        tables, rejects = load_star(self.staged, keep=materialize, attached=ATTACHED_KEYS)
+        # Only cases that occur more than once among the clean rows can have several facts.
+        tables, rejects = load_star(self.staged, keep=materialize, attached=ATTACHED_KEYS, several=self._incidents[1])
         return dict(tables), materialize(rejects, "rejects")
 
     @property

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import ORD, PLACED_BY, attach_busy_keys, attach_keys, dense_ids, first_seen, sent_if_few
+from blotter.operators.ordering import ORD, PLACED_BY, attach_busy_keys, attach_keys, dense_ids, distinct_rows, first_seen, sent_if_few
 from blotter.schemas import (
     FACT_COLUMNS,
     FACT_FOREIGN_KEYS,
@@ -113,11 +113,16 @@ def lookup_dimensions_long(lookups: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def keyed_incidents(clean: DataFrame, victim: DataFrame, location: DataFrame) -> DataFrame:
-    """The fact columns of clean rows with their victim and location ids attached (null-safe natural keys)."""
+def keyed_incidents(clean: DataFrame, victim: DataFrame, location: DataFrame, keep_place: bool = True) -> DataFrame:
+    """The fact columns of clean rows with their victim and location ids attached (null-safe natural keys).
+
+    With ``keep_place`` equal rows lie in one task, as ``staged_fact_natural`` needs them;
+    without it location ids are looked up only where they are read.
+    """
     own = [c for c in FACT_COLUMNS if c in clean.columns]
     with_victim = attach_keys(clean.select(*own, *VICTIM_KEYS, *LOCATION_KEYS, ORD), victim, VICTIM_KEYS, "victim_id")
-    return attach_busy_keys(with_victim, location, LOCATION_KEYS, "location_id", keep_place=True)
+    return attach_busy_keys(with_victim, location, LOCATION_KEYS, "location_id",
+                            keep_place=keep_place, if_read=not keep_place)
 
 
 def staged_fact_natural(keyed: DataFrame) -> DataFrame:
@@ -132,6 +137,16 @@ def staged_fact_natural(keyed: DataFrame) -> DataFrame:
     return first_seen(keyed, [PLACED_BY, *cols]).drop(PLACED_BY)
 
 
+def distinct_incidents(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean rows without exact repeats, as (rows of cases that occur once, rows of all other cases).
+
+    Rows are compared over the fact columns, with the natural columns in place of the
+    victim and location ids.
+    """
+    cols = [c for c in FACT_COLUMNS if c in clean.columns] + VICTIM_KEYS + LOCATION_KEYS
+    return distinct_rows(clean, "case_number", cols)
+
+
 def staged_fact(fact_natural: DataFrame) -> DataFrame:
     """The staged fact: 14 columns plus its first position."""
     return fact_natural.select(*FACT_COLUMNS, ORD)
@@ -221,15 +236,17 @@ def load_lookup(staged: DataFrame, code: str) -> tuple[DataFrame, DataFrame]:
 
 
 def flag_facts(fact: DataFrame, parents: dict[str, DataFrame],
-               attached: tuple[str, ...] = ()) -> DataFrame:
+               attached: tuple[str, ...] = (), several: DataFrame | None = None) -> DataFrame:
     """Staged facts with ``_orphan`` and ``_is_first`` (the first non-orphan row of its case).
 
     ``attached`` names keys looked up in the given parents (see ``_flag_orphans``).
+    ``several`` has the facts of all cases with more than one, if they are known.
     """
     flagged = _flag_orphans(fact, parents, attached)
+    rivals = flagged if several is None else _flag_orphans(several, parents, attached)
     # Few cases have more than one fact: only theirs are looked up, and the facts stay where they are.
     repeated = sent_if_few(materialize(
-        flagged.where(~F.col("_orphan")).groupBy(F.col("case_number").alias("_fkey"))
+        rivals.where(~F.col("_orphan")).groupBy(F.col("case_number").alias("_fkey"))
         .agg(F.min(ORD).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"), "repeated_cases"))
     out = flagged.join(repeated, F.col("case_number") == F.col("_fkey"), "left")
     return (out.withColumn("_is_first", ~F.col("_orphan") & F.col("case_number").isNotNull()
@@ -239,16 +256,18 @@ def flag_facts(fact: DataFrame, parents: dict[str, DataFrame],
 
 def load_star(staged: dict[str, DataFrame],
               keep=lambda df, label: df,
-              attached: tuple[str, ...] = ()) -> tuple[dict[str, DataFrame], DataFrame]:
+              attached: tuple[str, ...] = (),
+              several: DataFrame | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load the staged star into an empty keyed store.
 
     Dimensions load first; a fact with an orphan key is skipped; then the first
     staged row per case number is stored.  Returns the stored tables (each with
     ``_ord``) and the reject log (table_name, row_key, reason).  ``keep`` may
-    write the flagged facts once, so the stored facts and their rejects are
-    read from the same table.  ``attached`` names fact keys that staging
+    write the stored lookups once; the facts are not written again, as what tells
+    the stored ones from the rejects is small.  ``attached`` names fact keys that staging
     looked up in the staged victim and location tables themselves (as
-    ``staged_fact`` does), which therefore need no parent check.
+    ``staged_fact`` does), which therefore need no parent check.  ``several`` has
+    the facts of all cases with more than one, if they are known.
     """
     loaded: dict[str, DataFrame] = {}
     rejects: list[DataFrame] = []
@@ -268,7 +287,7 @@ def load_star(staged: dict[str, DataFrame],
     loaded["victim"] = staged["victim"]
     loaded["location"] = staged["location"]
 
-    fact = keep(flag_facts(staged["crime"], loaded, attached), "flagged_facts")
+    fact = flag_facts(staged["crime"], loaded, attached, several)
     loaded["crime"] = fact.where("_is_first").select(*FACT_COLUMNS, ORD)
     rejects.append(fact.where(~F.col("_is_first")).select(
         F.lit("crime").alias("table_name"), F.col("case_number").cast("string").alias("row_key"),

@@ -123,9 +123,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet in the work folder and read it back.
 
     The result has no lineage to its inputs and carries exact size statistics
-    for adaptive planning.
+    for adaptive planning.  It is packed densely, as it is read few times.
     """
     spark = df.sparkSession
     path = work_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import attach_busy_keys, attach_keys, first_seen, split_repeated
+from blotter.operators.ordering import attach_busy_keys, attach_keys, distinct_rows, first_seen, split_repeated
 from blotter.plans import models
+from blotter.plans.build import star_build
 from blotter.plans.cleaning import impute_group_mode
 from blotter.plans.star import keyed_incidents, staged_fact_natural
 from blotter.schemas import FACT_COLUMNS, LOCATION_KEYS, VICTIM_KEYS
@@ -108,3 +109,22 @@ def test_training_rows_are_dealt_over_enough_tasks(spark, monkeypatch):
     rows = spark.range(0, 3000, 1, 1)
     assert models.spread_rows(rows, "id", 3000).rdd.getNumPartitions() == 30
     assert models.spread_rows(rows, "id", 90).rdd.getNumPartitions() == 1
+
+
+def test_jobs_without_location_ids_leave_the_incidents_in_place(spark, sf001):
+    """Location ids are looked up only where they are read, and are right there."""
+    build = star_build(spark, sf001)
+    wide = build.wide
+    used = wide.groupBy("area_id").count()
+    assert "_placed_by" not in used._jdf.queryExecution().optimizedPlan().toString()
+    ids = {tuple(r) for r in build.location.select(*LOCATION_KEYS, "location_id").collect()}
+    assert {tuple(r) for r in wide.select(*LOCATION_KEYS, "location_id").collect()} == ids
+
+
+def test_distinct_rows_compare_repeated_keys_alone(spark):
+    """Made-up rows: a repeat, two versions of one key, and rows without a key."""
+    rows = spark.createDataFrame([(1, "a", 0), (2, "b", 1), (2, "b", 2), (3, "c", 3), (3, "d", 4), (None, "e", 5), (None, "e", 6)],
+                                 "k long, v string, _ord long")
+    once, again = ([tuple(r) for r in part.orderBy("_ord").collect()] for part in distinct_rows(rows, "k", ["k", "v"]))
+    assert once == [(1, "a", 0)]
+    assert again == [(2, "b", 1), (3, "c", 3), (3, "d", 4), (None, "e", 5)]
