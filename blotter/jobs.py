@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter import streaming as _st
 from blotter.functions.classify import classify_values
-from blotter.operators.ordering import ORD, positions_among
+from blotter.operators.ordering import ORD, attach_keys, positions_among, rows_with_keys
 from blotter.plans import analyses as _an
 from blotter.plans import approx as _ap
 from blotter.plans import feed as _feed
@@ -34,7 +34,7 @@ from blotter.plans.published import PublishedTables
 from blotter.plans.snapshot import CaseSnapshot
 from blotter.plans.store import StarStore
 from blotter.plans.sync import SyncedIncidents
-from blotter.schemas import CLEAN_COLUMNS, EXPORT_HEADERS, FACT_COLUMNS, RAW_COLUMNS, WIDE_COLUMNS
+from blotter.schemas import CLEAN_COLUMNS, EXPORT_HEADERS, FACT_COLUMNS, LOCATION_KEYS, RAW_COLUMNS, WIDE_COLUMNS
 from blotter.session import work_path
 from blotter.sources import csv_files as _csv
 from blotter.sources import lines as _lines
@@ -96,12 +96,15 @@ def denormalize_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` wide rows by first appearance in file order."""
-    wide = star_build(spark, data_dir).wide
-    order = [ORD, "_ord_crime_code", "_ord_premise", "_ord_weapon", "_ord_status", "_ord_area"]
+    """The first ``n`` wide rows by first appearance in file order; location ids are looked up for these alone."""
+    b = star_build(spark, data_dir)
+    order = [F.asc_nulls_last(c) for c in (
+        ORD, "_ord_crime_code", "_ord_premise", "_ord_weapon", "_ord_status", "_ord_area")]
     cols = ["case_number", "date_reported", "date_occurred", "time_occurred", "area_id",
             "area_name", "crime_code", "crime_code_description", "victim_id", "location_id"]
-    return wide.orderBy(*[F.asc_nulls_last(c) for c in order]).limit(n).select(*cols)
+    first = b.wide.orderBy(*order).limit(n).drop("location_id")
+    places = rows_with_keys(b.location, first, LOCATION_KEYS)
+    return attach_keys(first, places, LOCATION_KEYS, "location_id").orderBy(*order).select(*cols)
 
 
 # ---- reports on the loaded store -----------------------------------------
