@@ -60,6 +60,7 @@ def run_daily(spark: SparkSession, raw_path: str, out_dir: str,
     written: list[tuple[str, int]] = []
     written.append(("clean", _write(build.clean.select(*CLEAN_COLUMNS), f"{out}/clean")))
     written.append(("quarantine", _write(drop_internal(build.quarantine), f"{out}/quarantine")))
+    build.write_facts()
     loaded = build.loaded
     for name in ["victim", "location"] + [n for n, _, _ in LOOKUPS]:
         written.append((name, _write(drop_internal(loaded[name]), f"{out}/{name}")))
