@@ -46,14 +46,18 @@ class BatchStore:
         return self.spark.read.parquet(*[f"{self.root}/{batch}/{name}" for batch in batches])
 
     def _add(self, tables: dict[str, DataFrame], days: list) -> None:
-        """Write one batch, its tables in the order given, and list it once it is complete."""
+        """Write one batch, its tables in their order, and list it once it is complete."""
         batch = f"batch-{uuid.uuid4().hex}"
-        for name, table in tables.items():
-            table.write.parquet(f"{self.root}/{batch}/{name}")
+        for name in self._order(tables):
+            tables[name].write.parquet(f"{self.root}/{batch}/{name}")
         rows = [(batch, day) for day in days] or [(batch, None)]
         # One file, so that a batch is listed with all of its days or not at all.
         self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_state")
 
+    def _order(self, tables: dict[str, DataFrame]) -> list[str]:
+        """The names of a batch's tables in the order they are written."""
+        return list(tables)
+
     def loaded_days(self) -> list:
         return [r[0] for r in self._state().where(F.col("feed_date").isNotNull())
                 .select("feed_date").distinct().orderBy("feed_date").collect()]
@@ -87,9 +91,12 @@ class StarStore(BatchStore):
         return {t: self._read(t, batches) for t in STAR_TABLES}
 
     def add_star(self, tables: dict[str, DataFrame], days: list) -> None:
-        """Write one batch of the star, dimensions before facts; other tables given come first."""
-        names = [t for t in tables if t not in STAR_TABLES] + [t for t in STAR_TABLES if t != "crime"] + ["crime"]
-        self._add({name: tables[name] for name in names}, days)
+        """Write one batch of the star."""
+        self._add(tables, days)
+
+    def _order(self, tables: dict[str, DataFrame]) -> list[str]:
+        """Dimensions before facts; other tables given come first.  A star table that is missing ends the batch there."""
+        return [t for t in tables if t not in STAR_TABLES] + [t for t in STAR_TABLES if t != "crime"] + ["crime"]
 
     def initialize(self, loaded: dict[str, DataFrame]) -> None:
         """Write the initial load (the tables carry their ``_ord``)."""
