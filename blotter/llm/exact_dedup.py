@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructField, StructType
 
 from blotter.llm.text import fresh_name, map_texts, utf8
 from blotter.session import materialize
@@ -46,8 +46,10 @@ def mark_copies(df: DataFrame, id_col: str, text_col: str, keep: list[str] | Non
     """
     keep = list(df.columns if keep is None else keep)
     given = StructType([df.select(c).schema[0] for c in keep])
+    # A kept text is carried once, as the text that is compared.
+    names = ["_text" if c == text_col and f.dataType == StringType() else f"_c{i}" for i, (c, f) in enumerate(zip(keep, given))]
     work = df.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("string").alias("_text"),
-                     *[F.col(c).alias(f"_c{i}") for i, c in enumerate(keep)])
+                     *[F.col(c).alias(name) for c, name in zip(keep, names) if name != "_text"])
     passed = work.columns
     keyed = map_texts(work, "_text", passed,
                       [StructField("_lead", BinaryType()), StructField("_digest", BinaryType())], _sort_key)
@@ -81,7 +83,7 @@ def mark_copies(df: DataFrame, id_col: str, text_col: str, keep: list[str] | Non
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), utf8(batch.column(1))
             digests = batch.column(len(passed) + 1).to_pylist()
-            kept = pa.RecordBatch.from_arrays(batch.columns[2:len(passed)], names=held.fieldNames()) \
+            kept = pa.RecordBatch.from_arrays([batch.column(passed.index(c)) for c in names], names=held.fieldNames()) \
                 if keep else None
             start = 0
             for i, (own, text, mark) in enumerate(zip(ids, texts, digests)):

@@ -16,9 +16,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 SLICE_BYTES = 1 << 18
 PART_BYTES = 1 << 20
@@ -46,14 +47,19 @@ def utf8(column: pa.Array) -> list[bytes]:
 
 def text_slices(texts: list[bytes], size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Index ranges of consecutive texts of about ``size`` bytes together."""
+    return length_slices([len(t) for t in texts], size)
+
+
+def length_slices(lengths: list[int], size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """``text_slices`` for texts of these lengths."""
     start = held = 0
-    for i, text in enumerate(texts):
-        if held and held + len(text) > size:
+    for i, length in enumerate(lengths):
+        if held and held + length > size:
             yield start, i
             start, held = i, 0
-        held += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+        held += length
+    if start < len(lengths):
+        yield start, len(lengths)
 
 
 def map_texts(df: DataFrame, text_col: str, keep: Iterable[str], fields: list[StructField],
@@ -67,8 +73,12 @@ def map_texts(df: DataFrame, text_col: str, keep: Iterable[str], fields: list[St
     about ``size`` bytes.
     """
     keep = list(keep)
-    source = df.select(F.col(text_col).cast("string").alias(fresh_name(df, "_text")), *keep)
-    schema = StructType([source.schema[i + 1] for i in range(len(keep))] + fields)
+    kept_fields = [df.select(c).schema[0] for c in keep]
+    # A text that is kept is sent once.
+    sent = text_col in keep and kept_fields[keep.index(text_col)].dataType == StringType()
+    source = df.select(*keep, *([] if sent else [F.col(text_col).cast("string").alias(fresh_name(df, "_text"))]))
+    place = keep.index(text_col) if sent else len(keep)
+    schema = StructType(kept_fields + fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -76,10 +86,11 @@ def map_texts(df: DataFrame, text_col: str, keep: Iterable[str], fields: list[St
         work = prepare() if prepare else compute
         arrow = to_arrow_schema(schema)
         for batch in batches:
-            texts = utf8(batch.column(0))
-            for a, b in text_slices(texts, size):
-                made = work(texts[a:b])
-                kept = [batch.column(i + 1).slice(a, b - a) for i in range(len(keep))]
+            texts = batch.column(place)
+            # Only the texts of one slice at a time become Python objects.
+            for a, b in length_slices(pc.binary_length(texts).fill_null(0).to_pylist(), size):
+                made = work(utf8(texts.slice(a, b - a)))
+                kept = [batch.column(i).slice(a, b - a) for i in range(len(keep))]
                 new = [pa.array(v, type=arrow.field(len(keep) + i).type) for i, v in enumerate(made)]
                 yield pa.RecordBatch.from_arrays(kept + new, names=arrow.names)
 
