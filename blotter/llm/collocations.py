@@ -36,6 +36,7 @@ SCALE = 2_000_000
 BYTES_PER_BIT = 32
 FEWEST_BITS, MOST_BITS = 1 << 16, 1 << 30
 COUNTS_AT_ONCE = 1 << 21
+PHRASES_AT_ONCE = 1 << 18
 
 PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 BREAKS = PIECE_ENDS | np.isin(np.arange(256), list(b" \t"))
@@ -150,25 +151,51 @@ def frequent_keys(shards: list[DataFrame], text_bytes: int, support: int, longes
     return set_of_bits(totals.where(F.col("n") >= support), size)
 
 
-def count_phrases(texts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
-    """(lang, phrase, words, n) of the phrases in the set of bits, and each language's number of words under length 0."""
+def phrase_parts(texts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
+    """(lang, phrase, words, n), in parts, of the phrases in the set of bits, and each language's words under length 0.
+
+    A task adds up its texts, so that a phrase leaves it once and not with every slice.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Counts by key, and in the same order what each key stands for: its text is made once for many slices.
+        times, found = {}, []
+
+        def counted() -> pa.RecordBatch:
+            langs, texts, lengths = zip(*found)
+            out = pa.RecordBatch.from_arrays(
+                [pa.array(langs), pa.array(texts), pa.array(lengths, pa.int8()), pa.array(times.values(), pa.int64())],
+                names=["lang", "phrase", "words", "n"])
+            times.clear()
+            found.clear()
+            return out
+
         for lang, phrases in by_language(batches, longest):
-            found, lengths, times = [""], [0], [len(phrases.words)]
+            if lang not in times:
+                times[lang] = 0
+                found.append((lang, "", 0))
+            times[lang] += len(phrases.words)
             for length in range(1, longest + 1):
                 wanted = np.flatnonzero(phrases.whole[length - 1] & holds(shared.value, phrases.keys[length - 1]))
-                _, first, own = np.unique(phrases.keys[length - 1][wanted], return_index=True, return_counts=True)
-                found += [phrases.text(at, length) for at in wanted[first].tolist()]
-                lengths += [length] * len(own)
-                times += own.tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found)), pa.array(found), pa.array(lengths, pa.int8()), pa.array(times, pa.int64())],
-                names=["lang", "phrase", "words", "n"])
+                keys, first, own = np.unique(phrases.keys[length - 1][wanted], return_index=True, return_counts=True)
+                for key, at, n in zip(keys.tolist(), wanted[first].tolist(), own.tolist()):
+                    if key in times:
+                        times[key] += n
+                    else:
+                        times[key] = n
+                        found.append((lang, phrases.text(at, length), length))
+            if len(found) >= PHRASES_AT_ONCE:
+                yield counted()
+        if found:
+            yield counted()
+
+    return texts.select("text", "lang").mapInArrow(count, "lang string, phrase string, words byte, n long")
 
-    return texts.select("text", "lang").mapInArrow(count, "lang string, phrase string, words byte, n long") \
-        .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+
+def count_phrases(texts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
+    """``phrase_parts`` with one row per phrase."""
+    return phrase_parts(texts, frequent, longest).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
 def score_phrases(counts: DataFrame, support: int, contained_share: int) -> DataFrame:

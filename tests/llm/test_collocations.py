@@ -6,6 +6,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 
 from blotter.llm import collocations
@@ -67,3 +68,12 @@ def test_phrases_equal_plain_counts(spark, shards, top):
 
 def test_empty_table(spark):
     assert collocations.mine_phrases(spark.createDataFrame([], SCHEMA), "text", "lang").count() == 0
+
+
+def test_a_phrase_leaves_a_task_once(spark):
+    """Texts of several slices in one task give each phrase one row, with all its occurrences."""
+    texts = spark.createDataFrame([("again and " * 120_000, "en")] * 3, "text string, lang string").coalesce(1)
+    every = np.full(1024, 2**64 - 1, np.uint64)
+    rows = sorted(map(tuple, collocations.phrase_parts(texts, every, 2).collect()))
+    assert rows == [("en", "", 0, 720_000), ("en", "again", 1, 360_000), ("en", "again and", 2, 360_000),
+                    ("en", "and", 1, 360_000), ("en", "and again", 2, 359_997)]
