@@ -77,3 +77,14 @@ def test_a_phrase_leaves_a_task_once(spark):
     rows = sorted(map(tuple, collocations.phrase_parts(texts, every, 2).collect()))
     assert rows == [("en", "", 0, 720_000), ("en", "again", 1, 360_000), ("en", "again and", 2, 360_000),
                     ("en", "and", 1, 360_000), ("en", "and again", 2, 359_997)]
+
+
+def test_counts_of_many_phrases_travel_as_few_rows(spark):
+    """A scan sends one row for a block of places, however many phrases it met; only the frequent word reaches the threshold."""
+    text = " ".join(f"w{i}" for i in range(20_000)) + " often" * 40
+    texts = spark.createDataFrame([(text, "en")], "text string, lang string").coalesce(1)
+    nothing = spark.sparkContext.broadcast(np.zeros(1024, np.uint64))
+    parts = collocations.scan_shard(collocations.coded_texts(texts), nothing, None, 30, 2)
+    assert parts.count() == 1
+    reached = collocations.add_counts(parts, 30).first()["reached"]
+    assert np.unpackbits(np.frombuffer(reached, np.uint8)).sum() == 1
